@@ -1,6 +1,6 @@
 """The jobs under test, by name, each a function of (spark, base_dir)."""
 
-from jobsift.plans import analyse
+from jobsift.plans import analyse, enrich
 
 JOBS = {
     "title_relevance_filter": analyse.title_relevance_filter,
@@ -17,4 +17,14 @@ JOBS = {
     "outside_map_series": analyse.outside_map_series,
     "all_titles_degree_report": analyse.all_titles_degree_report,
     "requested_reports": analyse.requested_reports,
+    "html_text_nodes": enrich.html_text_nodes,
+    "degree_evidence": enrich.degree_evidence,
+    "degree_classify": enrich.degree_classify,
+    "reclassify_finished": enrich.reclassify_finished,
+    "pending_count": enrich.pending_count,
+    "attach_page_body": enrich.attach_page_body,
+    "unfetched_pending": enrich.unfetched_pending,
+    "backlog_by_search": enrich.backlog_by_search,
+    "error_pages_classified": enrich.error_pages_classified,
+    "enrich_pending": enrich.enrich_pending,
 }
