@@ -1,6 +1,6 @@
 """The jobs under test, by name, each a function of (spark, base_dir)."""
 
-from jobsift.plans import analyse, enrich
+from jobsift.plans import analyse, enrich, ingest
 
 JOBS = {
     "title_relevance_filter": analyse.title_relevance_filter,
@@ -27,4 +27,18 @@ JOBS = {
     "backlog_by_search": enrich.backlog_by_search,
     "error_pages_classified": enrich.error_pages_classified,
     "enrich_pending": enrich.enrich_pending,
+    "search_results_scan": ingest.search_results_scan,
+    "posted_at_parse": ingest.posted_at_parse,
+    "response_errors": ingest.response_errors,
+    "high_water_mark": ingest.high_water_mark,
+    "page_admission": ingest.page_admission,
+    "dedup_hits": ingest.dedup_hits,
+    "new_postings": ingest.new_postings,
+    "known_postings": ingest.known_postings,
+    "provenance_merge": ingest.provenance_merge,
+    "new_per_location": ingest.new_per_location,
+    "late_admitted_hits": ingest.late_admitted_hits,
+    "conflicting_hits": ingest.conflicting_hits,
+    "approx_distinct_hits_per_search": ingest.approx_distinct_hits_per_search,
+    "ingest_run": ingest.ingest_run,
 }
