@@ -90,18 +90,21 @@ def search_problems(pages: DataFrame) -> DataFrame:
     )
 
 
-def provenance_pairs(jobs: DataFrame) -> DataFrame:
+def provenance_pairs(jobs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """(search_title, search_location, posted_at) for every title x location pair of each posting.
 
     The two arrays are matched independently, so a pair never searched together counts too.
     Null elements and repeats within an array are ignored.
     """
+    keep = keep or []
     titled = jobs.select(
+        *keep,
         "posted_at",
         "search_location",
         F.explode(F.array_distinct(F.filter("search_title", lambda t: t.isNotNull()))).alias("search_title"),
     )
     return titled.select(
+        *keep,
         "search_title",
         F.explode(F.array_distinct(F.filter("search_location", lambda t: t.isNotNull()))).alias("search_location"),
         "posted_at",
@@ -121,8 +124,18 @@ def marks(jobs: DataFrame, searches: DataFrame | None = None) -> DataFrame:
     return pairs.groupBy("search_title", "search_location").agg(F.max("posted_at").alias("mark"))
 
 
-def page_admission(pages: DataFrame, search_marks: DataFrame) -> DataFrame:
-    """Per distinct page: its search's mark, its first hit's parsed date and whether it is admitted."""
+def admission_prefixes(pages: DataFrame) -> DataFrame:
+    """Per distinct page, what its admission depends on apart from the mark.
+
+    A page is admitted under mark m when every page of its search up to it passes the checks
+    that need no mark (no error, page 0's total known, offset below it) and, if m is not null,
+    every first-hit date up to it is readable and later than m. So per page it suffices to
+    keep: ``prefix_ok`` (all earlier-or-equal pages pass the mark-free checks),
+    ``prefix_min_first`` (the earliest first-hit date among them) and ``prefix_null_first``
+    (whether one of them has no readable first date).
+    """
+    search = Window.partitionBy(*SEARCH_KEY)
+    upto = search.orderBy("result_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     meta = pages.select(
         *PAGE_KEY,
         "search_title",
@@ -130,29 +143,39 @@ def page_admission(pages: DataFrame, search_marks: DataFrame) -> DataFrame:
         "totalResults",
         "error",
         parse_posted_at(F.get(F.col("results"), 0)["date"]).alias("first_posted_at"),
+    ).withColumn("_total", F.max(F.when(F.col("result_start") == 0, F.col("totalResults"))).over(search))
+    mark_free = F.coalesce(
+        F.col("error").isNull() & F.col("_total").isNotNull() & (F.col("result_start") < F.col("_total")),
+        F.lit(False),
     )
-    search = Window.partitionBy(*SEARCH_KEY)
-    with_mark = meta.join(search_marks, ["search_title", "search_location"], "left")
-    total = F.max(F.when(F.col("result_start") == 0, F.col("totalResults"))).over(search)
-    passes = (
-        F.col("error").isNull()
-        & F.col("_total").isNotNull()
-        & (F.col("result_start") < F.col("_total"))
-        & (F.col("mark").isNull() | F.coalesce(F.col("first_posted_at") > F.col("mark"), F.lit(False)))
-    )
-    first_fail = F.min(F.when(~F.col("_passes"), F.col("result_start"))).over(search)
+    return meta.select(
+        *PAGE_KEY,
+        "search_title",
+        "search_location",
+        "first_posted_at",
+        F.min(mark_free).over(upto).alias("prefix_ok"),
+        F.min("first_posted_at").over(upto).alias("prefix_min_first"),
+        F.max(F.col("first_posted_at").isNull()).over(upto).alias("prefix_null_first"),
+    )
+
+
+def admitted_under(mark: str = "mark"):
+    """Whether a page with admission prefixes is admitted under the mark in column ``mark``."""
+    m = F.col(mark)
+    return F.col("prefix_ok") & (
+        m.isNull() | (~F.col("prefix_null_first") & F.coalesce(F.col("prefix_min_first") > m, F.lit(False)))
+    )
+
+
+def page_admission(pages: DataFrame, search_marks: DataFrame) -> DataFrame:
+    """Per distinct page: its search's mark, its first hit's parsed date and whether it is admitted.
+
+    ``search_marks`` has one mark per (search_title, search_location).
+    """
     return (
-        with_mark.withColumn("_total", total)
-        .withColumn("_passes", F.coalesce(passes, F.lit(False)))
-        .withColumn("_first_fail", first_fail)
-        .select(
-            *PAGE_KEY,
-            "search_title",
-            "search_location",
-            "mark",
-            "first_posted_at",
-            (F.col("_first_fail").isNull() | (F.col("result_start") < F.col("_first_fail"))).alias("admitted"),
-        )
+        admission_prefixes(pages)
+        .join(search_marks, ["search_title", "search_location"], "left")
+        .select(*PAGE_KEY, "search_title", "search_location", "mark", "first_posted_at", admitted_under().alias("admitted"))
     )
 
 
@@ -177,6 +200,26 @@ def winners(admitted: DataFrame) -> DataFrame:
     )
 
 
+def winners_with_provenance(admitted: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """winners() and run_provenance() in one aggregation (one shuffle on the posting key)."""
+    by = by or ["run_id"]
+    order = F.struct(-F.col("request_ord"), F.col("result_start"), F.col("pos"))
+    payload = F.struct("request_ord", "result_start", "pos", "posted_at", *HIT_PAYLOAD)
+    searches = F.array_sort(F.collect_set(F.struct("request_ord", "search_title", "search_location")))
+    return (
+        admitted.where(F.col("jobkey").isNotNull())
+        .groupBy(*by, "jobkey")
+        .agg(F.max_by(payload, order).alias("_w"), searches.alias("_s"))
+        .select(
+            *by,
+            "jobkey",
+            "_w.*",
+            F.array_distinct(F.transform("_s", lambda s: s["search_title"])).alias("new_titles"),
+            F.array_distinct(F.transform("_s", lambda s: s["search_location"])).alias("new_locations"),
+        )
+    )
+
+
 def run_provenance(admitted: DataFrame) -> DataFrame:
     """Per (run_id, jobkey): the titles and locations of the searches that admitted it, in request order.
 
