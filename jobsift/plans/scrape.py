@@ -185,16 +185,23 @@ class IngestState:
         write_table(delta, path)
         return path
 
-    def apply_all(self, order: list[int]) -> list[str]:
-        """Apply every run of ``order`` that has no committed delta yet; returns all delta folders."""
+    def apply_all(self, order: list[int], reuse: list[str] | None = None) -> list[str]:
+        """Apply every run of ``order`` that has no committed delta yet; returns all delta folders.
+
+        ``reuse`` holds deltas, from an earlier merge of the same runs in the same order, for a
+        prefix of ``order``; they are taken as they are.
+        """
         done = self.committed()
+        reuse = reuse or []
         paths: list[str] = []
         for seq, run_id in enumerate(order):
             if seq in done:
                 paths.append(done[seq])
-                continue
-            paths.append(self.apply_run(seq, run_id, list(paths)))
-            log.debug("applied run %s as batch %d", run_id, seq)
+            elif seq < len(reuse):
+                paths.append(reuse[seq])
+            else:
+                paths.append(self.apply_run(seq, run_id, list(paths)))
+                log.debug("applied run %s as batch %d", run_id, seq)
         return paths
 
     def final_table(self, paths: list[str]) -> DataFrame:
@@ -219,12 +226,17 @@ class IngestState:
 
 
 def ingest_in_order(
-    spark: SparkSession, jobs: DataFrame, responses: DataFrame, order: list[int], work_dir: str
+    spark: SparkSession,
+    jobs: DataFrame,
+    responses: DataFrame,
+    order: list[int],
+    work_dir: str,
+    reuse: list[str] | None = None,
 ) -> tuple[DataFrame, IngestState, list[str]]:
     """Apply the runs of ``order`` one after another; write and return the next postings table."""
     state = IngestState(spark, jobs, work_dir)
     state.stage(responses)
-    paths = state.apply_all(order)
+    paths = state.apply_all(order, reuse)
     out = f"{work_dir}/jobs"
     if not is_complete(spark, out):
         write_table(state.final_table(paths), out)

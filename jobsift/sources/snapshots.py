@@ -44,3 +44,25 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hadoop_path):
         return []
     return sorted(status.getPath().getName() for status in fs.listStatus(hadoop_path))
+
+
+def attempt_path(root: str, seq: int, tag: str = "") -> str:
+    """A fresh folder for one attempt at version ``seq`` under ``root``."""
+    import uuid
+
+    middle = f"-{tag}" if tag else ""
+    return f"{root}/{seq:06d}{middle}-{uuid.uuid4().hex[:8]}"
+
+
+def committed_versions(spark: SparkSession, root: str) -> dict[int, str]:
+    """version -> folder of its committed attempt, for folders named by ``attempt_path``."""
+    done: dict[int, str] = {}
+    for name in list_children(spark, root):
+        head = name.split("-")[0]
+        if not head.isdigit():
+            continue
+        seq = int(head)
+        path = f"{root}/{name}"
+        if seq not in done and is_complete(spark, path):
+            done[seq] = path
+    return done

@@ -1,6 +1,6 @@
 """The jobs under test, by name, each a function of (spark, base_dir)."""
 
-from jobsift.plans import analyse, enrich, ingest
+from jobsift.plans import analyse, enrich, ingest, locations, overview, scrape
 
 JOBS = {
     "title_relevance_filter": analyse.title_relevance_filter,
@@ -41,4 +41,14 @@ JOBS = {
     "conflicting_hits": ingest.conflicting_hits,
     "approx_distinct_hits_per_search": ingest.approx_distinct_hits_per_search,
     "ingest_run": ingest.ingest_run,
+    "incremental_ingest": scrape.incremental_ingest,
+    "ingest_run_summary": scrape.ingest_run_summary,
+    "scrape_task": scrape.scrape_task,
+    "locations_materialize": locations.locations_materialize,
+    "request_grid": locations.request_grid,
+    "search_coverage": locations.search_coverage,
+    "postings_per_search": overview.postings_per_search,
+    "degree_mix_by_search": overview.degree_mix_by_search,
+    "jobs_validation": overview.jobs_validation,
+    "title_variants": overview.title_variants,
 }
