@@ -135,16 +135,22 @@ class IngestState:
 
     def marks_for(self, pairs: DataFrame, earlier: DataFrame | None) -> DataFrame:
         """Marks of ``pairs`` in the table left by the stored rows and the ``earlier`` deltas."""
-        marks = self._read(f"{self.work_dir}/base_marks").join(pairs, ["search_title", "search_location"], "left_semi")
+        marks = self._read(f"{self.work_dir}/base_marks")
         if earlier is not None:
-            marks = marks.unionByName(I.marks(earlier.select(*STATE_COLUMNS), pairs))
+            delta_pairs = I.provenance_pairs(earlier.select(*STATE_COLUMNS)).withColumnRenamed("posted_at", "mark")
+            marks = marks.unionByName(delta_pairs)
+        marks = marks.join(pairs, ["search_title", "search_location"], "left_semi")
         return marks.groupBy("search_title", "search_location").agg(F.max("mark").alias("mark"))
 
     def apply_run(self, seq: int, run_id: int, prior: list[str]) -> str:
-        """Merge run ``run_id`` against the stored table plus the ``prior`` deltas; returns its delta."""
+        """Merge run ``run_id`` against the stored table plus the ``prior`` deltas; returns its delta.
+
+        The run's winners and the newest stored version of their keys meet in one aggregation
+        on jobkey (a union, then a group), not in a lookup join per step.
+        """
         info = self._run_part("prefixes", run_id)
         earlier = self.deltas(prior)
-        marks = self.marks_for(info.select("search_title", "search_location").distinct(), earlier)
+        marks = self.marks_for(info.select("search_title", "search_location"), earlier)
         admitted_pages = (
             info.join(marks, ["search_title", "search_location"], "left")
             .where(I.admitted_under())
@@ -152,19 +158,39 @@ class IngestState:
         )
         admitted = self._run_part("hits", run_id).join(admitted_pages, ["request_ord", "result_start"])
         win = I.winners_with_provenance(admitted)
+        win_cols = [c for c in win.columns if c not in ("jobkey", "run_id")]
 
         versions = self._read(f"{self.work_dir}/touchable").withColumn("seq", F.lit(-1))
         if earlier is not None:
             versions = versions.unionByName(earlier.select(*STATE_COLUMNS, "seq"))
-        current = (
-            versions.join(win.select("jobkey"), "jobkey", "left_semi")
+        versions = versions.join(win.select("jobkey"), "jobkey", "left_semi")
+        v = versions.select(
+            "jobkey",
+            F.lit(None).cast(win.select(F.struct(*win_cols)).schema[0].dataType).alias("_w"),
+            F.struct("search_title", "search_location", "posted_at").alias("_v"),
+            F.col("seq").cast("int").alias("seq"),
+        )
+        w = win.select(
+            "jobkey",
+            F.struct(*win_cols).alias("_w"),
+            F.lit(None).cast(v.schema["_v"].dataType).alias("_v"),
+            F.lit(None).cast("int").alias("seq"),
+        )
+        rows = (
+            w.unionByName(v)
             .groupBy("jobkey")
-            .agg(F.max_by(F.struct("search_title", "search_location", "posted_at"), "seq").alias("_cur"))
-            .select("jobkey", F.col("_cur.search_title").alias("_st"), F.col("_cur.search_location").alias("_sl"),
-                    F.col("_cur.posted_at").alias("_posted_at"), F.lit(True).alias("_found"))
+            .agg(F.max("_w").alias("_w"), F.max_by("_v", "seq").alias("_cur"))
+            .where(F.col("_w").isNotNull())
+            .select(
+                "jobkey",
+                "_w.*",
+                F.col("_cur.search_title").alias("_st"),
+                F.col("_cur.search_location").alias("_sl"),
+                F.col("_cur.posted_at").alias("_posted_at"),
+                F.col("_cur").isNotNull().alias("_found"),
+            )
         )
-        rows = win.join(current, "jobkey", "left")
-        known = F.coalesce(F.col("_found"), F.lit(False))
+        known = F.col("_found")
         payload_cols = [c for c in JOBS_COLUMNS if c not in ("jobkey", "search_title", "search_location", "posted_at",
                                                                "finished_processing", "html_posting", "degree_classification")]
         delta = rows.select(
