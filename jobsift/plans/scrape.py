@@ -410,3 +410,50 @@ def scrape_task(spark: SparkSession, base_dir: str, work_dir: str | None = None)
     if is_complete(spark, out):
         return read_jobs_at(spark, out)
     return enrich_table(spark, merged, read_pages(spark, base_dir), out)
+
+
+def _appended(new: str, old: str):
+    """Elements of array ``new`` after its first size(old) elements (provenance only appends)."""
+    n_old = F.coalesce(F.size(F.col(old)), F.lit(0))
+    n_new = F.coalesce(F.size(F.col(new)), F.lit(0))
+    return F.when(n_new > n_old, F.slice(F.col(new), n_old + 1, n_new - n_old)).otherwise(
+        F.array().cast("array<string>")
+    )
+
+
+def changes(jobs: DataFrame, merged: DataFrame, touched: DataFrame) -> DataFrame:
+    """(jobkey, change, added_titles, added_locations) for postings the merge created or extended.
+
+    Only the ``touched`` keys (those some run's delta holds) are compared, so untouched stored
+    rows are never joined.
+    """
+    after = merged.select("jobkey", "search_title", "search_location").join(touched, "jobkey", "left_semi")
+    before = jobs.select(
+        "jobkey", F.col("search_title").alias("_old_t"), F.col("search_location").alias("_old_l"), F.lit(True).alias("_stored")
+    ).join(touched, "jobkey", "left_semi")
+    both = after.join(before, "jobkey", "left")
+    stored = F.coalesce(F.col("_stored"), F.lit(False))
+    added_t = F.when(stored, _appended("search_title", "_old_t")).otherwise(F.col("search_title"))
+    added_l = F.when(stored, _appended("search_location", "_old_l")).otherwise(F.col("search_location"))
+    return (
+        both.select(
+            "jobkey",
+            F.when(stored, F.lit("provenance")).otherwise(F.lit("new")).alias("change"),
+            added_t.alias("added_titles"),
+            added_l.alias("added_locations"),
+        )
+        .where((F.col("change") == "new") | (F.size("added_titles") > 0) | (F.size("added_locations") > 0))
+    )
+
+
+def ingest_changes(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Audit of an incremental ingest: the postings it created and those whose provenance grew."""
+    work_dir = work_dir or new_work_dir(spark, "incremental_ingest")
+    jobs = read_jobs(spark, base_dir)
+    responses = read_responses(spark, base_dir)
+    order = run_order(responses, read_runs(spark, base_dir))
+    merged, state, paths = ingest_in_order(spark, jobs, responses, order, work_dir)
+    deltas = state.deltas(paths)
+    if deltas is None:
+        return spark.createDataFrame([], "jobkey string, change string, added_titles array<string>, added_locations array<string>")
+    return changes(jobs, merged, deltas.select("jobkey").distinct())

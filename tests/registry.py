@@ -43,6 +43,7 @@ JOBS = {
     "ingest_run": ingest.ingest_run,
     "incremental_ingest": scrape.incremental_ingest,
     "ingest_run_summary": scrape.ingest_run_summary,
+    "ingest_changes": scrape.ingest_changes,
     "scrape_task": scrape.scrape_task,
     "locations_materialize": locations.locations_materialize,
     "request_grid": locations.request_grid,

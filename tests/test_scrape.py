@@ -46,3 +46,24 @@ def test_run_summary_counts_match_row_by_row_merge(spark, sf001, scratch_dir):
     assert got == {k: v for k, v in want.items()}
     for r in rows:
         assert r.pages_admitted <= r.pages_landed and r.skipped <= r.searches
+
+
+def test_ingest_changes_match_row_by_row_merge(spark, sf001, scratch_dir):
+    jobs, _, _ = ingestref.load(sf001)
+    before = {r["jobkey"]: r for r in jobs}
+    after, _ = ingestref.incremental(sf001)
+    want = set()
+    for key, row in after.items():
+        if key not in before:
+            want.add((key, "new", tuple(row["search_title"]), tuple(row["search_location"])))
+            continue
+        old = before[key]
+        t = tuple(row["search_title"][len(old["search_title"]):])
+        loc = tuple(row["search_location"][len(old["search_location"]):])
+        if t or loc:
+            want.add((key, "provenance", t, loc))
+    got = {
+        (r.jobkey, r.change, tuple(r.added_titles), tuple(r.added_locations))
+        for r in scrape.ingest_changes(spark, sf001, work_dir=f"{scratch_dir}/w").collect()
+    }
+    assert got == want
