@@ -54,12 +54,9 @@ def postings_by_title(jobs: DataFrame, titles: DataFrame | None = None, patterns
 
     ``titles`` (column search_title) limits the titles to report on; by default every title.
     """
+    keep = [c for c in jobs.columns if c not in ("search_title", "finished_processing")]
     exploded = jobs.where(F.col("finished_processing")).select(
-        "jobkey",
-        "jobtitle",
-        "latitude",
-        "longitude",
-        "degree_classification",
+        *keep,
         F.explode(F.array_distinct("search_title")).alias("search_title"),
     ).where(F.col("search_title").isNotNull())
     if titles is not None:

@@ -137,10 +137,16 @@ def degree_report(
     return A.bar_dataset(A.degree_metro_counts(A.metro_or_others(assigned)))
 
 
+def _assigned_finished(spark: SparkSession, base_dir: str, radius: float) -> DataFrame:
+    """Finished postings with their nearest metro, computed once per posting (before any title split)."""
+    jobs = _analysis_jobs(spark, base_dir).where(F.col("finished_processing"))
+    return M.assign_nearest_metro(jobs, read_metros(spark, base_dir), radius)
+
+
 def all_titles_degree_report(spark: SparkSession, base_dir: str, radius: float = DEFAULT_RADIUS) -> DataFrame:
     """The bar datasets of every stored search title, in one pass over the postings."""
-    postings = A.postings_by_title(_analysis_jobs(spark, base_dir))
-    assigned = A.metro_or_others(M.assign_nearest_metro(postings, read_metros(spark, base_dir), radius))
+    postings = A.postings_by_title(_assigned_finished(spark, base_dir, radius))
+    assigned = A.metro_or_others(postings)
     return A.bar_dataset(A.degree_metro_counts(assigned, ["search_title"]), ["search_title"])
 
 
@@ -171,8 +177,7 @@ def requested_reports(
     if n_failed:
         log.warning("%d analyse request(s) failed: no finished posting has their title (see %s/failed)", n_failed, out_dir)
 
-    postings = A.postings_by_title(jobs, requests)
-    assigned = M.assign_nearest_metro(postings, read_metros(spark, base_dir), radius).checkpoint(eager=True)
+    assigned = A.postings_by_title(_assigned_finished(spark, base_dir, radius), requests).checkpoint(eager=True)
     by_request = assigned.join(requests, "search_title")
     (
         A.map_points(by_request, ["run_id"])
@@ -188,3 +193,18 @@ def requested_reports(
     return bars.join(requests, "search_title").select(
         "run_id", "degree_classification", "metro", "n", "total", "metro_rank", "degree_rank", "color"
     )
+
+
+def metro_degree_share(
+    spark: SparkSession, base_dir: str, title: str = ML_SEARCH_TITLE, radius: float = DEFAULT_RADIUS
+) -> DataFrame:
+    """Each label's share of a metro's counted postings, for comparing metros of different sizes.
+
+    Rows and counts are those of the bar dataset of the analyse command ('others' included);
+    share = n / total.
+    """
+    assigned = A.metro_or_others(_assigned_input(spark, base_dir, title, radius))
+    counts = A.with_metro_totals(A.degree_metro_counts(assigned))
+    return counts.select(
+        "degree_classification", "metro", "n", "total", (F.col("n") / F.col("total")).alias("share")
+    )

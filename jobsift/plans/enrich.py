@@ -98,3 +98,28 @@ def enrich_pending(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     """The postings table with every pending posting that has a crawled page labelled."""
     out_dir = out_dir or new_work_dir(spark, "enrich_pending")
     return enrich_table(spark, read_jobs(spark, base_dir), read_pages(spark, base_dir), out_dir)
+
+
+def label_refresh(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The postings table with stale labels of finished postings re-derived from their stored page.
+
+    A finished posting whose stored page gives another label under today's rules gets that
+    label; postings without a stored page, pending postings and every other field are kept.
+    The table is written to ``out_dir`` (never over the input) and read back.
+    """
+    out_dir = out_dir or new_work_dir(spark, "label_refresh")
+    jobs = read_jobs(spark, base_dir)
+    stale = E.stale_labels(
+        jobs.where(F.col("html_posting").isNotNull()).select(
+            "jobkey", "finished_processing", "html_posting", "degree_classification"
+        )
+    ).select("jobkey", F.col("new_label").alias("_new"))
+    refreshed = jobs.join(stale, "jobkey", "left").select(
+        *[
+            F.coalesce(F.col("_new"), F.col(c)).alias(c) if c == "degree_classification" else F.col(c)
+            for c in jobs.columns
+        ]
+    )
+    log.info("refreshing stale labels of finished postings into %s", out_dir)
+    write_table(refreshed, out_dir)
+    return read_jobs_at(spark, out_dir)

@@ -9,6 +9,8 @@ JOBS = {
     "nearest_metro": analyse.nearest_metro,
     "outside_metros": analyse.outside_metros,
     "metros_in_range": analyse.metros_in_range,
+    "metro_degree_share": analyse.metro_degree_share,
+    "label_refresh": enrich.label_refresh,
     "degree_metro_counts": analyse.degree_metro_counts,
     "counts_with_totals": analyse.counts_with_totals,
     "degree_report": analyse.degree_report,
