@@ -1,50 +1,31 @@
-"""The scrape command: merge landed runs in request order, then label pending postings.
-
-Runs must be applied one after another: a run's marks, and whether its postings are new, come
-from the table the previous runs left. Each run therefore becomes one small batch whose output
-is a *delta*: the rows it touched, with their extended provenance, written under the run's
-sequence number. The stored table is never rewritten per run.
-
-Everything a run needs is staged once, up front, in the work folder:
-
-* ``pages/``      distinct landed pages, partitioned by run_id (a run reads only its folder);
-* ``quarantine/`` searches to skip, with their reason (they do not depend on the table);
-* ``touchable/``  stored rows whose key appears in some landed hit, with only the key,
-                  provenance arrays and posted_at (the only stored rows a run can touch);
-* ``base_marks/`` stored marks of the (title, location) pairs that landed pages search.
-
-A run's marks are the stored marks combined with marks of the earlier deltas (provenance only
-grows, so the largest date over every version of a posting equals the date of its newest
-version). A delta is committed when its ``_SUCCESS`` marker exists; a restart skips committed
-runs and retries the others under a fresh attempt folder, so no run is applied twice.
-Finally the stored table, the inserted rows and the newest arrays of touched keys are
-combined once into the next postings table.
+"""The scrape command: merge every landed run, in request order, then label pending postings.
+
+The ordered merge itself lives in ``jobsift.plans.ordered_merge``: it stages the landed pages
+once and reaches the result of applying the runs one after another by a few whole-table passes.
+This module orders the runs, writes the merged table and derives the audits of a merge: the
+per-run counts, the changed postings and the new postings per search.
 """
 
 from __future__ import annotations
 
 import logging
-import uuid
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.operators import ingest as I
-from jobsift.schemas import JOBS_COLUMNS
+from jobsift.plans.ordered_merge import OrderedMerge
 from jobsift.session import new_work_dir
-from jobsift.sources.snapshots import exists, is_complete, list_children, write_table
+from jobsift.sources.snapshots import is_complete, write_table
 from jobsift.sources.tables import read_jobs, read_jobs_at, read_pages, read_responses, read_runs
 
 log = logging.getLogger(__name__)
 
-STATE_COLUMNS = ["jobkey", "search_title", "search_location", "posted_at"]
-
 
 def run_order(responses: DataFrame, runs: DataFrame, order_by: str = "requested_at") -> list[int]:
     """run_ids present in ``responses``, by ``runs.<order_by>`` then run_id (unknown runs last).
 
-    This is the control flow of the merge: one id per run, never data rows.
+    One id per run: the order of the merge, never data rows.
     """
     landed = responses.select("run_id").distinct()
     ordered = landed.join(runs.select("run_id", order_by), "run_id", "left").orderBy(
@@ -53,227 +34,28 @@ def run_order(responses: DataFrame, runs: DataFrame, order_by: str = "requested_
     return [int(r.run_id) for r in ordered.select("run_id").collect()]
 
 
-@dataclass
-class IngestState:
-    """The work folder of one ordered merge, and the stored table it starts from."""
-
-    spark: SparkSession
-    jobs: DataFrame
-    work_dir: str
-
-    def __post_init__(self):
-        # Schemas of the staged tables, so repeated reads skip schema inference.
-        self._schemas: dict[str, object] = {}
-
-    @property
-    def delta_root(self) -> str:
-        return f"{self.work_dir}/delta"
-
-    def stage(self, responses: DataFrame) -> None:
-        """Write the per-run inputs once; a restart reuses whatever is already committed."""
-        spark, wd = self.spark, self.work_dir
-        if not is_complete(spark, f"{wd}/pages"):
-            write_table(I.distinct_pages(responses), f"{wd}/pages", partition_by=["run_id"])
-        pages = self.all_pages()
-        if not is_complete(spark, f"{wd}/quarantine"):
-            write_table(I.search_problems(pages), f"{wd}/quarantine")
-        skipped = self.quarantine().select(*I.SEARCH_KEY)
-        if not is_complete(spark, f"{wd}/prefixes"):
-            prefixes = I.admission_prefixes(pages.join(skipped, I.SEARCH_KEY, "left_anti"))
-            write_table(prefixes, f"{wd}/prefixes", partition_by=["run_id"])
-        if not is_complete(spark, f"{wd}/hits"):
-            hit_rows = (
-                I.with_posted_at(I.hits(pages.join(skipped, I.SEARCH_KEY, "left_anti")))
-                .where(F.col("jobkey").isNotNull())
-                .drop("total_results", "date")
-            )
-            write_table(hit_rows, f"{wd}/hits", partition_by=["run_id"])
-        if not is_complete(spark, f"{wd}/touchable"):
-            keys = self._read(f"{wd}/hits").select("jobkey").distinct()
-            write_table(self.jobs.select(*STATE_COLUMNS).join(keys, "jobkey", "left_semi"), f"{wd}/touchable")
-        if not is_complete(spark, f"{wd}/base_marks"):
-            write_table(I.marks(self.jobs.select(*STATE_COLUMNS), pages), f"{wd}/base_marks")
-
-    def _read(self, path: str) -> DataFrame:
-        name = path.rsplit("/", 1)[-1]
-        if name not in self._schemas:
-            self._schemas[name] = self.spark.read.parquet(path).schema
-        return self.spark.read.schema(self._schemas[name]).parquet(path)
-
-    def _run_part(self, name: str, run_id: int) -> DataFrame:
-        """The ``run_id`` partition of staged table ``name``; empty when the run has none."""
-        root = f"{self.work_dir}/{name}"
-        part = f"{root}/run_id={run_id}"
-        full = self._read(root)
-        if exists(self.spark, part):
-            schema = full.drop("run_id").schema
-            return self.spark.read.schema(schema).parquet(part).withColumn("run_id", F.lit(run_id).cast("bigint"))
-        return full.where(F.lit(False)).withColumn("run_id", F.col("run_id").cast("bigint"))
-
-    def all_pages(self) -> DataFrame:
-        return self._read(f"{self.work_dir}/pages").withColumn("run_id", F.col("run_id").cast("bigint"))
-
-    def quarantine(self) -> DataFrame:
-        return self._read(f"{self.work_dir}/quarantine")
-
-    def committed(self) -> dict[int, str]:
-        """seq -> folder of its committed delta."""
-        done: dict[int, str] = {}
-        for name in list_children(self.spark, self.delta_root):
-            seq = int(name.split("-")[0])
-            path = f"{self.delta_root}/{name}"
-            if seq not in done and is_complete(self.spark, path):
-                done[seq] = path
-        return done
-
-    def deltas(self, paths: list[str]) -> DataFrame | None:
-        if not paths:
-            return None
-        if "delta" not in self._schemas:
-            self._schemas["delta"] = self.spark.read.parquet(paths[0]).schema
-        return self.spark.read.schema(self._schemas["delta"]).parquet(*paths)
-
-    def marks_for(self, pairs: DataFrame, earlier: DataFrame | None) -> DataFrame:
-        """Marks of ``pairs`` in the table left by the stored rows and the ``earlier`` deltas."""
-        marks = self._read(f"{self.work_dir}/base_marks")
-        if earlier is not None:
-            delta_pairs = I.provenance_pairs(earlier.select(*STATE_COLUMNS)).withColumnRenamed("posted_at", "mark")
-            marks = marks.unionByName(delta_pairs)
-        marks = marks.join(pairs, ["search_title", "search_location"], "left_semi")
-        return marks.groupBy("search_title", "search_location").agg(F.max("mark").alias("mark"))
-
-    def apply_run(self, seq: int, run_id: int, prior: list[str]) -> str:
-        """Merge run ``run_id`` against the stored table plus the ``prior`` deltas; returns its delta.
-
-        The run's winners and the newest stored version of their keys meet in one aggregation
-        on jobkey (a union, then a group), not in a lookup join per step.
-        """
-        info = self._run_part("prefixes", run_id)
-        earlier = self.deltas(prior)
-        marks = self.marks_for(info.select("search_title", "search_location"), earlier)
-        admitted_pages = (
-            info.join(marks, ["search_title", "search_location"], "left")
-            .where(I.admitted_under())
-            .select("request_ord", "result_start")
-        )
-        admitted = self._run_part("hits", run_id).join(admitted_pages, ["request_ord", "result_start"])
-        win = I.winners_with_provenance(admitted)
-        win_cols = [c for c in win.columns if c not in ("jobkey", "run_id")]
-
-        versions = self._read(f"{self.work_dir}/touchable").withColumn("seq", F.lit(-1))
-        if earlier is not None:
-            versions = versions.unionByName(earlier.select(*STATE_COLUMNS, "seq"))
-        versions = versions.join(win.select("jobkey"), "jobkey", "left_semi")
-        v = versions.select(
-            "jobkey",
-            F.lit(None).cast(win.select(F.struct(*win_cols)).schema[0].dataType).alias("_w"),
-            F.struct("search_title", "search_location", "posted_at").alias("_v"),
-            F.col("seq").cast("int").alias("seq"),
-        )
-        w = win.select(
-            "jobkey",
-            F.struct(*win_cols).alias("_w"),
-            F.lit(None).cast(v.schema["_v"].dataType).alias("_v"),
-            F.lit(None).cast("int").alias("seq"),
-        )
-        rows = (
-            w.unionByName(v)
-            .groupBy("jobkey")
-            .agg(F.max("_w").alias("_w"), F.max_by("_v", "seq").alias("_cur"))
-            .where(F.col("_w").isNotNull())
-            .select(
-                "jobkey",
-                "_w.*",
-                F.col("_cur.search_title").alias("_st"),
-                F.col("_cur.search_location").alias("_sl"),
-                F.col("_cur.posted_at").alias("_posted_at"),
-                F.col("_cur").isNotNull().alias("_found"),
-            )
-        )
-        known = F.col("_found")
-        payload_cols = [c for c in JOBS_COLUMNS if c not in ("jobkey", "search_title", "search_location", "posted_at",
-                                                               "finished_processing", "html_posting", "degree_classification")]
-        delta = rows.select(
-            "jobkey",
-            *[F.when(~known, F.col(c)).alias(c) for c in payload_cols],
-            F.when(known, F.col("_posted_at")).otherwise(F.col("posted_at")).alias("posted_at"),
-            F.when(known, I.extend("_st", "new_titles")).otherwise(F.col("new_titles")).alias("search_title"),
-            F.when(known, I.extend("_sl", "new_locations")).otherwise(F.col("new_locations")).alias("search_location"),
-            F.lit(False).alias("finished_processing"),
-            F.lit(None).cast("string").alias("html_posting"),
-            F.lit(None).cast("string").alias("degree_classification"),
-            (~known).alias("is_new"),
-            F.col("request_ord"),
-            F.lit(seq).alias("seq"),
-            F.lit(run_id).cast("bigint").alias("run_id"),
-        )
-        path = f"{self.delta_root}/{seq:06d}-{run_id}-{uuid.uuid4().hex[:8]}"
-        write_table(delta, path)
-        return path
-
-    def apply_all(self, order: list[int], reuse: list[str] | None = None) -> list[str]:
-        """Apply every run of ``order`` that has no committed delta yet; returns all delta folders.
-
-        ``reuse`` holds deltas, from an earlier merge of the same runs in the same order, for a
-        prefix of ``order``; they are taken as they are.
-        """
-        done = self.committed()
-        reuse = reuse or []
-        paths: list[str] = []
-        for seq, run_id in enumerate(order):
-            if seq in done:
-                paths.append(done[seq])
-            elif seq < len(reuse):
-                paths.append(reuse[seq])
-            else:
-                paths.append(self.apply_run(seq, run_id, list(paths)))
-                log.debug("applied run %s as batch %d", run_id, seq)
-        return paths
-
-    def final_table(self, paths: list[str]) -> DataFrame:
-        """Stored rows and inserted rows, each with the newest provenance arrays of its key."""
-        base = self.jobs.select(*JOBS_COLUMNS)
-        deltas = self.deltas(paths)
-        if deltas is None:
-            return base
-        inserted = deltas.where("is_new").select(*JOBS_COLUMNS)
-        newest = deltas.groupBy("jobkey").agg(
-            F.max_by(F.struct("search_title", "search_location"), "seq").alias("_new")
-        )
-        merged = base.unionByName(inserted).join(newest, "jobkey", "left")
-        return merged.select(
-            *[
-                F.when(F.col("_new").isNotNull(), F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c)
-                if c in ("search_title", "search_location")
-                else F.col(c)
-                for c in JOBS_COLUMNS
-            ]
-        )
-
-
 def ingest_in_order(
-    spark: SparkSession,
-    jobs: DataFrame,
-    responses: DataFrame,
-    order: list[int],
-    work_dir: str,
-    reuse: list[str] | None = None,
-) -> tuple[DataFrame, IngestState, list[str]]:
-    """Apply the runs of ``order`` one after another; write and return the next postings table."""
-    state = IngestState(spark, jobs, work_dir)
-    state.stage(responses)
-    paths = state.apply_all(order, reuse)
+    spark: SparkSession, jobs: DataFrame, responses: DataFrame, order: list[int], work_dir: str
+) -> tuple[DataFrame, OrderedMerge, DataFrame]:
+    """Merge the runs of ``order`` as if applied one after another.
+
+    Returns the next postings table (written to ``work_dir/jobs``), the merge and its admitted
+    page keys. Running again with the same ``work_dir`` resumes where it stopped.
+    """
+    merge = OrderedMerge(spark, jobs, work_dir, order)
+    merge.stage(responses)
+    admitted = merge.passes()
     out = f"{work_dir}/jobs"
     if not is_complete(spark, out):
-        write_table(state.final_table(paths), out)
-    return read_jobs_at(spark, out), state, paths
+        write_table(merge.table(admitted), out)
+    return read_jobs_at(spark, out), merge, admitted
 
 
 def incremental_ingest(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge every landed scrape run, in request order, into the stored postings table.
 
-    ``work_dir`` holds the staged inputs, the quarantine, one delta per run and the result under
-    ``jobs/``; running again with the same ``work_dir`` resumes after the last committed run.
+    ``work_dir`` holds the staged inputs, the quarantine, the passes and the result under
+    ``jobs/``; running again with the same ``work_dir`` resumes.
     """
     work_dir = work_dir or new_work_dir(spark, "incremental_ingest")
     responses = read_responses(spark, base_dir)
@@ -282,81 +64,24 @@ def incremental_ingest(spark: SparkSession, base_dir: str, work_dir: str | None
     return table
 
 
-def marks_before_each_run(state: IngestState, order: list[int], paths: list[str]) -> DataFrame:
-    """(run_id, search_title, search_location, mark): the mark each run saw for its searches.
-
-    Computed for all runs at once as an as-of lookup: per (title, location) pair, a window over
-    the stored mark and the delta marks in batch order takes the running maximum up to, but
-    excluding, each run's own batch. A pair's window holds one row per batch, so its size is
-    bounded by the number of runs, not by the data.
-    """
-    spark = state.spark
-    seqs = spark.createDataFrame([(i, r) for i, r in enumerate(order)], "seq int, run_id bigint")
-    no_run = F.lit(None).cast("bigint").alias("run_id")
-    asks = (
-        state.all_pages()
-        .select("run_id", "search_title", "search_location")
-        .distinct()
-        .join(seqs, "run_id")
-        .select("search_title", "search_location", "seq", "run_id",
-                F.lit(None).cast("timestamp").alias("mark"), F.lit(0).alias("_kind"))
-    )
-    facts = spark.read.parquet(f"{state.work_dir}/base_marks").select(
-        "search_title", "search_location", F.lit(-1).alias("seq"), no_run, "mark", F.lit(1).alias("_kind")
-    )
-    deltas = state.deltas(paths)
-    if deltas is not None:
-        per_batch = (
-            I.provenance_pairs(deltas.select(*STATE_COLUMNS, "seq"), keep=["seq"])
-            .groupBy("search_title", "search_location", "seq")
-            .agg(F.max("posted_at").alias("mark"))
-        )
-        facts = facts.unionByName(
-            per_batch.select("search_title", "search_location", "seq", no_run, "mark", F.lit(1).alias("_kind"))
-        )
-    window = (
-        Window.partitionBy("search_title", "search_location")
-        .orderBy("seq", "_kind")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        asks.unionByName(facts)
-        .withColumn("_seen", F.max("mark").over(window))
-        .where(F.col("_kind") == 0)
-        .select("run_id", "search_title", "search_location", F.col("_seen").alias("mark"))
-    )
-
-
-def run_summary(state: IngestState, order: list[int], paths: list[str]) -> DataFrame:
-    """Per applied run: searches, skipped, pages landed and admitted, hits admitted, new and known postings."""
-    pages = state.all_pages()
-    problems = state.quarantine()
-    marks = marks_before_each_run(state, order, paths)
-    admission = I.admission_prefixes(pages).join(marks, ["run_id", "search_title", "search_location"], "left")
-    admitted = admission.where(I.admitted_under()).select(*I.PAGE_KEY)
-    ok_pages = pages.join(admitted, I.PAGE_KEY).join(problems.select(*I.SEARCH_KEY), I.SEARCH_KEY, "left_anti")
+def run_summary(merge: OrderedMerge, admitted_pages: DataFrame) -> DataFrame:
+    """Per run: searches, skipped, pages landed and admitted, hits admitted, new and known postings."""
+    pages = merge._read("pages")
+    problems = merge._read("quarantine")
     landed = pages.groupBy("run_id").agg(
         F.countDistinct("request_ord").alias("searches"), F.count(F.lit(1)).alias("pages_landed")
     )
     skipped = problems.groupBy("run_id").agg(F.count(F.lit(1)).alias("skipped"))
-    n_admitted = admitted.groupBy("run_id").agg(F.count(F.lit(1)).alias("pages_admitted"))
-    hits = ok_pages.groupBy("run_id").agg(
-        F.sum(F.coalesce(F.size("results"), F.lit(0))).cast("bigint").alias("hits_admitted")
+    admitted = pages.join(admitted_pages, I.PAGE_KEY)
+    n_admitted = admitted.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("pages_admitted"),
+        F.sum(F.coalesce(F.size("results"), F.lit(0))).cast("bigint").alias("hits_admitted"),
     )
-    deltas = state.deltas(paths)
-    if deltas is not None:
-        changes = deltas.groupBy("run_id").agg(
-            F.count(F.when(F.col("is_new"), 1)).alias("new_postings"),
-            F.count(F.when(~F.col("is_new"), 1)).alias("known_postings"),
-        )
-    else:
-        changes = state.spark.createDataFrame([], "run_id bigint, new_postings bigint, known_postings bigint")
     zero = F.lit(0).cast("bigint")
     return (
         landed.join(skipped, "run_id", "left")
         .join(n_admitted, "run_id", "left")
-        .join(hits, "run_id", "left")
-        .join(changes, "run_id", "left")
+        .join(merge.run_counts(admitted_pages), "run_id", "left")
         .select(
             "run_id",
             "searches",
@@ -370,15 +95,15 @@ def run_summary(state: IngestState, order: list[int], paths: list[str]) -> DataF
     )
 
 
-def new_per_search(state: IngestState, paths: list[str]) -> DataFrame:
-    """Per applied run and search: postings that search inserted first (the progress report)."""
-    searches = state.all_pages().groupBy(*I.SEARCH_KEY).agg(
+def new_per_search(merge: OrderedMerge, admitted_pages: DataFrame) -> DataFrame:
+    """Per run and search: the postings that search inserted first (the progress report)."""
+    searches = merge._read("pages").groupBy(*I.SEARCH_KEY).agg(
         F.min("search_title").alias("search_title"), F.min("search_location").alias("search_location")
     )
-    deltas = state.deltas(paths)
-    if deltas is None:
-        return searches.limit(0).withColumn("new_postings", F.lit(0).cast("bigint"))
-    inserted = deltas.where("is_new").groupBy(*I.SEARCH_KEY).agg(F.count(F.lit(1)).alias("new_postings"))
+    t = merge.touched(merge.admitted_hits(admitted_pages)).where(~F.col("stored"))
+    inserted = t.groupBy(F.col("_w.run_id").alias("run_id"), F.col("_w.request_ord").alias("request_ord")).agg(
+        F.count(F.lit(1)).alias("new_postings")
+    )
     return inserted.join(searches, I.SEARCH_KEY).select(*I.SEARCH_KEY, "search_title", "search_location", "new_postings")
 
 
@@ -387,29 +112,8 @@ def ingest_run_summary(spark: SparkSession, base_dir: str, work_dir: str | None
     work_dir = work_dir or new_work_dir(spark, "incremental_ingest")
     responses = read_responses(spark, base_dir)
     order = run_order(responses, read_runs(spark, base_dir))
-    _, state, paths = ingest_in_order(spark, read_jobs(spark, base_dir), responses, order, work_dir)
-    return run_summary(state, order, paths)
-
-
-def scrape_task(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
-    """The scrape command end to end: ordered merge of all landed runs, then enrichment.
-
-    Writes the quarantine, the new postings per search, the merged table and the final table
-    under ``work_dir``; the backlog size is logged before labelling.
-    """
-    from jobsift.plans.enrich import enrich_table
-
-    work_dir = work_dir or new_work_dir(spark, "scrape_task")
-    responses = read_responses(spark, base_dir)
-    order = run_order(responses, read_runs(spark, base_dir))
-    merged, state, paths = ingest_in_order(spark, read_jobs(spark, base_dir), responses, order, f"{work_dir}/ingest")
-    if not is_complete(spark, f"{work_dir}/new_per_search"):
-        write_table(new_per_search(state, paths), f"{work_dir}/new_per_search")
-        log.info("new postings per search written to %s/new_per_search", work_dir)
-    out = f"{work_dir}/jobs"
-    if is_complete(spark, out):
-        return read_jobs_at(spark, out)
-    return enrich_table(spark, merged, read_pages(spark, base_dir), out)
+    _, merge, admitted = ingest_in_order(spark, read_jobs(spark, base_dir), responses, order, work_dir)
+    return run_summary(merge, admitted)
 
 
 def _appended(new: str, old: str):
@@ -424,8 +128,8 @@ def _appended(new: str, old: str):
 def changes(jobs: DataFrame, merged: DataFrame, touched: DataFrame) -> DataFrame:
     """(jobkey, change, added_titles, added_locations) for postings the merge created or extended.
 
-    Only the ``touched`` keys (those some run's delta holds) are compared, so untouched stored
-    rows are never joined.
+    Only the ``touched`` keys (those with admitted hits) are compared, so untouched stored rows
+    are never joined.
     """
     after = merged.select("jobkey", "search_title", "search_location").join(touched, "jobkey", "left_semi")
     before = jobs.select(
@@ -452,8 +156,29 @@ def ingest_changes(spark: SparkSession, base_dir: str, work_dir: str | None = No
     jobs = read_jobs(spark, base_dir)
     responses = read_responses(spark, base_dir)
     order = run_order(responses, read_runs(spark, base_dir))
-    merged, state, paths = ingest_in_order(spark, jobs, responses, order, work_dir)
-    deltas = state.deltas(paths)
-    if deltas is None:
-        return spark.createDataFrame([], "jobkey string, change string, added_titles array<string>, added_locations array<string>")
-    return changes(jobs, merged, deltas.select("jobkey").distinct())
+    merged, merge, admitted = ingest_in_order(spark, jobs, responses, order, work_dir)
+    touched = merge.admitted_hits(admitted).select("jobkey").distinct()
+    return changes(jobs, merged, touched)
+
+
+def scrape_task(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The scrape command end to end: ordered merge of all landed runs, then enrichment.
+
+    Writes the quarantine, the new postings per search, the merged table and the final table
+    under ``work_dir``; the backlog size is logged before labelling. A restart with the same
+    ``work_dir`` resumes, and finishes only what is still pending.
+    """
+    from jobsift.plans.enrich import enrich_table
+
+    work_dir = work_dir or new_work_dir(spark, "scrape_task")
+    responses = read_responses(spark, base_dir)
+    order = run_order(responses, read_runs(spark, base_dir))
+    merged, merge, admitted = ingest_in_order(spark, read_jobs(spark, base_dir), responses, order, f"{work_dir}/ingest")
+    log.info("quarantined searches are under %s/ingest/quarantine", work_dir)
+    if not is_complete(spark, f"{work_dir}/new_per_search"):
+        write_table(new_per_search(merge, admitted), f"{work_dir}/new_per_search")
+        log.info("new postings per search written to %s/new_per_search", work_dir)
+    out = f"{work_dir}/jobs"
+    if is_complete(spark, out):
+        return read_jobs_at(spark, out)
+    return enrich_table(spark, merged, read_pages(spark, base_dir), out)

@@ -1,13 +1,11 @@
 """Ingest of landed search pages as they arrive, applying runs in order of their last landing.
 
 Each micro-batch first stores its rows under its batch id. The runs seen so far are then
-ordered by the latest landed_at among their page rows, then run_id. A run's result depends
-only on the runs before it, so the deltas of the previous batch's merge are reused for the
-longest prefix whose runs, and whose pages (distinct page count and latest landing), are
-unchanged; the remaining runs are applied again, a late page thus moving its run to its new
-place. The batch's state (staged inputs, quarantine, deltas, postings table) lives in a
-folder of its own, and a manifest written last commits it: a retried or restarted batch finds
-its manifest and does nothing, so no run is merged twice into one version of the table.
+ordered by the latest landed_at among their page rows, then run_id, and merged in that order
+over the stored table (a late page thus moves its run to its new place). The batch's state
+(staged inputs, quarantine, passes, postings table) lives in a folder of its own, and a
+manifest written last commits it: a retried or restarted batch finds its manifest and does
+nothing, so no run is merged twice into one version of the table.
 """
 
 from __future__ import annotations
@@ -22,7 +20,7 @@ from jobsift.sources.snapshots import attempt_path, committed_versions, write_ta
 from jobsift.sources.tables import read_jobs, read_jobs_at
 from jobsift.streaming.common import arriving, run_batches
 
-MANIFEST = "seq int, run_id bigint, pages bigint, last_landed timestamp, delta string, jobs string"
+MANIFEST = "seq int, run_id bigint, pages bigint, last_landed timestamp, jobs string"
 
 
 def landing_order(landed: DataFrame) -> list[tuple[int, int, object]]:
@@ -37,16 +35,6 @@ def landing_order(landed: DataFrame) -> list[tuple[int, int, object]]:
     return [(int(r.run_id), int(r.pages), r.last_landed) for r in rows]
 
 
-def reusable_prefix(previous: list, current: list[tuple[int, int, object]]) -> list[str]:
-    """Delta folders of ``previous`` for the leading runs that ``current`` keeps unchanged."""
-    reuse = []
-    for old, new in zip(previous, current):
-        if (old.run_id, old.pages, old.last_landed) != new:
-            break
-        reuse.append(old.delta)
-    return reuse
-
-
 def ingest_stream(
     spark: SparkSession, base_dir: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -64,13 +52,9 @@ def ingest_stream(
         landed_paths = [p for k, p in sorted(committed_versions(spark, landed_root).items()) if k <= batch_id]
         landed = spark.read.schema(SEARCH_RESPONSES).parquet(*landed_paths)
         order = landing_order(landed)
-        earlier = [k for k in done if k < batch_id]
-        previous = spark.read.parquet(done[max(earlier)]).orderBy("seq").collect() if earlier else []
         state_dir = attempt_path(states_root, batch_id)
-        table, _, deltas = ingest_in_order(
-            spark, jobs, landed, [r for r, _, _ in order], state_dir, reusable_prefix(previous, order)
-        )
-        rows = [(i, r, n, last, deltas[i], f"{state_dir}/jobs") for i, (r, n, last) in enumerate(order)]
+        ingest_in_order(spark, jobs, landed, [r for r, _, _ in order], state_dir)
+        rows = [(i, r, n, last, f"{state_dir}/jobs") for i, (r, n, last) in enumerate(order)]
         write_table(spark.createDataFrame(rows, MANIFEST).coalesce(1), attempt_path(manifests, batch_id))
 
     run_batches(arriving(spark, base_dir, "search_responses", max_files_per_trigger), f"{work_dir}/checkpoint", each_batch)
