@@ -35,9 +35,6 @@ log = logging.getLogger(__name__)
 STATE_COLUMNS = ["jobkey", "search_title", "search_location", "posted_at"]
 PAIR = ["search_title", "search_location"]
 
-# Passes after which the merge gives up; reached only if runs form a chain of that length in
-# which every run changes the next one's admission.
-MAX_PASSES = 1000
 
 
 @dataclass
@@ -172,7 +169,9 @@ class OrderedMerge:
             path = attempt_path(root, 0)
             write_table(current, path)
             current = spark.read.parquet(path)
-        while i < MAX_PASSES:
+        # Pass i is exact for the first i runs, so len(order) + 1 passes always settle.
+        limit = len(self.order) + 1
+        while i <= limit:
             if is_complete(spark, f"{root}/fixpoint-{i:06d}"):
                 return current
             nxt = self.admit(self.as_of_marks(self.admitted_hits(current)), by_run=True)
@@ -186,7 +185,7 @@ class OrderedMerge:
             if not changed:
                 write_table(spark.createDataFrame([(i,)], "passes int"), f"{root}/fixpoint-{i:06d}")
                 return current
-        raise RuntimeError(f"ordered merge did not settle within {MAX_PASSES} passes")
+        raise RuntimeError(f"ordered merge did not settle within {limit} passes")
 
     # -- the result ---------------------------------------------------------------------
 
