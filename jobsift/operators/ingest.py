@@ -200,26 +200,6 @@ def winners(admitted: DataFrame) -> DataFrame:
     )
 
 
-def winners_with_provenance(admitted: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """winners() and run_provenance() in one aggregation (one shuffle on the posting key)."""
-    by = by or ["run_id"]
-    order = F.struct(-F.col("request_ord"), F.col("result_start"), F.col("pos"))
-    payload = F.struct("request_ord", "result_start", "pos", "posted_at", *HIT_PAYLOAD)
-    searches = F.array_sort(F.collect_set(F.struct("request_ord", "search_title", "search_location")))
-    return (
-        admitted.where(F.col("jobkey").isNotNull())
-        .groupBy(*by, "jobkey")
-        .agg(F.max_by(payload, order).alias("_w"), searches.alias("_s"))
-        .select(
-            *by,
-            "jobkey",
-            "_w.*",
-            F.array_distinct(F.transform("_s", lambda s: s["search_title"])).alias("new_titles"),
-            F.array_distinct(F.transform("_s", lambda s: s["search_location"])).alias("new_locations"),
-        )
-    )
-
-
 def run_provenance(admitted: DataFrame) -> DataFrame:
     """Per (run_id, jobkey): the titles and locations of the searches that admitted it, in request order.
 

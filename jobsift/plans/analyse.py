@@ -15,7 +15,7 @@ from jobsift.functions.geo import DEFAULT_RADIUS
 from jobsift.functions.titles import ML_SEARCH_TITLE, ML_TITLE_PATTERN
 from jobsift.operators import analysis as A
 from jobsift.operators import metros as M
-from jobsift.session import new_work_dir
+from jobsift.session import checkpoint_root, new_work_dir
 from jobsift.sources.tables import read_jobs, read_metros, read_runs
 
 log = logging.getLogger(__name__)
@@ -129,6 +129,7 @@ def degree_report(
     dataset (partitioned by label) and the outside-metro dataset are written from that copy
     under ``out_dir``; the bar dataset is returned.
     """
+    checkpoint_root(spark)
     out_dir = out_dir or new_work_dir(spark, "degree_report")
     assigned = _assigned_input(spark, base_dir, title, radius).checkpoint(eager=True)
     A.map_points(assigned).write.partitionBy("degree_classification").parquet(f"{out_dir}/map")
@@ -158,6 +159,7 @@ def requested_reports(
     Requests whose title matches no finished posting produce no rows; they are written to
     ``out_dir/failed`` and logged. Map datasets are written per request under ``out_dir``.
     """
+    checkpoint_root(spark)
     out_dir = out_dir or new_work_dir(spark, "requested_reports")
     requests = (
         read_runs(spark, base_dir)

@@ -39,16 +39,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     A local session without the setting gets a new folder; a cluster session without it is an
     error, since a machine-local folder is not visible to the other executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        sc = spark.sparkContext
-        root = sc.getCheckpointDir()
-        if not root:
-            if not sc.master.startswith("local"):
-                raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
-            root = tempfile.mkdtemp(prefix="jobsift-")
-            sc.setCheckpointDir(root)
-            spark.conf.set("spark.checkpoint.dir", root)
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
+        root = tempfile.mkdtemp(prefix="jobsift-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if not sc.getCheckpointDir():
+        # DataFrame.checkpoint() writes under the SparkContext's folder; point it at the same root.
+        sc.setCheckpointDir(f"{root.rstrip('/')}/rdd")
     return root.rstrip("/")
 
 
