@@ -9,6 +9,7 @@ from jobsift.functions.html import text_nodes
 from jobsift.plans import enrich
 from tests import htmlref
 
+# Made-up page fragments for the test, each with the label the rules must give it.
 HAND_CASES = [
     ("<p>BS in CS</p>", "undergrad"),
     ("<p>M.S. required</p>", "ms"),
@@ -30,7 +31,7 @@ HAND_CASES = [
     ("<b>Ph</b>D", "unknown"),
     ("<b>MS</b>c", "ms"),
     ("<p>éms</p>", "unknown"),
-    ("<p>éms</p>", "ms"),
+    ("<p>e\u0301ms</p>", "ms"),  # decomposed accent: a combining mark is not a letter
     ("<p>BS&nbsp;or&nbsp;MS</p>", "ms"),
     ("<p>&#77;S wanted</p>", "ms"),
     ("<p>P&amphD</p>", "unknown"),
