@@ -1,6 +1,6 @@
 """The jobs under test, by name, each a function of (spark, base_dir)."""
 
-from jobsift.plans import analyse, enrich, ingest, locations, overview, scrape
+from jobsift.plans import analyse, enrich, ingest, locations, overview, scrape, steps
 
 JOBS = {
     "title_relevance_filter": analyse.title_relevance_filter,
@@ -54,4 +54,22 @@ JOBS = {
     "degree_mix_by_search": overview.degree_mix_by_search,
     "jobs_validation": overview.jobs_validation,
     "title_variants": overview.title_variants,
+    "jobs_scan": steps.jobs_scan,
+    "gazetteer_scan": steps.gazetteer_scan,
+    "metro_dimension": steps.metro_dimension,
+    "location_label": steps.location_label,
+    "country_filter": steps.country_filter,
+    "search_scope_filter": steps.search_scope_filter,
+    "analysis_projection": steps.analysis_projection,
+    "pending_filter": steps.pending_filter,
+    "non_empty_guard": steps.non_empty_guard,
+    "others_bucket": steps.others_bucket,
+    "metro_total": steps.metro_total,
+    "distinct_degree_metro": steps.distinct_degree_metro,
+    "sort_by_total": steps.sort_by_total,
+    "degree_order": steps.degree_order,
+    "degree_style": steps.degree_style,
+    "posting_init": steps.posting_init,
+    "jobs_append": steps.jobs_append,
+    "jobs_update": steps.jobs_update,
 }
