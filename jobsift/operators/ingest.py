@@ -1,12 +1,12 @@
 """Ingest steps: landed search pages -> admitted hits -> one winner per posting -> table changes.
 
-A search is (run_id, request_ord). The landed pages are reduced to one row per
-(run_id, request_ord, result_start) right after a shuffle on the search key; every later
-per-search step (problems, totals, admission) is an aggregate or window on that key and
-reuses that partitioning, so the page rows with their hit arrays are shuffled once. Hits are
-then shuffled once more, on jobkey, where the winning hit and the provenance of each posting
-are aggregated with map-side partial aggregation (a hot posting key does not land whole in
-one task).
+A search is (run_id, request_ord). Landed pages are reduced to one row per
+(run_id, request_ord, result_start) by a shuffle on that page key, so even a search holding a
+large share of all pages is spread over many tasks. The per-search steps then work on small
+data only: problems per search are partial (map-side) aggregates, and admission prefixes are a
+window over page metadata without the hit arrays. Hits are exploded from the pages without a
+shuffle and shuffled once, on jobkey, where the winning hit and the provenance of each posting
+are partial aggregates too (a hot posting key is combined before the shuffle).
 
 Admission is decided per page by its first hit: a page passes when it has no error, the
 search's total (from its page 0) is known, its offset is below that total, and either the
@@ -27,11 +27,9 @@ PAGE_KEY = ["run_id", "request_ord", "result_start"]
 
 
 def distinct_pages(responses: DataFrame) -> DataFrame:
-    """One row per landed page; identical copies of a page count once.
-
-    Shuffled on the search key so that the per-search steps need no further shuffle.
-    """
-    return responses.repartition(*SEARCH_KEY).dropDuplicates(PAGE_KEY)
+    """One row per landed page; identical copies of a page count once (rows equal on the page key
+    are copies, so any one of them stands for all)."""
+    return responses.dropDuplicates(PAGE_KEY)
 
 
 def hits(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -136,6 +134,7 @@ def admission_prefixes(pages: DataFrame) -> DataFrame:
     """
     search = Window.partitionBy(*SEARCH_KEY)
     upto = search.orderBy("result_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Only page metadata reaches the window; the hit arrays stay behind.
     meta = pages.select(
         *PAGE_KEY,
         "search_title",
