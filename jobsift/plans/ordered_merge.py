@@ -178,7 +178,13 @@ class OrderedMerge:
             path = attempt_path(root, i + 1)
             write_table(nxt, path)
             nxt = spark.read.parquet(path)
-            changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
+            changed = (
+                current.withColumn("_a", F.lit(True))
+                .join(nxt.withColumn("_b", F.lit(True)), I.PAGE_KEY, "full")
+                .where(F.col("_a").isNull() | F.col("_b").isNull())
+                .limit(1)
+                .count()
+            )
             i += 1
             log.info("ordered merge pass %d: %s", i, "changed" if changed else "stable")
             current = nxt
