@@ -86,6 +86,14 @@ class OrderedMerge:
 
     # -- one pass -------------------------------------------------------------------------
 
+    def settled(self) -> DataFrame | None:
+        """The admitted page keys of the last settled pass, if the passes have settled."""
+        root = f"{self.work_dir}/passes"
+        done = committed_versions(self.spark, root)
+        if not done or not is_complete(self.spark, f"{root}/fixpoint-{max(done):06d}"):
+            return None
+        return self.spark.read.parquet(done[max(done)])
+
     def admitted_hits(self, admitted_pages: DataFrame) -> DataFrame:
         return self._read("hits").join(admitted_pages, I.PAGE_KEY)
 
@@ -156,8 +164,13 @@ class OrderedMerge:
             .select(*I.PAGE_KEY)
         )
 
-    def passes(self) -> DataFrame:
-        """Iterate to the fixpoint; returns the exact admitted page keys (also written)."""
+    def passes(self, start: DataFrame | None = None) -> DataFrame:
+        """Iterate to the fixpoint; returns the exact admitted page keys (also written).
+
+        ``start`` (page keys) is where the first pass begins, for instance the settled pages of
+        an earlier merge of fewer runs; any start reaches the same fixpoint. By default the
+        first pass admits every run under the stored marks.
+        """
         spark, root = self.spark, f"{self.work_dir}/passes"
         done = committed_versions(spark, root)
         if done:
@@ -165,7 +178,7 @@ class OrderedMerge:
             current = spark.read.parquet(done[i])
         else:
             i = 0
-            current = self.admit(self._read("base_marks"), by_run=False)
+            current = start.select(*I.PAGE_KEY) if start is not None else self.admit(self._read("base_marks"), by_run=False)
             path = attempt_path(root, 0)
             write_table(current, path)
             current = spark.read.parquet(path)

@@ -35,16 +35,22 @@ def run_order(responses: DataFrame, runs: DataFrame, order_by: str = "requested_
 
 
 def ingest_in_order(
-    spark: SparkSession, jobs: DataFrame, responses: DataFrame, order: list[int], work_dir: str
+    spark: SparkSession,
+    jobs: DataFrame,
+    responses: DataFrame,
+    order: list[int],
+    work_dir: str,
+    start: DataFrame | None = None,
 ) -> tuple[DataFrame, OrderedMerge, DataFrame]:
     """Merge the runs of ``order`` as if applied one after another.
 
     Returns the next postings table (written to ``work_dir/jobs``), the merge and its admitted
-    page keys. Running again with the same ``work_dir`` resumes where it stopped.
+    page keys. Running again with the same ``work_dir`` resumes where it stopped. ``start``
+    optionally seeds the passes (see ``OrderedMerge.passes``).
     """
     merge = OrderedMerge(spark, jobs, work_dir, order)
     merge.stage(responses)
-    admitted = merge.passes()
+    admitted = merge.passes(start)
     out = f"{work_dir}/jobs"
     if not is_complete(spark, out):
         write_table(merge.table(admitted), out)

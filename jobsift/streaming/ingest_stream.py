@@ -2,7 +2,8 @@
 
 Each micro-batch first stores its rows under its batch id. The runs seen so far are then
 ordered by the latest landed_at among their page rows, then run_id, and merged in that order
-over the stored table (a late page thus moves its run to its new place). The batch's state
+over the stored table (a late page thus moves its run to its new place); the passes of that
+merge start from the pages the previous batch settled on, which usually leaves one pass. The batch's state
 (staged inputs, quarantine, passes, postings table) lives in a folder of its own, and a
 manifest written last commits it: a retried or restarted batch finds its manifest and does
 nothing, so no run is merged twice into one version of the table.
@@ -13,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobsift.plans.ordered_merge import OrderedMerge
 from jobsift.plans.scrape import ingest_in_order
 from jobsift.schemas import SEARCH_RESPONSES
 from jobsift.session import new_work_dir
@@ -53,7 +55,14 @@ def ingest_stream(
         landed = spark.read.schema(SEARCH_RESPONSES).parquet(*landed_paths)
         order = landing_order(landed)
         state_dir = attempt_path(states_root, batch_id)
-        ingest_in_order(spark, jobs, landed, [r for r, _, _ in order], state_dir)
+        earlier = [k for k in done if k < batch_id]
+        start = None
+        if earlier:
+            previous = spark.read.parquet(done[max(earlier)]).select("jobs").first()
+            if previous is not None:
+                previous_state = previous.jobs.rsplit("/", 1)[0]
+                start = OrderedMerge(spark, jobs, previous_state, []).settled()
+        ingest_in_order(spark, jobs, landed, [r for r, _, _ in order], state_dir, start)
         rows = [(i, r, n, last, f"{state_dir}/jobs") for i, (r, n, last) in enumerate(order)]
         write_table(spark.createDataFrame(rows, MANIFEST).coalesce(1), attempt_path(manifests, batch_id))
 
