@@ -12,7 +12,8 @@ Every markup match becomes a separator (U+001F), keeping a comment's text betwee
 separators; splitting on the separator and dropping empty strings gives the raw nodes. A ``<``
 that starts no tag stays text. Character references are decoded last, per node, by the standard
 library's HTML decoder in an Arrow-batched pandas UDF (named, decimal and hexadecimal references,
-legacy names without ``;`` included); nodes without ``&`` are passed through untouched.
+legacy names without ``;`` included). ``with_text_nodes`` sends only the nodes that hold an
+``&`` to Python and puts the decoded ones back in place in the JVM.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from __future__ import annotations
 import html as _html
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, StringType
@@ -56,3 +57,28 @@ def raw_text_nodes(html: Column) -> Column:
 def text_nodes(html: Column) -> Column:
     """Decoded text nodes of a page in document order."""
     return decode_references(raw_text_nodes(html))
+
+
+def _has_reference(node: Column) -> Column:
+    return node.contains("&")
+
+
+def with_text_nodes(df: DataFrame, html: str, out: str = "nodes") -> DataFrame:
+    """``df`` with column ``out``: the decoded text nodes of column ``html``.
+
+    Equal to ``text_nodes``, but only the nodes holding a character reference cross into Python;
+    they are decoded there and put back in place in the JVM.
+    """
+    raw = df.withColumn("_raw_nodes", raw_text_nodes(F.col(html)))
+    coded = raw.withColumn("_decoded", decode_references(F.filter("_raw_nodes", _has_reference)))
+    # 0-based positions of the nodes that were sent for decoding, in order.
+    sent = F.filter(
+        F.transform("_raw_nodes", lambda x, i: F.when(_has_reference(x), i).otherwise(F.lit(-1))), lambda i: i >= 0
+    )
+    merged = F.transform(
+        "_raw_nodes",
+        lambda x, i: F.when(
+            _has_reference(x), F.get(F.col("_decoded"), (F.array_position(sent, i) - 1).cast("int"))
+        ).otherwise(x),
+    )
+    return coded.withColumn(out, merged).drop("_raw_nodes", "_decoded")

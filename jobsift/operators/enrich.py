@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.functions.degrees import classify_nodes, evidence
-from jobsift.functions.html import text_nodes
+from jobsift.functions.html import with_text_nodes
 from jobsift.schemas import JOBS_COLUMNS
 
 
@@ -29,25 +29,25 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
 def page_nodes(pages: DataFrame) -> DataFrame:
     """(url, pos, node): the decoded text nodes of each distinct page, 0-based position."""
     return (
-        distinct_pages(pages.select("url", "html"))
-        .select("url", F.posexplode(text_nodes(F.col("html"))).alias("pos", "node"))
+        with_text_nodes(distinct_pages(pages.select("url", "html")), "html")
+        .select("url", F.posexplode("nodes").alias("pos", "node"))
         .select("url", F.col("pos").cast("int").alias("pos"), "node")
     )
 
 
 def page_evidence(pages: DataFrame) -> DataFrame:
     """(url, undergrad, ms, phd): the nodes of each distinct page that are evidence per level."""
-    ev = evidence(text_nodes(F.col("html")))
     return (
-        distinct_pages(pages.select("url", "html"))
-        .select("url", ev.alias("_e"))
+        with_text_nodes(distinct_pages(pages.select("url", "html")), "html")
+        .select("url", evidence(F.col("nodes")).alias("_e"))
         .select("url", "_e.undergrad", "_e.ms", "_e.phd")
     )
 
 
 def label_pages(pages: DataFrame) -> DataFrame:
     """Distinct pages with their degree label (http_status is not looked at)."""
-    return distinct_pages(pages).withColumn("label", classify_nodes(text_nodes(F.col("html"))))
+    labelled = with_text_nodes(distinct_pages(pages), "html", "_nodes")
+    return labelled.withColumn("label", classify_nodes(F.col("_nodes"))).drop("_nodes")
 
 
 def attach_pages(postings: DataFrame, pages: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -94,9 +94,12 @@ def apply_labels(jobs: DataFrame, pages: DataFrame) -> DataFrame:
 
 def stale_labels(jobs: DataFrame) -> DataFrame:
     """Finished postings whose stored label differs from today's rules (nulls compared as values)."""
-    new_label = classify_nodes(text_nodes(F.col("html_posting")))
+    finished = with_text_nodes(jobs.where(F.col("finished_processing")), "html_posting", "_nodes")
     return (
-        jobs.where(F.col("finished_processing"))
-        .select("jobkey", F.col("degree_classification").alias("stored_label"), new_label.alias("new_label"))
+        finished.select(
+            "jobkey",
+            F.col("degree_classification").alias("stored_label"),
+            classify_nodes(F.col("_nodes")).alias("new_label"),
+        )
         .where(~F.col("stored_label").eqNullSafe(F.col("new_label")))
     )

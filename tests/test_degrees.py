@@ -74,3 +74,12 @@ def test_nodes_and_labels_match_stdlib_parser(spark, data_root, folder):
     labels = {r.url: r.degree_classification for r in enrich.degree_classify(spark, base).collect()}
     want_labels = {r.url: htmlref.label(r.html) for r in pages.itertuples()}
     assert labels == want_labels
+
+
+def test_partial_decoding_equals_whole_decoding(spark):
+    from jobsift.functions.html import with_text_nodes
+
+    df = spark.createDataFrame([(h,) for h, _ in HAND_CASES] + [("<p>a &amp; b</p><p>c</p><p>&#x4D;S</p>",)], "html string")
+    whole = df.select("html", text_nodes(F.col("html")).alias("nodes")).collect()
+    part = with_text_nodes(df, "html").select("html", "nodes").collect()
+    assert sorted(map(str, whole)) == sorted(map(str, part))
