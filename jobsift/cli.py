@@ -34,7 +34,8 @@ def job_catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
             fn = getattr(module, name)
             if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__:
                 code = getattr(fn, "__code__", None)
-                if code and code.co_varnames[:2] == ("spark", "base_dir"):
+                returns = getattr(fn, "__annotations__", {}).get("return")
+                if code and code.co_varnames[:2] == ("spark", "base_dir") and returns in ("DataFrame", DataFrame):
                     catalog[name] = fn
     return catalog
 
