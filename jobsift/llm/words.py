@@ -31,7 +31,7 @@ _LOWERED_VALUES = _BYTE_VALUES.copy()
 _LOWERED_VALUES[65:91] = _BYTE_VALUES[97:123]
 
 
-def _power_table(base: int, size: int) -> np.ndarray:
+def power_table(base: int, size: int) -> np.ndarray:
     """base ** 0, base ** 1, ... modulo 2 ** 64, at least ``size`` of them."""
     table = _powers.get(base)
     if table is None or len(table) < size:
@@ -74,9 +74,9 @@ def hashed_words(data: bytes, lower: bool = True) -> tuple[np.ndarray, np.ndarra
         if len(starts):
             sums = np.zeros(len(raw) + 1, dtype=np.uint64)
             values = (_LOWERED_VALUES if lower else _BYTE_VALUES)[raw]
-            values *= _power_table(_BASE, len(raw))[: len(raw)]
+            values *= power_table(_BASE, len(raw))[: len(raw)]
             np.cumsum(values, out=sums[1:])
-            hashes = mix((sums[ends] - sums[starts]) * _power_table(_BASE_INVERSE, len(raw))[starts])
+            hashes = mix((sums[ends] - sums[starts]) * power_table(_BASE_INVERSE, len(raw))[starts])
             parts.append((starts + offset, ends + offset, hashes))
     if not parts:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
