@@ -90,8 +90,6 @@ def measure_text(text: Column) -> Column:
     """Struct of a text's measures, its cleaned form and the verdict; see ``clean_documents``."""
     text = F.coalesce(text, F.lit(""))
     words = F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    good = lambda found: F.filter(found, lambda line: ~line_fails(line))
     total = lambda found: F.length(F.array_join(found, ""))
     of_words = bind(
         words,
@@ -102,13 +100,16 @@ def measure_text(text: Column) -> Column:
         ),
     )
     of_lines = bind(
-        lines,
+        F.split(text, "\n"),
         lambda found: bind(
-            good(found),
-            lambda kept: F.struct(
-                (F.size(found) - F.size(F.array_distinct(found))).cast("long").alias("n_dup_lines"),
-                F.array_join(kept, "\n").alias("clean_text"),
-                (total(kept) / F.greatest(total(found), F.lit(1))).alias("kept_share"),
+            F.struct(
+                F.filter(found, lambda line: line.rlike(WORD)).alias("worded"),
+                F.filter(found, lambda line: ~line_fails(line)).alias("passing"),
+            ),
+            lambda lines: F.struct(
+                (F.size(lines["worded"]) - F.size(F.array_distinct(lines["worded"]))).cast("long").alias("n_dup_lines"),
+                F.array_join(lines["passing"], "\n").alias("clean_text"),
+                (total(lines["passing"]) / F.greatest(total(found), F.lit(1))).alias("kept_share"),
             ),
         ),
     )
