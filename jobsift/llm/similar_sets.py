@@ -24,7 +24,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -52,31 +52,36 @@ def _enough(n_a: Column, n_b: Column) -> Column:
     return F.ceil(3 * (n_a + n_b) / 7)
 
 
-def _count_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _texts(column: pa.Array) -> Iterator[str | None]:
+    """The texts of an Arrow column one at a time: only one of them is held twice."""
+    return (text.as_py() for text in column)
+
+
+def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(COUNTERS, dtype=np.int32)
     for batch in batches:
-        for text in batch["text"]:
+        for text in _texts(batch.column("text")):
             np.add.at(counts, (shingle_set(text) % np.uint64(COUNTERS)).astype(np.int64), 1)
     rows = counts.reshape(-1, COUNTERS_PER_ROW)
     used = np.flatnonzero(rows.any(1))
-    if len(used):
-        yield pd.DataFrame({"row": used, "counts": [rows[i].tobytes() for i in used]})
+    for part in np.array_split(used, max(1, len(used) // 256)):
+        yield pa.record_batch({"row": pa.array(part, pa.int64()), "counts": pa.array([rows[i].tobytes() for i in part], pa.binary())})
 
 
-def _add_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
-        for row, counts in zip(batch["row"], batch["counts"], strict=True):
-            sums[row] = sums.get(row, 0) + np.frombuffer(counts, dtype=np.int32)
-    if sums:
-        yield pd.DataFrame({"row": list(sums), "counts": [x.astype(np.int32).tobytes() for x in sums.values()]})
+        for row, counts in zip(batch.column("row").to_pylist(), batch.column("counts"), strict=True):
+            sums[row] = sums.get(row, np.int32(0)) + np.frombuffer(counts.as_py(), dtype=np.int32)
+    for row, total in sums.items():
+        yield pa.record_batch({"row": pa.array([row], pa.int64()), "counts": pa.array([total.tobytes()], pa.binary())})
 
 
 def shingle_frequencies(documents: DataFrame) -> np.ndarray:
     """How many documents have each shingle, counted in COUNTERS places by hash."""
-    partial = documents.select("text").mapInPandas(_count_shingles, "row long, counts binary")
+    partial = documents.select("text").mapInArrow(_count_shingles, "row long, counts binary")
     counts = np.zeros((COUNTERS // COUNTERS_PER_ROW, COUNTERS_PER_ROW), dtype=np.int32)
-    for row in partial.repartition("row").mapInPandas(_add_counts, "row long, counts binary").collect():
+    for row in partial.repartition("row").mapInArrow(_add_counts, "row long, counts binary").collect():
         counts[row["row"]] = np.frombuffer(row["counts"], dtype=np.int32)
     return counts.ravel()
 
@@ -84,31 +89,43 @@ def shingle_frequencies(documents: DataFrame) -> np.ndarray:
 def _profiles(documents: DataFrame, frequencies: np.ndarray) -> DataFrame:
     """Each document's set size, its marks, and its first quarter of shingles from the rarest on."""
 
-    def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+            sizes, marks, early = [], [], []
+            for text in _texts(batch.column("text")):
                 found = shingle_set(text)
                 order = np.lexsort((found, frequencies[(found % np.uint64(COUNTERS)).astype(np.int64)]))
-                early = found[order[: len(found) // 4 + 1]].view(np.int64)
-                rows.append((doc_id, len(found), *_marks(found), early))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "mark_a", "mark_b", "early"])
-
-    return documents.select("doc_id", "text").mapInPandas(profile, PROFILE)
-
-
-def _text_marks(texts: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([_marks(shingle_set(text)) for text in texts], columns=["mark_a", "mark_b"])
-
-
-def _common(texts: pd.Series, others: pd.Series) -> pd.Series:
-    counts, last, own = [], None, None
-    for text, other in zip(texts, others, strict=True):
+                early.append(found[order[: len(found) // 4 + 1]].view(np.int64))
+                sizes.append(len(found))
+                marks.append(_marks(found))
+            ends = np.cumsum([0, *map(len, early)])
+            yield pa.record_batch(
+                {
+                    "doc_id": batch.column("doc_id"),
+                    "n_shingles": pa.array(sizes, pa.int64()),
+                    "mark_a": pa.array([a for a, _ in marks], pa.int64()),
+                    "mark_b": pa.array([b for _, b in marks], pa.int64()),
+                    "early": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(early or [ends[:0]]), pa.int64())),
+                }
+            )
+
+    return documents.select("doc_id", "text").mapInArrow(profile, PROFILE)
+
+
+def _text_marks(texts: pa.Array) -> pa.Array:
+    marks = [_marks(shingle_set(text)) for text in _texts(texts)]
+    halves = [pa.array([mark[k] for mark in marks], pa.int64()) for k in (0, 1)]
+    return pa.StructArray.from_arrays(halves, ["mark_a", "mark_b"])
+
+
+def _common(texts: pa.Array, others: pa.Array) -> pa.Array:
+    counts, last, own = [], None, shingle_set(None)
+    for text, other in zip(_texts(texts), _texts(others), strict=True):
         if text != last:
             last, own = text, shingle_set(text)
-        other = shingle_set(other)
-        counts.append(len(own) + len(other) - len(distinct(np.concatenate([own, other]))))
-    return pd.Series(counts, dtype="int64")
+        other_set = shingle_set(other)
+        counts.append(len(own) + len(other_set) - len(distinct(np.concatenate([own, other_set]))))
+    return pa.array(counts, pa.int64())
 
 
 def _compare(pairs: DataFrame, documents: DataFrame, sets: DataFrame) -> DataFrame:
@@ -117,7 +134,7 @@ def _compare(pairs: DataFrame, documents: DataFrame, sets: DataFrame) -> DataFra
     asked = pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id"))).distinct()
     asked = asked.join(sets, "set_id")
     texts = documents.join(asked, F.col("doc_id") == F.col("set_id")).withColumn(
-        "found", F.pandas_udf(_text_marks, "mark_a long, mark_b long")("text")
+        "found", F.arrow_udf(_text_marks, "mark_a long, mark_b long")("text")
     )
     texts = (
         texts.where("found.mark_a = mark_a and found.mark_b = mark_b")
@@ -127,7 +144,7 @@ def _compare(pairs: DataFrame, documents: DataFrame, sets: DataFrame) -> DataFra
     return (
         pairs.join(texts.toDF("a", "n_a", "text_a"), "a")
         .join(texts.toDF("b", "n_b", "text_b"), "b")
-        .select("a", "b", "n_a", "n_b", F.pandas_udf(_common, "long")("text_a", "text_b").alias("common"))
+        .select("a", "b", "n_a", "n_b", F.arrow_udf(_common, "long")("text_a", "text_b").alias("common"))
     )
 
 
