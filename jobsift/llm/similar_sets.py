@@ -112,10 +112,9 @@ def _profiles(documents: DataFrame, frequencies: np.ndarray) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(profile, PROFILE)
 
 
-def _text_marks(texts: pa.Array) -> pa.Array:
-    marks = [_marks(shingle_set(text)) for text in _texts(texts)]
-    halves = [pa.array([mark[k] for mark in marks], pa.int64()) for k in (0, 1)]
-    return pa.StructArray.from_arrays(halves, ["mark_a", "mark_b"])
+def _has_marks(texts: pa.Array, marks_a: pa.Array, marks_b: pa.Array) -> pa.Array:
+    wanted = zip(marks_a.to_pylist(), marks_b.to_pylist(), strict=True)
+    return pa.array([_marks(shingle_set(text)) == mark for text, mark in zip(_texts(texts), wanted, strict=True)], pa.bool_())
 
 
 def _common(texts: pa.Array, others: pa.Array) -> pa.Array:
@@ -133,14 +132,9 @@ def _compare(pairs: DataFrame, documents: DataFrame, sets: DataFrame) -> DataFra
     pairs = stored(pairs.distinct(), "set-pairs")
     asked = pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id"))).distinct()
     asked = asked.join(sets, "set_id")
-    texts = documents.join(asked, F.col("doc_id") == F.col("set_id")).withColumn(
-        "found", F.arrow_udf(_text_marks, "mark_a long, mark_b long")("text")
-    )
-    texts = (
-        texts.where("found.mark_a = mark_a and found.mark_b = mark_b")
-        .select("set_id", "n_shingles", "text")
-        .dropDuplicates(["set_id"])
-    )
+    is_own_text = F.arrow_udf(_has_marks, "boolean")("text", "mark_a", "mark_b")
+    texts = documents.join(asked, F.col("doc_id") == F.col("set_id")).where(is_own_text)
+    texts = texts.select("set_id", "n_shingles", "text").dropDuplicates(["set_id"])
     return (
         pairs.join(texts.toDF("a", "n_a", "text_a"), "a")
         .join(texts.toDF("b", "n_b", "text_b"), "b")
@@ -164,7 +158,8 @@ def _index_lists(sets: DataFrame) -> DataFrame:
 def _may_reach(x: str, y: str) -> Column:
     """Whether sets in the blocks ``x`` and ``y`` of one list can have enough shingles in common.
 
-    Before the list's own shingle they share at most as many as stand there, and after it likewise.
+    After the list's own shingle they share at most as many as follow it. Before it stand only early
+    shingles of both, so they share at most as many as are in the index lists of several sets.
     """
     before = F.least(F.col(f"{x}.most_before"), F.col(f"{y}.most_before"))
     after = F.least(F.col(f"{x}.most_after"), F.col(f"{y}.most_after"))
@@ -182,6 +177,11 @@ def link_sets(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     lists = stored(_index_lists(sets), "index-lists")
     sets = stored(sets.drop("early"), "sets")
 
+    # What a set can share with any other: besides what follows a list's shingle, only shingles in lists.
+    shared_before = F.row_number().over(Window.partitionBy("set_id").orderBy("at")) - 1
+    lists = stored(lists.withColumn("shared_before", shared_before), "index-lists")
+    reach = lists.groupBy("set_id", "n").agg(F.max(F.col("shared_before") + F.col("n") - F.col("at")).alias("most"))
+
     # The anchor of a set: among the heads of its lists, the one met most often.
     met = lists.where("set_id != head and 4 * least(n, head_n) >= 3 * greatest(n, head_n)")
     met = met.groupBy("set_id", "head").count()
@@ -189,19 +189,19 @@ def link_sets(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     near = stored(_linked(_compare(anchors.select(F.col("best.head").alias("a"), F.col("set_id").alias("b")), documents, sets)), "anchors")
     connected = stored(components(near), "components")
     relation = stored(
-        lists.select("set_id", "n").distinct()
+        reach
         .join(near.select(F.col("b").alias("set_id"), F.col("a").alias("anchor"), (F.col("n_b") - F.col("common")).alias("own")), "set_id", "left")
         .join(connected.withColumnRenamed("node", "set_id"), "set_id", "left")
-        .select("set_id", "n", F.coalesce("anchor", "set_id").alias("anchor"), F.coalesce("own", F.lit(0)).alias("own"), F.coalesce("component", "set_id").alias("component")),
+        .select("set_id", "n", "most", F.coalesce("anchor", "set_id").alias("anchor"), F.coalesce(F.expr("own - (n - most)"), F.lit(0)).alias("own"), F.coalesce("component", "set_id").alias("component")),
         "set-relations",
     )
 
     blocks = (
-        lists.select("token", "set_id", "at").join(relation, "set_id")
+        lists.drop("n").join(relation, "set_id")
         .groupBy("token", "anchor", "component")
         .agg(
             F.min("n").alias("least_n"),
-            F.max("at").alias("most_before"),
+            F.max("shared_before").alias("most_before"),
             F.max(F.col("n") - F.col("at") - 1).alias("most_after"),
         )
     )
@@ -212,14 +212,15 @@ def link_sets(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     met = met.where((F.col("x.component") < F.col("y.component")) & _may_reach("x", "y"))
     compared = stored(_compare(met.select(F.col("x.anchor").alias("a"), F.col("y.anchor").alias("b")), documents, sets), "compared-anchors")
 
-    # Sets whose anchors are not linked may still be: at most their own differences from the anchors add to it.
-    member = lambda side: relation.select(*[F.col(name).alias(f"{name}_{side}") for name in ("set_id", "n", "anchor", "own")])
+    # Sets whose anchors are not linked may still be: what they do not have from their anchors adds to it,
+    # but for the shingles before their first list, which a linked set never has.
+    member = lambda side: relation.select(*[F.col(name).alias(f"{name}_{side}") for name in ("set_id", "n", "most", "anchor", "own")])
     doubtful = (
         compared.where(F.col("common") < _enough(F.col("n_a"), F.col("n_b"))).select("a", "b", "common")
         .join(member("x"), F.col("a") == F.col("anchor_x"))
         .join(member("y"), F.col("b") == F.col("anchor_y"))
-        .where("own_x + own_y > 0")
-        .where(F.col("common") + F.col("own_x") + F.col("own_y") >= _enough(F.col("n_x"), F.col("n_y")))
+        .where("set_id_x != a or set_id_y != b")
+        .where(F.least(F.expr("common + own_x + own_y"), "most_x", "most_y") >= _enough(F.col("n_x"), F.col("n_y")))
     )
     rest = _linked(_compare(doubtful.select(F.col("set_id_x").alias("a"), F.col("set_id_y").alias("b")), documents, sets))
     links = near.select("a", "b").unionByName(_linked(compared).select("a", "b")).unionByName(rest.select("a", "b"))
