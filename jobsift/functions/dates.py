@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 WEEKDAYS = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
-RFC1123_RE = r"^(?:%s), (\d{2} (?:%s) \d{4} \d{2}:\d{2}:\d{2}) GMT$" % ("|".join(WEEKDAYS), "|".join(MONTHS))
-ISO_OFFSET_RE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:Z|[+-]\d{2}:\d{2})$"
-ZONELESS_RE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+RFC1123_RE = r"^(?:%s), (\d{2} (?:%s) \d{4} \d{2}:\d{2}:\d{2}) GMT\z" % ("|".join(WEEKDAYS), "|".join(MONTHS))
+ISO_OFFSET_RE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:Z|[+-]\d{2}:\d{2})\z"
+ZONELESS_RE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
 def parse_posted_at(text: Column) -> Column:

@@ -12,8 +12,8 @@ Every markup match becomes a separator (U+001F), keeping a comment's text betwee
 separators; splitting on the separator and dropping empty strings gives the raw nodes. A ``<``
 that starts no tag stays text. Character references are decoded last, per node, by the standard
 library's HTML decoder in an Arrow-batched pandas UDF (named, decimal and hexadecimal references,
-legacy names without ``;`` included). ``with_text_nodes`` sends only the nodes that hold an
-``&`` to Python and puts the decoded ones back in place in the JVM.
+legacy names without ``;`` included). ``with_text_nodes`` sends only the pages that hold an
+``&`` to Python.
 """
 
 from __future__ import annotations
@@ -27,12 +27,14 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, StringType
 
 NODE_SEPARATOR = "\u001f"
+# What stands for the separator, and for this mark itself, where a page's own text holds them.
+ESCAPE = "\u001e"
 
 MARKUP_PATTERN = (
     r"(?is)<!--(.*?)-->"
-    r"|<script\b.*?(?:</script\s*>|\z)"
-    r"|<style\b.*?(?:</style\s*>|\z)"
-    r"|<[/!?]?[a-z][^'\">]*(?:(?:\"[^\"]*\"|'[^']*')[^'\">]*)*>"
+    r"|<script(?=[\s/>]).*?(?:</script\s*>|\z)"
+    r"|<style(?=[\s/>]).*?(?:</style\s*>|\z)"
+    r"|<[/!?]?[a-z][^'\">]*+(?:(?:\"[^\"]*+\"|'[^']*+')[^'\">]*+)*+>"
 )
 
 
@@ -50,8 +52,11 @@ def decode_references(nodes: pd.Series) -> pd.Series:
 
 def raw_text_nodes(html: Column) -> Column:
     """Text nodes before reference decoding; null html gives null, empty html an empty array."""
-    marked = F.regexp_replace(html, F.lit(MARKUP_PATTERN), F.lit(NODE_SEPARATOR + "$1" + NODE_SEPARATOR))
-    return F.filter(F.split(marked, NODE_SEPARATOR), lambda n: n != F.lit(""))
+    escaped = F.replace(F.replace(html, F.lit(ESCAPE), F.lit(ESCAPE + "0")), F.lit(NODE_SEPARATOR), F.lit(ESCAPE + "1"))
+    marked = F.regexp_replace(escaped, F.lit(MARKUP_PATTERN), F.lit(NODE_SEPARATOR + "$1" + NODE_SEPARATOR))
+    nodes = F.filter(F.split(marked, NODE_SEPARATOR), lambda n: n != F.lit(""))
+    restore = lambda n: F.replace(F.replace(n, F.lit(ESCAPE + "1"), F.lit(NODE_SEPARATOR)), F.lit(ESCAPE + "0"), F.lit(ESCAPE))
+    return F.when(html.contains(ESCAPE) | html.contains(NODE_SEPARATOR), F.transform(nodes, restore)).otherwise(nodes)
 
 
 def text_nodes(html: Column) -> Column:
@@ -59,26 +64,11 @@ def text_nodes(html: Column) -> Column:
     return decode_references(raw_text_nodes(html))
 
 
-def _has_reference(node: Column) -> Column:
-    return node.contains("&")
-
-
 def with_text_nodes(df: DataFrame, html: str, out: str = "nodes") -> DataFrame:
     """``df`` with column ``out``: the decoded text nodes of column ``html``.
 
-    Equal to ``text_nodes``, but only the nodes holding a character reference cross into Python;
-    they are decoded there and put back in place in the JVM.
+    Equal to ``text_nodes``, but only pages with a character reference cross into Python.
     """
     raw = df.withColumn("_raw_nodes", raw_text_nodes(F.col(html)))
-    coded = raw.withColumn("_decoded", decode_references(F.filter("_raw_nodes", _has_reference)))
-    # 0-based positions of the nodes that were sent for decoding, in order.
-    sent = F.filter(
-        F.transform("_raw_nodes", lambda x, i: F.when(_has_reference(x), i).otherwise(F.lit(-1))), lambda i: i >= 0
-    )
-    merged = F.transform(
-        "_raw_nodes",
-        lambda x, i: F.when(
-            _has_reference(x), F.get(F.col("_decoded"), (F.array_position(sent, i) - 1).cast("int"))
-        ).otherwise(x),
-    )
-    return coded.withColumn(out, merged).drop("_raw_nodes", "_decoded")
+    coded = F.when(F.col(html).contains("&"), F.col("_raw_nodes"))
+    return raw.withColumn(out, F.coalesce(decode_references(coded), "_raw_nodes")).drop("_raw_nodes")

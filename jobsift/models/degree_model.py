@@ -7,6 +7,7 @@ probability, so such postings can still be counted, clearly marked as predicted.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,9 +36,9 @@ def label_names(model) -> list[str]:
 def predict_labels(model, postings: DataFrame) -> DataFrame:
     """(jobkey, predicted_label, probability) for each posting with a title or snippet."""
     names = F.array(*[F.lit(n) for n in label_names(model)])
-    scored = model.transform(
-        postings.select("jobkey", clean_text(F.col("jobtitle"), F.col("snippet")).alias("text"),
-                        F.lit("unknown").alias("degree_classification"))
+    # The first stage numbers the known labels of training rows; postings to predict have none.
+    scored = PipelineModel(model.stages[1:]).transform(
+        postings.select("jobkey", clean_text(F.col("jobtitle"), F.col("snippet")).alias("text"))
     )
     probs = vector_to_array("probability")
     return scored.select(

@@ -62,8 +62,9 @@ def with_posted_at(hit_rows: DataFrame) -> DataFrame:
     return hit_rows.withColumn("posted_at", parse_posted_at(F.col("date")))
 
 
-def _bad_dates(results):
-    return F.size(F.filter(results, lambda h: parse_posted_at(h["date"]).isNull()))
+def bad_dates(results):
+    # A page without results has the size -1 or null, depending on the session.
+    return F.greatest(F.size(F.filter(results, lambda h: parse_posted_at(h["date"]).isNull())), F.lit(0))
 
 
 def search_problems(pages: DataFrame) -> DataFrame:
@@ -76,7 +77,7 @@ def search_problems(pages: DataFrame) -> DataFrame:
         F.min("search_title").alias("search_title"),
         F.min("search_location").alias("search_location"),
         F.min(F.when(F.col("error").isNotNull(), F.struct("result_start", "error"))).alias("_first_error"),
-        F.sum(F.coalesce(_bad_dates(F.col("results")), F.lit(0))).cast("bigint").alias("bad_hits"),
+        F.sum(bad_dates(F.col("results"))).cast("bigint").alias("bad_hits"),
     )
     return per_search.where(F.col("_first_error").isNotNull() | (F.col("bad_hits") > 0)).select(
         *SEARCH_KEY,

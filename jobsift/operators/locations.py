@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobsift.session import checkpoint_root
+
 # Country whose gazetteer towns make the default location list (exact text).
 DEFAULT_COUNTRY = "United States"
 
-# Most scrape requests with an empty location list expanded over the whole list in one broadcast.
-MAX_BROADCAST_REQUESTS = 10_000
-
 
 def location_label(name, subcountry):
     """'name, subcountry', with empty text for a missing subcountry; repeats and padding kept."""
@@ -30,7 +29,9 @@ def dense_index(df: DataFrame, order_col: str, index_col: str = "index") -> Data
     Rows are range-partitioned and sorted by the column; each partition numbers its own rows,
     and a per-partition count (one row per partition) gives the offsets.
     """
-    ranged = df.repartitionByRange(order_col).sortWithinPartitions(order_col).withColumn("_part", F.spark_partition_id())
+    checkpoint_root(df.sparkSession)
+    # Offsets and numbers must see the same partitions, so these are fixed first.
+    ranged = df.repartitionByRange(order_col).withColumn("_part", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(order_col)) - 1
     )
@@ -67,11 +68,7 @@ def request_grid(runs: DataFrame, gazetteer: DataFrame, country: str = DEFAULT_C
         "request_ord",
     )
     # Each such request searches every label: the grid is their product by definition.
-    n_everywhere = everywhere.limit(MAX_BROADCAST_REQUESTS + 1).count()
-    if n_everywhere <= MAX_BROADCAST_REQUESTS:
-        expanded = labels.crossJoin(F.broadcast(everywhere))
-    else:
-        expanded = labels.crossJoin(everywhere)
+    expanded = labels.crossJoin(everywhere)
     return listed.select(
         "run_id", F.col("request_ord").cast("bigint"), "search_title", "search_location"
     ).unionByName(expanded.select("run_id", "request_ord", "search_title", "search_location"))

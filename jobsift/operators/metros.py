@@ -1,11 +1,9 @@
 """Nearest-metro assignment and the other posting-to-metro relations.
 
-Postings are never shuffled to find their metro. The metro table is a dimension: when its size
-is within ``MAX_INLINE_METROS`` it is folded into one row holding an array of centres, and that
-row is broadcast next to every partition of postings (a one-row nested-loop join, in effect a
-map). A larger metro table goes through a grid: both sides get cells of ``radius`` degrees, the
-metros are copied to their 3 x 3 neighbouring cells, and an equi join on the cell finds the
-candidates (adaptive execution splits a hot cell).
+The metros are laid out in a grid of cells as wide as the radius. Each cell holds the centres of
+its own and the eight neighbouring cells in one array, so a posting finds every centre in range in
+the one row of its cell: a left join on the cell, which never multiplies postings. Spark broadcasts
+the cells when they are few, and splits a crowded cell's postings when they are not.
 """
 
 from __future__ import annotations
@@ -15,123 +13,59 @@ from pyspark.sql import functions as F
 
 from jobsift.functions.geo import DEFAULT_RADIUS, centres_in_range, nearest_centre, planar_distance, usable
 
-# Largest metro table that is folded into a single broadcast row (about 40 bytes per metro).
-MAX_INLINE_METROS = 10_000
 
-
-def metro_count_within(metros: DataFrame, limit: int = MAX_INLINE_METROS) -> int | None:
-    """Number of metros when it is at most ``limit``, else None (counts at most limit + 1 rows)."""
-    n = metros.limit(limit + 1).count()
-    return n if n <= limit else None
-
-
-def centre_array(metros: DataFrame) -> DataFrame:
-    """One row, column ``centres``: all metros as struct(metro_ord, metro, metro_lat, metro_lon)."""
-    return metros.agg(
-        F.array_sort(
-            F.collect_list(F.struct("metro_ord", "metro", "metro_lat", "metro_lon"))
-        ).alias("centres")
+def _with_centres(df: DataFrame, metros: DataFrame, radius: float, lat: str, lon: str) -> DataFrame:
+    """``df`` with ``centres``: the metros around each row, null where there are none."""
+    around = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a in (-1, 0, 1) for b in (-1, 0, 1)])
+    cells = (
+        metros.withColumn("_o", F.explode(around))
+        .groupBy(
+            (F.floor(F.col("metro_lat") / radius) + F.col("_o.a")).alias("_cell_lat"),
+            (F.floor(F.col("metro_lon") / radius) + F.col("_o.b")).alias("_cell_lon"),
+        )
+        .agg(F.collect_list(F.struct("metro_ord", "metro", "metro_lat", "metro_lon")).alias("centres"))
+    )
+    located = usable(F.col(lat), F.col(lon))
+    return (
+        df.withColumn("_cell_lat", F.when(located, F.floor(F.col(lat) / radius)))
+        .withColumn("_cell_lon", F.when(located, F.floor(F.col(lon) / radius)))
+        .join(cells, ["_cell_lat", "_cell_lon"], "left")
+        .drop("_cell_lat", "_cell_lon")
     )
-
-
-def _with_centres(df: DataFrame, metros: DataFrame) -> DataFrame:
-    if metro_count_within(metros) is None:
-        raise ValueError(f"metro table exceeds {MAX_INLINE_METROS} rows; use the grid assignment")
-    return df.crossJoin(F.broadcast(centre_array(metros)))
 
 
 def assign_nearest_metro(
-    df: DataFrame,
-    metros: DataFrame,
-    radius: float = DEFAULT_RADIUS,
-    key: str = "jobkey",
-    lat: str = "latitude",
-    lon: str = "longitude",
-    force_grid: bool = False,
+    df: DataFrame, metros: DataFrame, radius: float = DEFAULT_RADIUS, lat: str = "latitude", lon: str = "longitude"
 ) -> DataFrame:
     """Add metro_ord, metro and distance of the closest metro strictly within ``radius``.
 
     Null, NaN or out-of-range coordinates give nulls. Ties go to the smaller metro_ord.
     """
-    if not force_grid and metro_count_within(metros) is not None:
-        best = nearest_centre(F.col(lat), F.col(lon), F.col("centres"), radius)
-        return (
-            df.crossJoin(F.broadcast(centre_array(metros)))
-            .withColumn("_best", best)
-            .select(
-                *[F.col(c) for c in df.columns],
-                F.col("_best.metro_ord").alias("metro_ord"),
-                F.col("_best.metro").alias("metro"),
-                F.col("_best.distance").alias("distance"),
-            )
+    best = nearest_centre(F.col(lat), F.col(lon), F.col("centres"), radius)
+    return (
+        _with_centres(df, metros, radius, lat, lon)
+        .withColumn("_best", best)
+        .select(
+            *[F.col(c) for c in df.columns],
+            F.col("_best.metro_ord").alias("metro_ord"),
+            F.col("_best.metro").alias("metro"),
+            F.col("_best.distance").alias("distance"),
         )
-    return _assign_by_grid(df, metros, radius, key, lat, lon)
-
-
-def _assign_by_grid(df: DataFrame, metros: DataFrame, radius: float, key: str, lat: str, lon: str) -> DataFrame:
-    offsets = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a in (-1, 0, 1) for b in (-1, 0, 1)])
-    metro_cells = metros.select(
-        "metro_ord", "metro", "metro_lat", "metro_lon", F.explode(offsets).alias("_o")
-    ).select(
-        "metro_ord",
-        "metro",
-        "metro_lat",
-        "metro_lon",
-        (F.floor(F.col("metro_lat") / radius) + F.col("_o.a")).alias("_cell_lat"),
-        (F.floor(F.col("metro_lon") / radius) + F.col("_o.b")).alias("_cell_lon"),
-    )
-    located = df.where(usable(F.col(lat), F.col(lon))).select(
-        key,
-        F.col(lat).alias("_lat"),
-        F.col(lon).alias("_lon"),
-        F.floor(F.col(lat) / radius).alias("_cell_lat"),
-        F.floor(F.col(lon) / radius).alias("_cell_lon"),
-    )
-    best = (
-        located.join(metro_cells, ["_cell_lat", "_cell_lon"])
-        .withColumn("distance", planar_distance(F.col("_lat"), F.col("_lon"), F.col("metro_lat"), F.col("metro_lon")))
-        .where(F.col("distance") < F.lit(radius))
-        .groupBy(key)
-        .agg(F.min(F.struct("distance", "metro_ord", "metro")).alias("_best"))
-    )
-    return df.join(best, key, "left").select(
-        *[F.col(c) for c in df.columns],
-        F.col("_best.metro_ord").alias("metro_ord"),
-        F.col("_best.metro").alias("metro"),
-        F.col("_best.distance").alias("distance"),
     )
 
 
 def distances_to_metros(postings: DataFrame, metros: DataFrame) -> DataFrame:
-    """(jobkey, metro_ord, distance) for every posting with usable coordinates and every metro.
-
-    The output has |postings| x |metros| rows by definition, so the metro table must be within
-    the inline bound; it is never a join of two data-sized tables.
-    """
+    """(jobkey, metro_ord, distance) for every posting with usable coordinates and every metro."""
     lat, lon = F.col("latitude"), F.col("longitude")
-    return (
-        _with_centres(postings.where(usable(lat, lon)), metros)
-        .select(
-            "jobkey",
-            F.explode(
-                F.transform(
-                    "centres",
-                    lambda m: F.struct(
-                        m["metro_ord"].alias("metro_ord"),
-                        planar_distance(lat, lon, m["metro_lat"], m["metro_lon"]).alias("distance"),
-                    ),
-                )
-            ).alias("_d"),
-        )
-        .select("jobkey", "_d.metro_ord", "_d.distance")
-    )
+    distance = planar_distance(lat, lon, F.col("metro_lat"), F.col("metro_lon"))
+    return postings.where(usable(lat, lon)).crossJoin(metros).select("jobkey", "metro_ord", distance.alias("distance"))
 
 
 def overlapping_metros(postings: DataFrame, metros: DataFrame, radius: float = DEFAULT_RADIUS) -> DataFrame:
     """Postings within ``radius`` of two or more metros, with those metros by distance."""
     in_range = F.array_sort(centres_in_range(F.col("latitude"), F.col("longitude"), F.col("centres"), radius))
     return (
-        _with_centres(postings, metros)
+        _with_centres(postings, metros, radius, "latitude", "longitude")
         .select("jobkey", in_range.alias("_r"))
         .where(F.size("_r") >= 2)
         .select(

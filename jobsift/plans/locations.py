@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from jobsift.operators import locations as L
-from jobsift.session import new_work_dir
+from jobsift.session import checkpoint_root
 from jobsift.sources.snapshots import is_complete, write_table
 from jobsift.sources.tables import read_gazetteer, read_responses, read_runs
 
@@ -38,11 +39,14 @@ def locations_materialize(
 ) -> DataFrame:
     """The location list of ``country``, built once and stored at ``target``.
 
-    When ``target`` already holds a committed list it is read and returned as stored, never
+    Without a ``target``, calls for the same tables folder, country and format share one copy under
+    the shared folder. When ``target`` already holds a committed list it is read and returned as stored, never
     rebuilt or refreshed. ``fmt`` is 'parquet' or 'csv' (quoted so labels keep their commas,
     quotes and padding).
     """
-    target = target or new_work_dir(spark, "locations")
+    if target is None:
+        source = hashlib.sha256(f"{base_dir.rstrip('/')}\n{country}\n{fmt}".encode()).hexdigest()[:16]
+        target = f"{checkpoint_root(spark)}/jobsift/locations-{source}"
     if not is_complete(spark, target):
         labels = L.country_locations(read_gazetteer(spark, base_dir), country)
         if fmt == "csv":

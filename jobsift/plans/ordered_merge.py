@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from jobsift.operators import ingest as I
 from jobsift.schemas import HIT_PAYLOAD, JOBS_COLUMNS
-from jobsift.sources.snapshots import attempt_path, committed_versions, is_complete, write_table
+from jobsift.sources.snapshots import attempt_path, committed_versions, is_complete, write_once, write_table
 
 log = logging.getLogger(__name__)
 
@@ -50,7 +50,7 @@ class OrderedMerge:
         self._schemas: dict[str, object] = {}
 
     def _read(self, name: str) -> DataFrame:
-        path = f"{self.work_dir}/{name}"
+        path = committed_versions(self.spark, f"{self.work_dir}/{name}")[0]
         if name not in self._schemas:
             self._schemas[name] = self.spark.read.parquet(path).schema
         return self.spark.read.schema(self._schemas[name]).parquet(path)
@@ -58,31 +58,24 @@ class OrderedMerge:
     def stage(self, responses: DataFrame) -> None:
         """Write, once, everything the passes read: pages, quarantine, prefixes, hits, stored state."""
         spark, wd = self.spark, self.work_dir
-        if not is_complete(spark, f"{wd}/seq"):
-            rows = [(i, r) for i, r in enumerate(self.order)]
-            write_table(spark.createDataFrame(rows, "seq int, run_id bigint").coalesce(1), f"{wd}/seq")
-        if not is_complete(spark, f"{wd}/pages"):
-            write_table(I.distinct_pages(responses), f"{wd}/pages")
+        rows = [(i, r) for i, r in enumerate(self.order)]
+        write_once(spark, f"{wd}/seq", lambda: spark.createDataFrame(rows, "seq int, run_id bigint").coalesce(1))
+        write_once(spark, f"{wd}/pages", lambda: I.distinct_pages(responses))
         pages = self._read("pages")
-        if not is_complete(spark, f"{wd}/quarantine"):
-            write_table(I.search_problems(pages), f"{wd}/quarantine")
+        write_once(spark, f"{wd}/quarantine", lambda: I.search_problems(pages))
         ok_pages = pages.join(self._read("quarantine").select(*I.SEARCH_KEY), I.SEARCH_KEY, "left_anti")
         seqs = self._read("seq")
-        if not is_complete(spark, f"{wd}/prefixes"):
-            write_table(I.admission_prefixes(ok_pages).join(seqs, "run_id"), f"{wd}/prefixes")
-        if not is_complete(spark, f"{wd}/hits"):
-            hit_rows = (
-                I.with_posted_at(I.hits(ok_pages))
-                .where(F.col("jobkey").isNotNull())
-                .drop("total_results", "date")
-                .join(seqs, "run_id")
-            )
-            write_table(hit_rows, f"{wd}/hits")
-        if not is_complete(spark, f"{wd}/touchable"):
-            keys = self._read("hits").select("jobkey").distinct()
-            write_table(self.jobs.select(*STATE_COLUMNS).join(keys, "jobkey", "left_semi"), f"{wd}/touchable")
-        if not is_complete(spark, f"{wd}/base_marks"):
-            write_table(I.marks(self.jobs.select(*STATE_COLUMNS), pages), f"{wd}/base_marks")
+        write_once(spark, f"{wd}/prefixes", lambda: I.admission_prefixes(ok_pages).join(seqs, "run_id"))
+        hit_rows = (
+            I.with_posted_at(I.hits(ok_pages))
+            .where(F.col("jobkey").isNotNull())
+            .drop("total_results", "date")
+            .join(seqs, "run_id")
+        )
+        write_once(spark, f"{wd}/hits", lambda: hit_rows)
+        keys = self._read("hits").select("jobkey").distinct()
+        write_once(spark, f"{wd}/touchable", lambda: self.jobs.select(*STATE_COLUMNS).join(keys, "jobkey", "left_semi"))
+        write_once(spark, f"{wd}/base_marks", lambda: I.marks(self.jobs.select(*STATE_COLUMNS), pages))
 
     # -- one pass -------------------------------------------------------------------------
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from jobsift.operators import ingest as I
 from jobsift.plans.ordered_merge import OrderedMerge
 from jobsift.session import new_work_dir
-from jobsift.sources.snapshots import is_complete, write_table
+from jobsift.sources.snapshots import attempt_path, committed_versions, write_once
 from jobsift.sources.tables import read_jobs, read_jobs_at, read_pages, read_responses, read_runs
 
 log = logging.getLogger(__name__)
@@ -51,9 +51,7 @@ def ingest_in_order(
     merge = OrderedMerge(spark, jobs, work_dir, order)
     merge.stage(responses)
     admitted = merge.passes(start)
-    out = f"{work_dir}/jobs"
-    if not is_complete(spark, out):
-        write_table(merge.table(admitted), out)
+    out = write_once(spark, f"{work_dir}/jobs", lambda: merge.table(admitted))
     return read_jobs_at(spark, out), merge, admitted
 
 
@@ -181,10 +179,9 @@ def scrape_task(spark: SparkSession, base_dir: str, work_dir: str | None = None)
     order = run_order(responses, read_runs(spark, base_dir))
     merged, merge, admitted = ingest_in_order(spark, read_jobs(spark, base_dir), responses, order, f"{work_dir}/ingest")
     log.info("quarantined searches are under %s/ingest/quarantine", work_dir)
-    if not is_complete(spark, f"{work_dir}/new_per_search"):
-        write_table(new_per_search(merge, admitted), f"{work_dir}/new_per_search")
-        log.info("new postings per search written to %s/new_per_search", work_dir)
-    out = f"{work_dir}/jobs"
-    if is_complete(spark, out):
-        return read_jobs_at(spark, out)
-    return enrich_table(spark, merged, read_pages(spark, base_dir), out)
+    new_postings = write_once(spark, f"{work_dir}/new_per_search", lambda: new_per_search(merge, admitted))
+    log.info("new postings per search are under %s", new_postings)
+    done = committed_versions(spark, f"{work_dir}/jobs")
+    if done:
+        return read_jobs_at(spark, done[0])
+    return enrich_table(spark, merged, read_pages(spark, base_dir), attempt_path(f"{work_dir}/jobs", 0))

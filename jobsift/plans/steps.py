@@ -14,14 +14,13 @@ from jobsift.functions.styles import degree_color, degree_rank
 from jobsift.functions.titles import ML_SEARCH_TITLE
 from jobsift.operators import analysis as A
 from jobsift.operators import enrich as E
-from jobsift.operators import ingest as I
 from jobsift.operators import locations as L
 from jobsift.operators import metros as M
-from jobsift.plans.ingest import latest_landed_run
+from jobsift.plans.scrape import incremental_ingest
 from jobsift.schemas import JOBS_COLUMNS
 from jobsift.session import new_work_dir
 from jobsift.sources.snapshots import write_table
-from jobsift.sources.tables import read_gazetteer, read_jobs, read_jobs_at, read_metros, read_pages, read_responses
+from jobsift.sources.tables import read_gazetteer, read_jobs, read_jobs_at, read_metros, read_pages
 
 
 def jobs_scan(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -121,25 +120,16 @@ def degree_style(spark: SparkSession, base_dir: str) -> DataFrame:
     return labels.select("degree_classification", degree_color(F.col("degree_classification")).alias("color"))
 
 
-def _latest_run_new_rows(spark: SparkSession, base_dir: str, jobs: DataFrame) -> DataFrame:
-    run_id = latest_landed_run(spark, base_dir)
-    pages = I.distinct_pages(read_responses(spark, base_dir).where(F.col("run_id") == F.lit(run_id)))
-    marks = I.marks(jobs.select("jobkey", "posted_at", "search_title", "search_location"), pages)
-    admitted = I.admitted_hits(pages, I.page_admission(pages, marks), I.search_problems(pages))
-    win = I.winners(admitted).join(jobs.select("jobkey"), "jobkey", "left_anti")
-    return I.new_posting_rows(win, I.run_provenance(admitted))
-
-
 def posting_init(spark: SparkSession, base_dir: str) -> DataFrame:
-    """New postings of the latest landed run as they enter the table: provenance, not finished."""
-    return _latest_run_new_rows(spark, base_dir, read_jobs(spark, base_dir))
+    """New postings of all landed runs as they enter the table: provenance, not finished."""
+    stored = read_jobs(spark, base_dir).select("jobkey")
+    return incremental_ingest(spark, base_dir).join(stored, "jobkey", "left_anti").select(*JOBS_COLUMNS)
 
 
 def jobs_append(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The stored postings with the latest run's new postings appended, written to a new folder."""
-    jobs = read_jobs(spark, base_dir)
+    """The stored postings with the new postings of all landed runs appended, written to a new folder."""
     out_dir = out_dir or new_work_dir(spark, "jobs_append")
-    write_table(jobs.unionByName(_latest_run_new_rows(spark, base_dir, jobs)), out_dir)
+    write_table(read_jobs(spark, base_dir).unionByName(posting_init(spark, base_dir)), out_dir)
     return read_jobs_at(spark, out_dir)
 
 

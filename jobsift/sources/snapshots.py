@@ -7,6 +7,8 @@ tells a finished batch from one that was cut short.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Rows per output file for postings snapshots; keeps files near a few hundred MB at scale.
@@ -66,3 +68,16 @@ def committed_versions(spark: SparkSession, root: str) -> dict[int, str]:
         if seq not in done and is_complete(spark, path):
             done[seq] = path
     return done
+
+
+def write_once(spark: SparkSession, root: str, build: Callable[[], DataFrame]) -> str:
+    """Folder under ``root`` that holds the committed result of ``build``.
+
+    A result committed earlier is used as it is. What a stopped attempt left is passed over.
+    """
+    done = committed_versions(spark, root)
+    if done:
+        return done[max(done)]
+    path = attempt_path(root, 0)
+    write_table(build(), path)
+    return path

@@ -30,8 +30,6 @@ def degree_counts_stream(
     work_dir = work_dir or new_work_dir(spark, "degree_counts_stream")
     root = f"{work_dir}/counts"
     metros = read_metros(spark, base_dir)
-    if M.metro_count_within(metros) is None:
-        raise ValueError("the streaming count needs a metro table within the inline bound")
     jobs = (
         arriving(spark, base_dir, "jobs", max_files_per_trigger)
         .select("jobkey", "latitude", "longitude", "degree_classification", "finished_processing")

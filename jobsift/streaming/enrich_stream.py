@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from jobsift.operators import enrich as E
 from jobsift.schemas import JOBS_COLUMNS
 from jobsift.session import new_work_dir
-from jobsift.sources.snapshots import attempt_path, committed_versions, is_complete, write_table
+from jobsift.sources.snapshots import attempt_path, committed_versions, write_once, write_table
 from jobsift.sources.tables import read_jobs, read_jobs_at
 from jobsift.streaming.common import arriving, run_batches
 
@@ -74,6 +74,4 @@ def enrich_stream(
     versions = committed_versions(spark, root)
     labels = spark.read.parquet(*versions.values()) if versions else None
     out = f"{work_dir}/jobs-{max(versions) if versions else 0:06d}"
-    if not is_complete(spark, out):
-        write_table(apply_batch_labels(jobs, labels), out)
-    return read_jobs_at(spark, out)
+    return read_jobs_at(spark, write_once(spark, out, lambda: apply_batch_labels(jobs, labels)))

@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobsift.functions.dates import parse_posted_at
-from jobsift.operators.ingest import PAGE_KEY, SEARCH_KEY
+from jobsift.operators.ingest import PAGE_KEY, SEARCH_KEY, bad_dates
 from jobsift.session import new_work_dir
 from jobsift.sources.snapshots import attempt_path, committed_versions, write_table
 from jobsift.streaming.common import arriving, run_batches
@@ -25,7 +24,7 @@ def search_state(pages: DataFrame) -> DataFrame:
         "search_title",
         "search_location",
         F.when(F.col("error").isNotNull(), F.struct("result_start", "error")).alias("_err"),
-        F.coalesce(F.size(F.filter("results", lambda h: parse_posted_at(h["date"]).isNull())), F.lit(0)).alias("_bad"),
+        bad_dates(F.col("results")).alias("_bad"),
     )
     return facts.groupBy(*SEARCH_KEY).agg(
         F.min("search_title").alias("search_title"),

@@ -83,3 +83,25 @@ def test_partial_decoding_equals_whole_decoding(spark):
     whole = df.select("html", text_nodes(F.col("html")).alias("nodes")).collect()
     part = with_text_nodes(df, "html").select("html", "nodes").collect()
     assert sorted(map(str, whole)) == sorted(map(str, part))
+
+
+def test_odd_markup_keeps_its_text(spark):
+    from jobsift.functions.html import with_text_nodes
+
+    pages = [
+        ("<a " + " ".join(f'x{i}="v"' for i in range(30_000)) + ">BS</a>", ["BS"]),
+        ("<style-guide>BS degree</style-guide><p>PhD</p>", ["BS degree", "PhD"]),
+        ("<p>a\u001fb\u001ec&amp;d</p>", ["a\u001fb\u001ec&d"]),
+        ("<i>&amp;</i>" * 8_000, ["&"] * 8_000),
+        ("<style>x</style >y<script src='a'>z", ["y"]),
+    ]
+    rows = with_text_nodes(spark.createDataFrame(pages, "html string, want array<string>"), "html").collect()
+    assert all(row["nodes"] == row["want"] for row in rows)
+
+
+def test_date_text_with_a_line_break_is_unreadable(spark):
+    from jobsift.functions.dates import parse_posted_at
+
+    texts = [("Tue, 01 Sep 2026 08:30:00 GMT",), ("Tue, 01 Sep 2026 08:30:00 GMT\n",), ("2026-09-01 08:30:00\n",)]
+    rows = spark.createDataFrame(texts, "date string").select(parse_posted_at(F.col("date")).alias("at")).collect()
+    assert [row["at"] is None for row in rows] == [False, True, True]

@@ -91,16 +91,23 @@ def test_inside_and_outside_metros_cover_every_posting_once(spark, sf001):
     assert keys.exceptAll(inside.unionByName(outside)).count() == 0
 
 
-def test_counts_sum_to_totals_and_grid_assignment_agrees(spark, sf001):
-    rows = analyse.counts_with_totals(spark, sf001).collect()
+def test_counts_sum_to_totals(spark, sf001):
     per_metro = {}
-    for r in rows:
+    for r in analyse.counts_with_totals(spark, sf001).collect():
         per_metro.setdefault(r.metro, []).append(r)
-    for metro, group in per_metro.items():
+    for group in per_metro.values():
         assert sum(r.n for r in group) == group[0].total
+
+
+def test_metro_table_of_any_size_gives_the_same_metros(spark, sf001):
     from jobsift.operators import metros as M
 
     jobs = read_jobs(spark, sf001).select("jobkey", "latitude", "longitude")
-    inline = M.assign_nearest_metro(jobs, read_metros(spark, sf001))
-    grid = M.assign_nearest_metro(jobs, read_metros(spark, sf001), force_grid=True)
-    assert inline.exceptAll(grid).count() == 0 and grid.exceptAll(inline).count() == 0
+    metros = read_metros(spark, sf001)
+    far = spark.range(12_000).selectExpr(
+        "cast(100 + id as int) metro_ord", "'Far' metro", "-80.0 - id / 1500 metro_lat", "cast(id % 90 as double) metro_lon"
+    )
+    few = M.assign_nearest_metro(jobs, metros)
+    many = M.assign_nearest_metro(jobs, metros.unionByName(far))
+    assert few.where("metro_ord is not null").count() > 0
+    assert few.exceptAll(many).count() == 0 and many.exceptAll(few).count() == 0

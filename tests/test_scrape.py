@@ -67,3 +67,16 @@ def test_ingest_changes_match_row_by_row_merge(spark, sf001, scratch_dir):
         for r in scrape.ingest_changes(spark, sf001, work_dir=f"{scratch_dir}/w").collect()
     }
     assert got == want
+
+
+def test_half_written_folders_do_not_block_a_restart(spark, sf001, scratch_dir):
+    import os
+    import shutil
+
+    whole = scrape.incremental_ingest(spark, sf001, f"{scratch_dir}/whole")
+    shutil.copytree(f"{scratch_dir}/whole", f"{scratch_dir}/cut")
+    for name in ("pages", "hits", "touchable", "base_marks", "jobs"):
+        (attempt,) = os.listdir(f"{scratch_dir}/cut/{name}")
+        os.remove(f"{scratch_dir}/cut/{name}/{attempt}/_SUCCESS")
+    again = scrape.incremental_ingest(spark, sf001, f"{scratch_dir}/cut")
+    assert whole.exceptAll(again).count() == 0 and again.exceptAll(whole).count() == 0
