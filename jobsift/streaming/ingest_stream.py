@@ -60,10 +60,11 @@ def ingest_stream(
         if earlier:
             previous = spark.read.parquet(done[max(earlier)]).select("jobs").first()
             if previous is not None:
-                previous_state = previous.jobs.rsplit("/", 1)[0]
+                previous_state = previous.jobs.rsplit("/", 2)[0]
                 start = OrderedMerge(spark, jobs, previous_state, []).settled()
         ingest_in_order(spark, jobs, landed, [r for r, _, _ in order], state_dir, start)
-        rows = [(i, r, n, last, f"{state_dir}/jobs") for i, (r, n, last) in enumerate(order)]
+        merged = committed_versions(spark, f"{state_dir}/jobs")[0]
+        rows = [(i, r, n, last, merged) for i, (r, n, last) in enumerate(order)]
         write_table(spark.createDataFrame(rows, MANIFEST).coalesce(1), attempt_path(manifests, batch_id))
 
     run_batches(arriving(spark, base_dir, "search_responses", max_files_per_trigger), f"{work_dir}/checkpoint", each_batch)

@@ -2,14 +2,14 @@
 
 from pyspark.sql import functions as F
 
-from jobsift.plans import enrich, ingest, steps
+from jobsift.plans import enrich, scrape, steps
 from jobsift.sources.tables import read_jobs
 from tests.frames import normalise
 
 
-def test_posting_init_and_append_match_the_single_run_merge(spark, sf001, scratch_dir):
+def test_posting_init_and_append_cover_all_landed_runs(spark, sf001, scratch_dir):
     stored = read_jobs(spark, sf001).select("jobkey")
-    merged = ingest.ingest_run(spark, sf001, out_dir=f"{scratch_dir}/run")
+    merged = scrape.incremental_ingest(spark, sf001, work_dir=f"{scratch_dir}/all")
     fresh = merged.join(stored, "jobkey", "left_anti")
     assert normalise(steps.posting_init(spark, sf001).collect()) == normalise(fresh.collect())
     appended = steps.jobs_append(spark, sf001, out_dir=f"{scratch_dir}/append")
