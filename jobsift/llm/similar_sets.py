@@ -213,14 +213,25 @@ def link_sets(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     compared = stored(_compare(met.select(F.col("x.anchor").alias("a"), F.col("y.anchor").alias("b")), documents, sets), "compared-anchors")
 
     # Sets whose anchors are not linked may still be: what they do not have from their anchors adds to it,
-    # but for the shingles before their first list, which a linked set never has.
+    # but for the shingles before their first list, which a linked set never has. A set joins in only if
+    # that could be enough for some set of the other anchor.
     member = lambda side: relation.select(*[F.col(name).alias(f"{name}_{side}") for name in ("set_id", "n", "most", "anchor", "own")])
+    around = relation.groupBy("anchor").agg(F.min("n").alias("least_n"), F.max("most").alias("most"), F.max("own").alias("own"))
+    around = around.select(*[F.col(name).alias(f"{name}_b") for name in around.columns])
     doubtful = (
         compared.where(F.col("common") < _enough(F.col("n_a"), F.col("n_b"))).select("a", "b", "common")
-        .join(member("x"), F.col("a") == F.col("anchor_x"))
-        .join(member("y"), F.col("b") == F.col("anchor_y"))
-        .where("set_id_x != a or set_id_y != b")
-        .where(F.least(F.expr("common + own_x + own_y"), "most_x", "most_y") >= _enough(F.col("n_x"), F.col("n_y")))
+        .join(around, F.col("b") == F.col("anchor_b"))
+        .join(
+            member("x"),
+            (F.col("a") == F.col("anchor_x"))
+            & (F.least(F.expr("common + own_x + own_b"), "most_x", "most_b") >= _enough(F.col("n_x"), F.col("least_n_b"))),
+        )
+        .join(
+            member("y"),
+            (F.col("b") == F.col("anchor_y"))
+            & ((F.col("set_id_x") != F.col("a")) | (F.col("set_id_y") != F.col("b")))
+            & (F.least(F.expr("common + own_x + own_y"), "most_x", "most_y") >= _enough(F.col("n_x"), F.col("n_y"))),
+        )
     )
     rest = _linked(_compare(doubtful.select(F.col("set_id_x").alias("a"), F.col("set_id_y").alias("b")), documents, sets))
     links = near.select("a", "b").unionByName(_linked(compared).select("a", "b")).unionByName(rest.select("a", "b"))
