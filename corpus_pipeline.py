@@ -20,7 +20,10 @@ from jobsift.llm.source_mix import mix_sources
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove failing lines, and documents that are junk or lose too much text."""
-    kept = clean_documents(docs).where("cleaning.kept").withColumn("text", F.col("cleaning.clean_text")).drop("cleaning")
+    # Exploding a list of one or none keeps the verdict and the text from being worked out twice.
+    passing = F.filter(F.array("cleaning"), lambda cleaning: cleaning["kept"])
+    kept = clean_documents(docs).withColumn("cleaning", F.explode(passing))
+    kept = kept.withColumn("text", F.col("cleaning.clean_text")).drop("cleaning")
     return kept.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else kept
 
 
