@@ -41,6 +41,7 @@ JOBS = {
     "new_per_location": ingest.new_per_location,
     "late_admitted_hits": ingest.late_admitted_hits,
     "conflicting_hits": ingest.conflicting_hits,
+    "search_freshness": ingest.search_freshness,
     "approx_distinct_hits_per_search": ingest.approx_distinct_hits_per_search,
     "ingest_run": ingest.ingest_run,
     "incremental_ingest": scrape.incremental_ingest,
