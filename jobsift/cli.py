@@ -51,6 +51,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> Da
     s = sub.add_parser("scrape", help="merge every landed run in request order, then label pending postings")
     s.add_argument("--tables", required=True)
     s.add_argument("--work", required=True)
+    s.add_argument("--title", help="merge only the searches for this title")
+    s.add_argument("--location", action="append", help="merge only the searches in this location; may be repeated")
     r = sub.add_parser("run", help="run one job by name and write its result")
     r.add_argument("job", choices=sorted(job_catalog()))
     r.add_argument("--tables", required=True)
@@ -64,7 +66,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> Da
         result = analyse.degree_report(spark, args.tables, args.title, args.radius, out_dir=f"{args.out}/maps")
         write_table(result, f"{args.out}/bars")
     elif args.command == "scrape":
-        result = scrape.scrape_task(spark, args.tables, work_dir=args.work)
+        result = scrape.scrape_task(spark, args.tables, args.work, args.title, args.location)
     else:
         result = job_catalog()[args.job](spark, args.tables)
         write_table(result, args.out)

@@ -62,22 +62,41 @@ def with_posted_at(hit_rows: DataFrame) -> DataFrame:
     return hit_rows.withColumn("posted_at", parse_posted_at(F.col("date")))
 
 
-def bad_dates(results):
+def bad_dates(dates):
+    """Number of unreadable ones among the ``dates`` of a page's hits."""
     # A page without results has the size -1 or null, depending on the session.
-    return F.greatest(F.size(F.filter(results, lambda h: parse_posted_at(h["date"]).isNull())), F.lit(0))
+    return F.greatest(F.size(F.filter(dates, lambda date: parse_posted_at(date).isNull())), F.lit(0))
 
 
-def search_problems(pages: DataFrame) -> DataFrame:
+def page_facts(pages: DataFrame) -> DataFrame:
+    """What admission asks of each page: its request, total and error, its first hit's date, its unreadable dates.
+
+    Of the hits only the dates are read. Taken before copies of a page are removed, it keeps the
+    scan and the shuffle narrow.
+    """
+    dates = F.col("results.date")
+    return pages.select(
+        *PAGE_KEY,
+        "search_title",
+        "search_location",
+        "totalResults",
+        "error",
+        parse_posted_at(F.get(dates, 0)).alias("first_posted_at"),
+        bad_dates(dates).alias("bad_hits"),
+    )
+
+
+def search_problems(facts: DataFrame) -> DataFrame:
     """Searches an ingest must skip: a page with an error, or a hit whose date is unreadable.
 
     reason is 'error' when any page has an error, else 'bad_date'; error is the text of the
     error page with the smallest offset; bad_hits counts the hits with unreadable dates.
     """
-    per_search = pages.groupBy(*SEARCH_KEY).agg(
+    per_search = facts.groupBy(*SEARCH_KEY).agg(
         F.min("search_title").alias("search_title"),
         F.min("search_location").alias("search_location"),
         F.min(F.when(F.col("error").isNotNull(), F.struct("result_start", "error"))).alias("_first_error"),
-        F.sum(bad_dates(F.col("results"))).cast("bigint").alias("bad_hits"),
+        F.sum("bad_hits").cast("bigint").alias("bad_hits"),
     )
     return per_search.where(F.col("_first_error").isNotNull() | (F.col("bad_hits") > 0)).select(
         *SEARCH_KEY,
@@ -123,7 +142,7 @@ def marks(jobs: DataFrame, searches: DataFrame | None = None) -> DataFrame:
     return pairs.groupBy("search_title", "search_location").agg(F.max("posted_at").alias("mark"))
 
 
-def admission_prefixes(pages: DataFrame) -> DataFrame:
+def admission_prefixes(facts: DataFrame) -> DataFrame:
     """Per distinct page, what its admission depends on apart from the mark.
 
     A page is admitted under mark m when every page of its search up to it passes the checks
@@ -131,19 +150,12 @@ def admission_prefixes(pages: DataFrame) -> DataFrame:
     every first-hit date up to it is readable and later than m. So per page it suffices to
     keep: ``prefix_ok`` (all earlier-or-equal pages pass the mark-free checks),
     ``prefix_min_first`` (the earliest first-hit date among them) and ``prefix_null_first``
-    (whether one of them has no readable first date).
+    (whether one of them has no readable first date). ``skipped`` tells whether any page of the
+    search has a problem, which keeps all its hits out under every mark.
     """
     search = Window.partitionBy(*SEARCH_KEY)
     upto = search.orderBy("result_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # Only page metadata reaches the window; the hit arrays stay behind.
-    meta = pages.select(
-        *PAGE_KEY,
-        "search_title",
-        "search_location",
-        "totalResults",
-        "error",
-        parse_posted_at(F.get(F.col("results"), 0)["date"]).alias("first_posted_at"),
-    ).withColumn("_total", F.max(F.when(F.col("result_start") == 0, F.col("totalResults"))).over(search))
+    meta = facts.withColumn("_total", F.max(F.when(F.col("result_start") == 0, F.col("totalResults"))).over(search))
     mark_free = F.coalesce(
         F.col("error").isNull() & F.col("_total").isNotNull() & (F.col("result_start") < F.col("_total")),
         F.lit(False),
@@ -156,6 +168,7 @@ def admission_prefixes(pages: DataFrame) -> DataFrame:
         F.min(mark_free).over(upto).alias("prefix_ok"),
         F.min("first_posted_at").over(upto).alias("prefix_min_first"),
         F.max(F.col("first_posted_at").isNull()).over(upto).alias("prefix_null_first"),
+        F.max(F.col("error").isNotNull() | (F.col("bad_hits") > 0)).over(search).alias("skipped"),
     )
 
 
@@ -167,23 +180,22 @@ def admitted_under(mark: str = "mark"):
     )
 
 
-def page_admission(pages: DataFrame, search_marks: DataFrame) -> DataFrame:
+def page_admission(facts: DataFrame, search_marks: DataFrame) -> DataFrame:
     """Per distinct page: its search's mark, its first hit's parsed date and whether it is admitted.
 
     ``search_marks`` has one mark per (search_title, search_location).
     """
     return (
-        admission_prefixes(pages)
+        admission_prefixes(facts)
         .join(search_marks, ["search_title", "search_location"], "left")
-        .select(*PAGE_KEY, "search_title", "search_location", "mark", "first_posted_at", admitted_under().alias("admitted"))
+        .select(*PAGE_KEY, "skipped", "mark", "first_posted_at", admitted_under().alias("admitted"))
     )
 
 
-def admitted_hits(pages: DataFrame, admission: DataFrame, problems: DataFrame) -> DataFrame:
+def admitted_hits(pages: DataFrame, admission: DataFrame) -> DataFrame:
     """Hits on admitted pages of searches without problems, with their parsed dates."""
-    admitted = admission.where("admitted").select(*PAGE_KEY, "mark")
-    ok_pages = pages.join(problems.select(*SEARCH_KEY), SEARCH_KEY, "left_anti").join(admitted, PAGE_KEY)
-    return with_posted_at(hits(ok_pages, keep=["mark"]))
+    admitted = admission.where("admitted and not skipped").select(*PAGE_KEY, "mark")
+    return with_posted_at(hits(pages.join(admitted, PAGE_KEY), keep=["mark"]))
 
 
 def winners(admitted: DataFrame) -> DataFrame:
@@ -200,24 +212,31 @@ def winners(admitted: DataFrame) -> DataFrame:
     )
 
 
-def run_provenance(admitted: DataFrame) -> DataFrame:
-    """Per (run_id, jobkey): the titles and locations of the searches that admitted it, in request order.
+def first_seen(admitted: DataFrame, key: list[str], order: list[str]) -> DataFrame:
+    """Per ``key``: ``new_titles`` and ``new_locations`` of the searches that admitted it, by first search in ``order``.
 
-    Each array lists a value once, at its first search.
+    Every title and location is reduced to its first search before anything is collected, so a
+    posting that very many searches found takes no more room than its provenance does.
     """
-    searches = (
-        admitted.where(F.col("jobkey").isNotNull())
-        .groupBy("run_id", "jobkey")
-        .agg(F.array_sort(F.collect_set(F.struct("request_ord", "search_title", "search_location"))).alias("_s"))
-    )
-    return searches.select(
-        "run_id",
-        "jobkey",
-        F.array_distinct(F.transform("_s", lambda s: s["search_title"])).alias("new_titles"),
-        F.array_distinct(F.transform("_s", lambda s: s["search_location"])).alias("new_locations"),
+    title = F.struct(F.lit(True).alias("is_title"), F.col("search_title").alias("value"))
+    location = F.struct(F.lit(False).alias("is_title"), F.col("search_location").alias("value"))
+    values = admitted.select(*key, F.struct(*order).alias("first"), F.inline(F.array(title, location)))
+    firsts = values.groupBy(*key, "is_title", "value").agg(F.min("first").alias("first"))
+
+    def in_order(wanted):
+        found = F.array_sort(F.collect_list(F.when(wanted, F.struct("first", "value"))))
+        return F.transform(found, lambda x: x["value"])
+
+    return firsts.groupBy(*key).agg(
+        in_order(F.col("is_title")).alias("new_titles"), in_order(~F.col("is_title")).alias("new_locations")
     )
 
 
+def run_provenance(admitted: DataFrame) -> DataFrame:
+    """Per (run_id, jobkey): the titles and locations of the searches that admitted it, in request order."""
+    return first_seen(admitted.where(F.col("jobkey").isNotNull()), ["run_id", "jobkey"], ["request_ord"])
+
+
 def extend(stored: str, new: str):
     """``stored`` followed by the values of ``new`` it lacks, in their order (exact comparison)."""
     old = F.coalesce(F.col(stored), F.array().cast("array<string>"))

@@ -62,10 +62,10 @@ class OrderedMerge:
         write_once(spark, f"{wd}/seq", lambda: spark.createDataFrame(rows, "seq int, run_id bigint").coalesce(1))
         write_once(spark, f"{wd}/pages", lambda: I.distinct_pages(responses))
         pages = self._read("pages")
-        write_once(spark, f"{wd}/quarantine", lambda: I.search_problems(pages))
+        write_once(spark, f"{wd}/quarantine", lambda: I.search_problems(I.page_facts(pages)))
         ok_pages = pages.join(self._read("quarantine").select(*I.SEARCH_KEY), I.SEARCH_KEY, "left_anti")
         seqs = self._read("seq")
-        write_once(spark, f"{wd}/prefixes", lambda: I.admission_prefixes(ok_pages).join(seqs, "run_id"))
+        write_once(spark, f"{wd}/prefixes", lambda: I.admission_prefixes(I.page_facts(ok_pages)).join(seqs, "run_id"))
         hit_rows = (
             I.with_posted_at(I.hits(ok_pages))
             .where(F.col("jobkey").isNotNull())
@@ -202,13 +202,12 @@ class OrderedMerge:
     # -- the result ---------------------------------------------------------------------
 
     def touched(self, admitted: DataFrame) -> DataFrame:
-        """Per jobkey with admitted hits: first run, winning payload there, provenance, stored flag."""
+        """Per jobkey with admitted hits: first run, winning payload there, stored flag and provenance."""
         order = F.struct(-F.col("seq"), -F.col("request_ord"), F.col("result_start"), F.col("pos"))
         payload = F.struct("run_id", "request_ord", "posted_at", *HIT_PAYLOAD)
         per_key = admitted.groupBy("jobkey").agg(
             F.min("seq").alias("first_seq"),
             F.max_by(payload, order).alias("_w"),
-            F.array_sort(F.collect_set(F.struct("seq", "request_ord", "search_title", "search_location"))).alias("_s"),
         )
         stored = self._read("touchable").select(
             "jobkey", F.col("search_title").alias("_st"), F.col("search_location").alias("_sl"), F.lit(True).alias("_stored")
@@ -217,8 +216,6 @@ class OrderedMerge:
             "jobkey",
             "first_seq",
             "_w",
-            F.array_distinct(F.transform("_s", lambda s: s["search_title"])).alias("new_titles"),
-            F.array_distinct(F.transform("_s", lambda s: s["search_location"])).alias("new_locations"),
             F.coalesce(F.col("_stored"), F.lit(False)).alias("stored"),
             "_st",
             "_sl",
@@ -226,7 +223,8 @@ class OrderedMerge:
 
     def table(self, admitted_pages: DataFrame) -> DataFrame:
         """The postings table after all runs."""
-        t = self.touched(self.admitted_hits(admitted_pages))
+        admitted = self.admitted_hits(admitted_pages)
+        t = self.touched(admitted).join(I.first_seen(admitted, ["jobkey"], ["seq", "request_ord"]), "jobkey")
         updates = t.where("stored").select(
             "jobkey",
             I.extend("_st", "new_titles").alias("_new_st"),

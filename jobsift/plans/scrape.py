@@ -34,6 +34,16 @@ def run_order(responses: DataFrame, runs: DataFrame, order_by: str = "requested_
     return [int(r.run_id) for r in ordered.select("run_id").collect()]
 
 
+def landed_searches(
+    spark: SparkSession, base_dir: str, title: str | None = None, locations: list[str] | None = None
+) -> DataFrame:
+    """Landed search pages: all, or those of one search title, of some searched locations, or both (compared exactly)."""
+    responses = read_responses(spark, base_dir)
+    if title is not None:
+        responses = responses.where(F.col("search_title") == F.lit(title))
+    return responses if locations is None else responses.where(F.col("search_location").isin(locations))
+
+
 def ingest_in_order(
     spark: SparkSession,
     jobs: DataFrame,
@@ -55,14 +65,21 @@ def ingest_in_order(
     return read_jobs_at(spark, out), merge, admitted
 
 
-def incremental_ingest(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+def incremental_ingest(
+    spark: SparkSession,
+    base_dir: str,
+    work_dir: str | None = None,
+    title: str | None = None,
+    locations: list[str] | None = None,
+) -> DataFrame:
     """Merge every landed scrape run, in request order, into the stored postings table.
 
-    ``work_dir`` holds the staged inputs, the quarantine, the passes and the result under
-    ``jobs/``; running again with the same ``work_dir`` resumes.
+    ``title`` and ``locations`` restrict the merge to their searches. ``work_dir`` holds the staged
+    inputs, the quarantine, the passes and the result under ``jobs/``; running again with the same
+    ``work_dir`` resumes, under the restriction it was begun with.
     """
     work_dir = work_dir or new_work_dir(spark, "incremental_ingest")
-    responses = read_responses(spark, base_dir)
+    responses = landed_searches(spark, base_dir, title, locations)
     order = run_order(responses, read_runs(spark, base_dir))
     table, _, _ = ingest_in_order(spark, read_jobs(spark, base_dir), responses, order, work_dir)
     return table
@@ -165,9 +182,16 @@ def ingest_changes(spark: SparkSession, base_dir: str, work_dir: str | None = No
     return changes(jobs, merged, touched)
 
 
-def scrape_task(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+def scrape_task(
+    spark: SparkSession,
+    base_dir: str,
+    work_dir: str | None = None,
+    title: str | None = None,
+    locations: list[str] | None = None,
+) -> DataFrame:
     """The scrape command end to end: ordered merge of all landed runs, then enrichment.
 
+    ``title`` and ``locations`` restrict the merge to their searches; all pending postings are labelled.
     Writes the quarantine, the new postings per search, the merged table and the final table
     under ``work_dir``; the backlog size is logged before labelling. A restart with the same
     ``work_dir`` resumes, and finishes only what is still pending.
@@ -175,7 +199,7 @@ def scrape_task(spark: SparkSession, base_dir: str, work_dir: str | None = None)
     from jobsift.plans.enrich import enrich_table
 
     work_dir = work_dir or new_work_dir(spark, "scrape_task")
-    responses = read_responses(spark, base_dir)
+    responses = landed_searches(spark, base_dir, title, locations)
     order = run_order(responses, read_runs(spark, base_dir))
     merged, merge, admitted = ingest_in_order(spark, read_jobs(spark, base_dir), responses, order, f"{work_dir}/ingest")
     log.info("quarantined searches are under %s/ingest/quarantine", work_dir)

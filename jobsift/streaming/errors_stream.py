@@ -24,7 +24,7 @@ def search_state(pages: DataFrame) -> DataFrame:
         "search_title",
         "search_location",
         F.when(F.col("error").isNotNull(), F.struct("result_start", "error")).alias("_err"),
-        bad_dates(F.col("results")).alias("_bad"),
+        bad_dates(F.col("results.date")).alias("_bad"),
     )
     return facts.groupBy(*SEARCH_KEY).agg(
         F.min("search_title").alias("search_title"),

@@ -7,6 +7,16 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _with_nodes_above(plan: str):
+    """Each line of a plan tree with the lines of the nodes it feeds."""
+    above: list[tuple[int, str]] = []
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        above = [(d, node) for d, node in above if d < depth]
+        yield line, [node for _, node in above]
+        above.append((depth, line))
+
+
 def test_analysis_never_reads_the_page_html(spark, sf001, scratch_dir):
     for df in [
         analyse.degree_report(spark, sf001, out_dir=f"{scratch_dir}/r"),
@@ -29,5 +39,20 @@ def test_nearest_metro_does_not_shuffle_postings(spark, sf001):
     plan = _plan(df)
     assert "BroadcastNestedLoopJoin" in plan or "BroadcastExchange" in plan
     assert "SortMergeJoin" not in plan
-    # The only exchange collects the metro array; postings flow through without one.
-    assert plan.count("Exchange hashpartitioning") == 0
+    # Metro cells are grouped and broadcast; no exchange stands above the scan of the postings.
+    scans = [above for node, above in _with_nodes_above(plan) if "FileScan" in node and "jobkey" in node]
+    assert scans and not any("Exchange" in node for above in scans for node in above)
+
+
+def test_landed_hits_are_read_once(spark, sf001):
+    from jobsift.plans import ingest
+
+    length = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "5000")
+    try:
+        plan = _plan(ingest.dedup_hits(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", length)
+    read = [line.split("ReadSchema:")[1] for line in plan.splitlines() if "ReadSchema:" in line and "search_responses" in line]
+    assert len([schema for schema in read if "jobtitle" in schema]) == 1
+    assert all("results:array<struct<date:string>>" in schema or "results" not in schema for schema in read if "jobtitle" not in schema)

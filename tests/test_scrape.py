@@ -80,3 +80,21 @@ def test_half_written_folders_do_not_block_a_restart(spark, sf001, scratch_dir):
         os.remove(f"{scratch_dir}/cut/{name}/{attempt}/_SUCCESS")
     again = scrape.incremental_ingest(spark, sf001, f"{scratch_dir}/cut")
     assert whole.exceptAll(again).count() == 0 and again.exceptAll(whole).count() == 0
+
+
+def test_merge_of_one_title_and_some_locations(spark, sf001, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from jobsift.sources.tables import read_jobs, read_responses
+
+    title, location = (
+        read_responses(spark, sf001).where("error is null").groupBy("search_title", "search_location").count()
+        .orderBy(F.desc("count"), "search_title", "search_location").select("search_title", "search_location").first()
+    )
+    stored = read_jobs(spark, sf001)
+    merged = scrape.incremental_ingest(spark, sf001, f"{scratch_dir}/w", title, [location])
+    fresh = merged.join(stored.select("jobkey"), "jobkey", "left_anti").collect()
+    assert merged.count() == stored.count() + len(fresh)
+    assert fresh and all((r.search_title, r.search_location) == ([title], [location]) for r in fresh)
+    nothing = scrape.incremental_ingest(spark, sf001, f"{scratch_dir}/n", "no such title", [location])
+    assert nothing.exceptAll(stored.select(nothing.columns)).count() == 0 and nothing.count() == stored.count()
