@@ -7,10 +7,14 @@ logistic regression over the job title's words gives P(search title | job title)
 relevance to one of its search titles is that probability relative to the uniform share
 1/k, so a score of 1 means "as likely as chance" and the default cut-off keeps postings
 whose title makes the search at least that likely.
+
+Every pair gets a score. Where nothing speaks for or against a posting, because its job title has
+no words or because no titled posting came from the search, the score is 1.
 """
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,25 +27,31 @@ from jobsift.sources.tables import read_jobs
 RELEVANT_AT = 1.0
 
 
-def training_pairs(jobs: DataFrame) -> DataFrame:
-    return jobs.where(F.col("jobtitle").isNotNull()).select(
+def posting_pairs(jobs: DataFrame) -> DataFrame:
+    """One row per posting and search title that found it, postings without a job title included."""
+    return jobs.select(
         "jobkey",
         clean_text(F.col("jobtitle")).alias("text"),
         F.explode(F.array_distinct(F.filter("search_title", lambda t: t.isNotNull()))).alias("search_title"),
     )
 
 
+def training_pairs(jobs: DataFrame) -> DataFrame:
+    return posting_pairs(jobs.where(F.col("jobtitle").isNotNull()))
+
+
 def fit_relevance_model(jobs: DataFrame):
     return text_classifier("search_title").fit(training_pairs(jobs))
 
 
 def score_pairs(model, pairs: DataFrame) -> DataFrame:
-    """(jobkey, search_title, relevance, relevant) for (posting, search title) pairs."""
+    """(jobkey, search_title, relevance, relevant) for each of the (posting, search title) pairs."""
     names = list(model.stages[0].labels)
     index = F.create_map(*[x for i, n in enumerate(names) for x in (F.lit(n), F.lit(i))])
-    scored = model.transform(pairs.withColumn("_known", F.lit(True)))
+    # The first stage numbers the search titles of training rows, and would drop pairs with any other.
+    scored = PipelineModel(model.stages[1:]).transform(pairs)
     prob = F.get(vector_to_array("probability"), F.try_element_at(index, F.col("search_title")))
-    relevance = prob * F.lit(float(len(names)))
+    relevance = F.coalesce(F.when(F.size("words") > 0, prob * F.lit(float(len(names)))), F.lit(1.0))
     return scored.select(
         "jobkey", "search_title", relevance.alias("relevance"), (relevance >= RELEVANT_AT).alias("relevant")
     )
@@ -60,4 +70,4 @@ def title_relevance_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Learned relevance of every stored posting to each of its search titles."""
     jobs = read_jobs(spark, base_dir).select("jobkey", "jobtitle", "search_title")
     model = fit_relevance_model(jobs)
-    return score_pairs(model, training_pairs(jobs))
+    return score_pairs(model, posting_pairs(jobs))

@@ -42,3 +42,21 @@ def test_relevance_model_ranks_true_titles_above_chance_on_held_out_postings(spa
     scored = relevance_model.score_pairs(model, relevance_model.training_pairs(test))
     mean = scored.agg(F.avg("relevance")).first()[0]
     assert mean > 1.0
+
+
+def test_relevance_model_scores_every_pair(spark):
+    # Made-up postings for the test: one has no title, one was found by a search that training never saw.
+    known = [(f"k{i}", title, [title]) for i, title in enumerate(["data engineer", "nurse"] * 10)]
+    rows = [*known, ("untitled", None, ["nurse", "data engineer"]), ("unseen", "nurse", ["nurse", "astronaut"])]
+    schema = "jobkey string, jobtitle string, search_title array<string>"
+    model = relevance_model.fit_relevance_model(spark.createDataFrame(known, schema))
+    scored = relevance_model.score_pairs(model, relevance_model.posting_pairs(spark.createDataFrame(rows, schema))).collect()
+    relevance = {(r.jobkey, r.search_title): r.relevance for r in scored}
+    assert len(scored) == 24 and None not in relevance.values()
+    assert relevance["unseen", "astronaut"] == relevance["untitled", "nurse"] == 1.0 < relevance["unseen", "nurse"]
+
+
+def test_title_relevance_covers_every_stored_posting(spark, sf001):
+    pairs = read_jobs(spark, sf001).select("jobkey", F.explode(F.array_distinct("search_title")).alias("search_title")).dropna()
+    scored = relevance_model.title_relevance_model(spark, sf001).select("jobkey", "search_title")
+    assert scored.count() == pairs.count() and pairs.exceptAll(scored).count() == 0
