@@ -1,110 +1,162 @@
-"""Repeated passages, found by content-defined chunking.
+"""Repeated passages, found by anchors that depend on the text around them alone.
 
-A gear hash rolls over the bytes of every text, and a chunk ends where its leading bits are zero.
-Since the hash depends on the last 32 bytes alone, an insertion moves no later boundary: a passage
-that two documents share is cut the same way in both, whatever stands before it. Chunks are then
-deduplicated by digest. Neighbouring repeated chunks are joined, and runs that are too short to be
-a passage are left alone.
+Every run of ``reach`` neighbouring pieces of ``size`` bytes has its piece with the smallest hash as
+an anchor. A text of size + reach - 1 bytes therefore holds an anchor wherever it stands, and two
+documents that share such a text share the anchor. Each repeated anchor is then extended byte by
+byte to the true ends of the text it shares with its first occurrence (the first occurrence itself:
+with the last one). Only what is too short after that is left out.
 
-Only a digest, a document number and an offset are shuffled per chunk, never text. The first
-occurrence of each digest is found with a map-side minimum, so a passage that stands in a third of
-all documents is combined before it is sent.
+Only a hash, a document number and an offset are shuffled per anchor. Texts are read once more, for
+the few bytes around the ends of each chain of anchors.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from jobsift.llm.columns import table
-from jobsift.llm.words import mix, power_table, utf8
+from jobsift.llm.columns import bind, stored, table
+from jobsift.llm.words import SPACES, mix, power_table, utf8
 
-MIN_CHUNK, MAX_CHUNK = 16, 512
-# After the shortest length, one byte in 2 ** 5 ends a chunk.
-BOUNDARY_BITS = 5
-WINDOW = 32
 MIN_PASSAGE_BYTES = 80
 PIECE_BYTES = 1 << 20
 
-GEAR = (mix(np.arange(1000, 1256, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
-# Two independent polynomial hashes make a digest of 128 bits.
-DIGESTS = [
-    (mix(np.arange(5000, 5256, dtype=np.uint64)), 0x9E3779B97F4A7C15),
-    (mix(np.arange(6000, 6256, dtype=np.uint64)), 0xD1342543DE82EF95),
-]
-
-
-def gear_hash(raw: np.ndarray) -> np.ndarray:
-    """At each byte, the sum of the last 32 bytes' gear values, each shifted left by its distance."""
-    total = GEAR[raw]
-    for reach in (1, 2, 4, 8, 16):
-        shifted = total[:-reach] << np.uint32(reach)
-        total = total.copy()
-        total[reach:] += shifted
-    return total
-
-
-def _cuts(raw: np.ndarray, start: int) -> list[int]:
-    """Ends of the chunks of ``raw[start:]``; the last one may be cut short by the end of ``raw``."""
-    begins_letter = np.append((raw[1:] & 0xC0) != 0x80, True)
-    ends = np.flatnonzero((gear_hash(raw) >> np.uint32(32 - BOUNDARY_BITS) == 0) & begins_letter) + 1
-    cuts, last = [], start
-    for end in [*ends[ends > start].tolist(), len(raw)]:
-        while end - last > MAX_CHUNK:
-            last += MAX_CHUNK
-            while last < end and not begins_letter[last - 1]:
-                last += 1
-            cuts.append(last)
-        if end - last >= MIN_CHUNK or end == len(raw) > last:
-            cuts.append(end)
-            last = end
-    return cuts
-
-
-def chunks(data: bytes) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """Start and length of every chunk of ``data``, and the two halves of its digest."""
-    starts, sizes, digests = [], [], [[], []]
-    at = 0
-    while at < len(data):
-        before = min(at, WINDOW)
-        raw = np.frombuffer(data[at - before : at + PIECE_BYTES], dtype=np.uint8)
-        ends = np.array(_cuts(raw, before))
-        if at + PIECE_BYTES < len(data):
-            ends = ends[:-1]
-        begins = np.append(before, ends[:-1])
-        for half, (values, base) in zip(digests, DIGESTS, strict=True):
-            sums = np.zeros(len(raw) + 1, dtype=np.uint64)
-            np.cumsum(values[raw] * power_table(base, len(raw))[: len(raw)], out=sums[1:])
-            inverse = power_table(pow(base, -1, 1 << 64), len(raw))
-            half.append(mix((sums[ends] - sums[begins]) * inverse[begins]).view(np.int64))
-        starts.append(begins + (at - before))
-        sizes.append(ends - begins)
-        at += int(ends[-1]) - before
-    if not starts:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), [np.zeros(0, np.int64)] * 2
-    return np.concatenate(starts), np.concatenate(sizes), [np.concatenate(half) for half in digests]
-
-
-def _chunk_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+BASE = 0x9E3779B97F4A7C15
+BASE_INVERSE = pow(BASE, -1, 1 << 64)
+BYTE_VALUES = mix(np.arange(5000, 5256, dtype=np.uint64))
+# Equal hashes are ordered by their scattered places, so that a long run of one letter has few anchors.
+PLACE_BITS = 21
+PLACE_MASK = np.uint64((1 << PLACE_BITS) - 1)
+SCATTER = 0x9E3779B1
+GATHER = np.uint64(pow(SCATTER, -1, 1 << PLACE_BITS))
+PLACES = np.arange(1 << PLACE_BITS, dtype=np.uint64) * np.uint64(SCATTER) & PLACE_MASK
+
+
+def anchors(data: bytes, size: int, reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """Offset and hash of every anchor of ``data``: in ``reach`` neighbouring pieces of ``size`` bytes, one at least."""
+    places, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for offset in range(0, len(data) - size - reach + 2, PIECE_BYTES):
+        raw = np.frombuffer(data[offset : offset + PIECE_BYTES + size + reach - 2], dtype=np.uint8)
+        sums = np.zeros(len(raw) + 1, dtype=np.uint64)
+        np.cumsum(BYTE_VALUES[raw] * power_table(BASE, len(raw))[: len(raw)], out=sums[1:])
+        found = mix((sums[size:] - sums[:-size]) * power_table(BASE_INVERSE, len(raw))[: len(sums) - size])
+        least, span = found & ~PLACE_MASK | PLACES[: len(found)], 1
+        while span < reach:
+            step = min(span, reach - span)
+            least = np.minimum(least[:-step], least[step:])
+            span += step
+        least = least[np.append(True, least[1:] != least[:-1])]
+        at = ((least & PLACE_MASK) * GATHER & PLACE_MASK).astype(np.int64)
+        places.append(at + offset)
+        hashes.append(found[at].view(np.int64))
+    at, kept = np.unique(np.concatenate(places), return_index=True)
+    return at, np.concatenate(hashes)[kept]
+
+
+def _anchor_rows(batches: Iterator[pd.DataFrame], size: int, reach: int) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for first in range(0, len(batch), 500):
             part = batch.iloc[first : first + 500]
-            found = [chunks(utf8(text)) for text in part["text"]]
-            counts = [len(starts) for starts, _, _ in found]
-            if sum(counts):
-                yield pd.DataFrame(
-                    {
-                        "doc_id": part["doc_id"].repeat(counts).array,
-                        "start": np.concatenate([x[0] for x in found]),
-                        "bytes": np.concatenate([x[1] for x in found]),
-                        "digest_a": np.concatenate([x[2][0] for x in found]),
-                        "digest_b": np.concatenate([x[2][1] for x in found]),
-                    }
-                )
+            found = [anchors(utf8(text), size, reach) for text in part["text"]]
+            yield pd.DataFrame(
+                {
+                    "doc_id": part["doc_id"].repeat([len(at) for at, _ in found]).array,
+                    "at": np.concatenate([at for at, _ in found]),
+                    "hash": np.concatenate([hashes for _, hashes in found]),
+                }
+            )
+
+
+def _chains(rows: DataFrame, size: int, reach: int) -> DataFrame:
+    """Repeated anchors, those joined that overlap and lie equally far from the same other occurrence."""
+    found = rows.mapInPandas(partial(_anchor_rows, size=size, reach=reach), "doc_id long, at long, hash long")
+    place, same = F.struct("doc_id", "at"), Window.partitionBy("hash")
+    repeated = (
+        found.select("doc_id", "at", F.min(place).over(same).alias("first"), F.max(place).over(same).alias("last"))
+        .where("first != last")
+        .withColumn("is_first", F.col("first") == place)
+        .withColumn("other", F.when(F.col("is_first"), F.col("last")).otherwise(F.col("first")))
+        .select("doc_id", "at", "is_first", F.col("first.doc_id").alias("first_doc_id"), F.col("other.doc_id").alias("other_id"), (F.col("other.at") - F.col("at")).alias("shift"))
+    )
+    in_text = Window.partitionBy("doc_id").orderBy("at")
+    link = F.struct("other_id", "shift")
+    follows = (F.lag(link).over(in_text) == link) & (F.col("at") - F.lag("at").over(in_text) <= size)
+    return (
+        repeated.withColumn("breaks", F.when(follows, 0).otherwise(1))
+        .withColumn("chain", F.sum("breaks").over(in_text))
+        .groupBy("doc_id", "chain")
+        .agg(
+            F.min("at").alias("start"),
+            (F.max("at") + size).alias("end"),
+            *[F.first(name).alias(name) for name in ("is_first", "first_doc_id", "other_id", "shift")],
+        )
+        .drop("chain")
+    )
+
+
+def _edges(rows: DataFrame, chains: DataFrame, inside: int, outside: int) -> DataFrame:
+    """The bytes around both ends of each chain, and of the text it repeats."""
+    spots = chains.select("doc_id", "start", "end").union(
+        chains.select("other_id", F.col("start") + F.col("shift"), F.col("end") + F.col("shift"))
+    )
+
+    def around(data, at, before, after):
+        begin = F.greatest(at - before, F.lit(0))
+        return F.substring(data, (begin + 1).cast("int"), (at + after - begin).cast("int"))
+
+    def cut(data):
+        return F.transform(
+            "spots",
+            lambda x: F.struct(
+                x["start"].alias("start"),
+                x["end"].alias("end"),
+                around(data, x["start"], outside, inside).alias("head"),
+                around(data, x["end"], inside, outside).alias("tail"),
+            ),
+        )
+
+    by_text = spots.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spots"))
+    return rows.join(by_text, "doc_id").select("doc_id", F.inline(bind(F.col("text").cast("binary"), cut)))
+
+
+def _shared(a: bytes, b: bytes) -> int:
+    """Length of the longest common beginning."""
+    size = min(len(a), len(b))
+    differs = int.from_bytes(a[:size], "little") ^ int.from_bytes(b[:size], "little")
+    return ((differs & -differs).bit_length() - 1) // 8 if differs else size
+
+
+def _growth(own: bytes, other: bytes, inside: int, backward: bool) -> int:
+    """How far the common text goes on past ``inside`` bytes, less a word or letter cut in two."""
+    if backward:
+        own, other = own[::-1], other[::-1]
+    end = inside + _shared(own[inside:], other[inside:])
+    whole = end
+    while whole and (own[whole - 1] in SPACES or (whole < len(own) and own[whole] not in SPACES)):
+        whole -= 1
+    if whole:
+        return whole - inside
+    # The first byte after the cut (read backward: before it) has to begin a letter.
+    while end - backward < len(own) and own[end - backward] & 0xC0 == 0x80:
+        end -= 1
+    return end - inside
+
+
+@F.pandas_udf(StructType([StructField("before", LongType()), StructField("after", LongType())]))
+def _grown(head: pd.Series, other_head: pd.Series, tail: pd.Series, other_tail: pd.Series, inside: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame(
+        {
+            "before": [_growth(*x, True) for x in zip(head, other_head, inside, strict=True)],
+            "after": [_growth(*x, False) for x in zip(tail, other_tail, inside, strict=True)],
+        },
+        dtype="int64",
+    )
 
 
 def find_repeats(documents: DataFrame, min_bytes: int = MIN_PASSAGE_BYTES) -> DataFrame:
@@ -112,40 +164,39 @@ def find_repeats(documents: DataFrame, min_bytes: int = MIN_PASSAGE_BYTES) -> Da
 
     Needs ``doc_id`` (a whole number) and ``text``. Returns ``doc_id``, ``start`` and ``bytes`` (place and
     length in the text's UTF-8 form), ``first_doc_id`` (the smallest doc_id that has it) and ``is_first``
-    (this is the occurrence to keep). Runs shorter than ``min_bytes`` are left out. The edges lie on
-    chunk boundaries, so they may be some ten bytes inside the true passage.
+    (this is the occurrence to keep). A passage begins and ends with whole words, or with whole letters
+    where no space is near. Repeated texts that overlap count as one passage, and passages shorter than
+    ``min_bytes`` are left out.
 
     Rows without a doc_id or text are left out, and a row that is repeated whole counts once.
     """
+    size = min_bytes // 2 + 1
+    reach = min_bytes - size + 1
+    inside = size // 2
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").dropna()
-    found = rows.mapInPandas(_chunk_rows, "doc_id long, start long, bytes long, digest_a long, digest_b long")
-    place = F.struct("doc_id", "start")
-    repeated = (
-        found.groupBy("digest_a", "digest_b")
-        .agg(F.min(place).alias("first"), F.max(place).alias("last"))
-        .where("first != last")
-        .select("digest_a", "digest_b", "first")
-    )
-    matched = (
-        found.join(repeated, ["digest_a", "digest_b"])
-        .select("doc_id", "start", "bytes", F.col("first.doc_id").alias("first_doc_id"), (F.col("first") == place).alias("is_first"))
-        .distinct()
+    chains = stored(_chains(rows, size, reach), "repeated-anchors")
+    # One byte more than the reach tells whether a word ends there.
+    edges = stored(_edges(rows, chains, inside, reach + 1), "passage-edges")
+    others = edges.select(
+        F.col("doc_id").alias("other_id"), F.col("start").alias("other_start"), F.col("end").alias("other_end"), F.col("head").alias("other_head"), F.col("tail").alias("other_tail")
     )
-    in_text = Window.partitionBy("doc_id").orderBy("start")
-    follows = (F.lag(F.col("start") + F.col("bytes")).over(in_text) == F.col("start")) & (
-        F.lag("is_first").over(in_text) == F.col("is_first")
+    grown = (
+        chains.withColumn("other_start", F.col("start") + F.col("shift"))
+        .withColumn("other_end", F.col("end") + F.col("shift"))
+        .join(edges, ["doc_id", "start", "end"])
+        .join(others, ["other_id", "other_start", "other_end"])
+        .withColumn("grown", _grown("head", "other_head", "tail", "other_tail", F.lit(inside)))
+        .select("doc_id", "is_first", "first_doc_id", (F.col("start") - F.col("grown.before")).alias("start"), (F.col("end") + F.col("grown.after")).alias("end"))
     )
-    runs = matched.withColumn("breaks", F.when(follows, 0).otherwise(1)).withColumn("run", F.sum("breaks").over(in_text))
+    in_text = Window.partitionBy("doc_id", "is_first").orderBy("start", "end")
+    reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        runs.groupBy("doc_id", "run")
-        .agg(
-            F.min("start").alias("start"),
-            F.sum("bytes").alias("bytes"),
-            F.min("first_doc_id").alias("first_doc_id"),
-            F.first("is_first").alias("is_first"),
-        )
+        grown.withColumn("breaks", F.when(F.col("start") <= reached, 0).otherwise(1))
+        .withColumn("run", F.sum("breaks").over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("doc_id", "is_first", "run")
+        .agg(F.min("start").alias("start"), (F.max("end") - F.min("start")).alias("bytes"), F.min("first_doc_id").alias("first_doc_id"))
         .where(F.col("bytes") >= min_bytes)
-        .drop("run")
+        .select("doc_id", "start", "bytes", "first_doc_id", "is_first")
     )
 
 

@@ -159,6 +159,31 @@ def test_repeated_passages_are_found_and_cut_once(spark, docs):
     assert find_repeats(docs.limit(0)).count() == 0
 
 
+def test_every_passage_of_51_to_60_words_is_found_to_its_ends(spark):
+    shared = {k: prose(10_000 + k, 51 + k % 10) for k in range(2000)}
+    rows = [(k + n * 5000, f"{prose(20_000 + k + n * 5000, 40)} {text} {prose(40_000 + k + n * 5000, 40)}") for k, text in shared.items() for n in (0, 1)]
+    texts = dict(rows)
+    found = find_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.doc_id for r in found) == sorted(texts)
+    for r in found:
+        passage = texts[r.doc_id].encode()[r.start : r.start + r.bytes].decode()
+        # By chance, a short word next to the passage is the same in both texts too.
+        assert shared[r.doc_id % 5000] in passage and r.bytes < len(shared[r.doc_id % 5000]) + 12
+        assert r.first_doc_id == r.doc_id % 5000 and r.is_first == (r.doc_id < 5000)
+
+
+def test_repeats_without_spaces_and_of_one_letter(spark):
+    draw = random.Random(4)
+    letters = ["".join(chr(draw.randrange(0x4E00, 0x9000)) for _ in range(60)) for _ in range(5)]
+    rows = [(1, letters[0] + letters[1] + letters[2]), (2, letters[3] + letters[1] + letters[4]), (3, "-" * 5000), (4, "x " + "-" * 3000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = dict(rows)
+    found = {(r.doc_id, r.is_first): texts[r.doc_id].encode()[r.start : r.start + r.bytes].decode() for r in find_repeats(table).collect()}
+    assert found[1, True] == found[2, False] == letters[1]
+    assert len(found[4, False]) > 2900
+    assert len(cut_repeats(table).where("doc_id = 2").first().text) == 120
+
+
 def test_leaks_need_question_and_answer(spark):
     question, answer = prose(5, 30), prose(6, 8)
     items = spark.createDataFrame([(1, question, None), (2, question, answer), (3, None, None), (None, "a b c", None)], "item_id long, question string, answer string")
