@@ -1,6 +1,7 @@
 """Secret scan: find credential-like strings, and tell real ones from false alarms with a random forest.
 
-A scan by pattern alone reports every long string of letters and digits. The forest is trained on
+A scan by pattern alone reports every long string of letters and digits, and every value that is
+assigned to a password, key or token, however short. The forest is trained on
 findings that people have labelled. It judges a candidate by its length, by how often the kind of
 character changes within it, by how much of it consists of known words, by its path, and by the
 words around it.
@@ -23,6 +24,10 @@ from pyspark.sql import functions as F
 from jobsift.llm.columns import stored
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=\-]{16,}")
+# An assignment, and ahead of it the value: in quotes, or up to a space or separator.
+ASSIGNED = re.compile(r"""(?:={1,3}>?|:=?)(?=[ \t]*(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"',;=:][^\s"',;]*)))""")
+# The name of a credential at the end of what stands before the assignment, perhaps with its type.
+KEY_NAME = re.compile(r"""(?:passw|pass|pwd|phrase|secret|token|key|auth|cred)[\w.\-]*["'\]]*\s*(?::\s*\w+\s*)?$""", re.IGNORECASE)
 AROUND = 60
 WORD_PLACES = 24
 DICTIONARY_WORDS = 20_000
@@ -33,19 +38,29 @@ SCAN = "doc_id long, path string, start long, candidate string, before string, a
 _KINDS = [re.compile(x) for x in ("[a-z]", "[A-Z]", "[0-9]", "[^a-zA-Z0-9]")]
 
 
+def _spans(text: str) -> list[tuple[int, int]]:
+    found = {m.span() for m in CANDIDATE.finditer(text) if any(c.isdigit() for c in m[0])}
+    for m in ASSIGNED.finditer(text):
+        if KEY_NAME.search(text[max(0, m.start() - AROUND) : m.start()]):
+            found.add(m.span(m.lastindex))
+    return sorted(found)
+
+
 def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
         for doc_id, path, text in zip(batch["doc_id"], batch["path"], batch["text"], strict=True):
-            for m in CANDIDATE.finditer(text or ""):
-                if any(c.isdigit() for c in m[0]):
-                    rows.append((doc_id, path, m.start(), m[0], text[max(0, m.start() - AROUND) : m.start()], text[m.end() : m.end() + AROUND]))
+            for start, end in _spans(text or ""):
+                rows.append((doc_id, path, start, text[start:end], text[max(0, start - AROUND) : start], text[end : end + AROUND]))
         if rows:
             yield pd.DataFrame(rows, columns=["doc_id", "path", "start", "candidate", "before", "after"])
 
 
 def find_candidates(documents: DataFrame) -> DataFrame:
-    """Every string of 16 or more letters, digits and ``+/_=-`` with a digit in it, and the text around it.
+    """Every string that may be a credential, and the text around it.
+
+    These are strings of 16 or more letters, digits and ``+/_=-`` with a digit in them, and values of any
+    length and kind that are assigned to a credential's name, as in ``password = "..."``.
 
     ``documents``: ``doc_id`` (a whole number), ``path`` and ``text``. ``start`` counts characters from 0.
     Null texts have none; a null doc_id stays null.

@@ -226,3 +226,19 @@ def test_secrets_are_told_from_false_alarms(spark):
     found = find_candidates(spark.createDataFrame(texts, "doc_id long, path string, text string"))
     judged = {r.doc_id: r.is_secret for r in judge_candidates(found, learn_filter(findings, []), []).collect()}
     assert judged == {1: True, 2: False}
+
+
+def test_short_and_digit_free_values_of_credentials_are_candidates(spark):
+    # The credentials are made up for this test.
+    texts = {
+        'x password = "hu!ter" y': ["hu!ter"],
+        "API_KEY=QwErTyUiOpAsDfGhJk": ["QwErTyUiOpAsDfGhJk"],
+        '{"db_password": "a b", "user": "me"}': ["a b"],
+        "url: pwd=k9;": ["k9"],
+        "password: str = 'pw'": ["str", "pw"],
+        f'token = "{"0a" * 20}"': ["0a" * 20],
+        "note: plain = words, and the key is here": [],
+    }
+    rows = spark.createDataFrame([(i, "p", text) for i, text in enumerate(texts)], "doc_id long, path string, text string")
+    found = [(r.doc_id, r.candidate) for r in find_candidates(rows).orderBy("doc_id", "start").collect()]
+    assert found == [(i, value) for i, values in enumerate(texts.values()) for value in values]
