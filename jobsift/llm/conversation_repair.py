@@ -16,6 +16,7 @@ come in order, and each takes the edit noted for the state reached.
 from __future__ import annotations
 
 import hashlib
+import io
 import tempfile
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -24,8 +25,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobsift.llm.sorted_groups import sorted_groups
-
 SPACES = " \t\n\x0b\x0c\r"
 
 # Edits in the order in which ties are settled.
@@ -44,6 +43,7 @@ REPORT_SCHEMA = (
     "no_id boolean, conv_id long, gaps long, blank long, duplicate long, truncated long, illegal long, "
     "cost long, audit string, repaired_sha256 string"
 )
+EDIT_COLUMNS, REPORT_COLUMNS = ([field.split()[0] for field in schema.split(", ")] for schema in (EDIT_SCHEMA, REPORT_SCHEMA))
 
 
 class Trail:
@@ -107,72 +107,100 @@ def _earlier(costs: tuple[float, ...], initial: str, fault: str) -> tuple[tuple[
     return tuple(cost - min(before) for cost in before), edits
 
 
-def _edit_turns(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for (no_id, conv_id), parts in sorted_groups(batches, ["no_id", "conv_id"]):
-        costs, trail, state = END_COSTS, Trail(), 0
-        for part in parts:
-            rows = []
-            turns = zip(
-                part["with_text"], part["no_turn"], part["turn"], part["role"], part["text"], part["fault"], strict=True
-            )
-            for with_text, no_turn, turn, role, text, fault in turns:
-                if not with_text:
-                    costs, edits = _earlier(costs, role[:1], fault)
-                    trail.push(edits)
-                    continue
-                edits = trail.pop()
-                while (edit := EDITS[edits >> 2 * state & 3]) == INSERT:
-                    rows.append((INSERT, True, 0, None, None, WANTED[state], None))
-                    state = AFTER_WANTED[state]
-                new_role = {DELETE: None, KEEP: role, REROLE: WANTED[state]}[edit]
-                rows.append((edit, no_turn, turn, role, text, new_role, fault or None))
-                if edit != DELETE:
-                    state = 1 if new_role[0] == "s" else AFTER_WANTED[state]
-            if rows:
-                yield _edit_rows(no_id, conv_id, rows)
-        rows = []
-        while not SOUND_END[state]:
-            rows.append((INSERT, True, 0, None, None, WANTED[state], None))
-            state = AFTER_WANTED[state]
-        if rows:
-            yield _edit_rows(no_id, conv_id, rows)
+class _Repair:
+    """The running repair of one conversation."""
+
+    def __init__(self, key: tuple):
+        self.key, self.costs, self.trail, self.state = key, END_COSTS, Trail(), 0
+
+    def look_ahead(self, initial: str, fault: str) -> None:
+        self.costs, edits = _earlier(self.costs, initial, fault)
+        self.trail.push(edits)
+
+    def insert(self) -> tuple:
+        role, self.state = WANTED[self.state], AFTER_WANTED[self.state]
+        return (*self.key, INSERT, True, 0, None, None, role, None)
 
+    def edit(self, no_turn: bool, turn: int, role: str, text: str, fault: str) -> Iterator[tuple]:
+        edits = self.trail.pop()
+        while (edit := EDITS[edits >> 2 * self.state & 3]) == INSERT:
+            yield self.insert()
+        new_role = None if edit == DELETE else role if edit == KEEP else WANTED[self.state]
+        if new_role:
+            self.state = 1 if new_role[0] == "s" else AFTER_WANTED[self.state]
+        yield (*self.key, edit, no_turn, turn, role, text, new_role, fault or None)
 
-def _edit_rows(no_id: bool, conv_id: int, rows: list[tuple]) -> pd.DataFrame:
-    frame = pd.DataFrame(rows, columns=["edit", "no_turn", "turn", "role", "text", "new_role", "fault"])
-    return frame.assign(no_id=no_id, conv_id=conv_id)
+    def finish(self) -> Iterator[tuple]:
+        while not SOUND_END[self.state]:
+            yield self.insert()
+
+
+def _edit_turns(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    repair = None
+    for batch in batches:
+        rows = []
+        for no_id, conv_id, no_turn, turn, fault, with_text, role, text in _tuples(batch):
+            if repair is None or repair.key != (no_id, conv_id):
+                rows += repair.finish() if repair else []
+                repair = _Repair((no_id, conv_id))
+            if with_text:
+                rows += repair.edit(no_turn, turn, role, text, fault)
+            else:
+                repair.look_ahead(role, fault)
+        yield pd.DataFrame(rows, columns=EDIT_COLUMNS)
+    if repair:
+        yield pd.DataFrame(repair.finish(), columns=EDIT_COLUMNS)
+
+
+def _tuples(batch: pd.DataFrame) -> Iterator[tuple]:
+    """The rows as Python values."""
+    return zip(*[batch[column].tolist() for column in batch.columns], strict=True)
+
+
+class _Report:
+    """The running summary of one conversation's edits."""
+
+    def __init__(self, key: tuple):
+        self.key, self.faults = key, {"blank": 0, "duplicate": 0, "truncated": 0}
+        self.first = self.last = self.before = None
+        self.turns = self.illegal = self.cost = 0
+        self.audit, self.digest, self.separator = io.StringIO(), hashlib.sha256(), ""
+
+    def add(self, edit: str, no_turn: bool, turn: int, role: str, text: str, new_role: str, fault: str) -> None:
+        self.audit.write(edit)
+        self.cost += EDIT_COST[edit]
+        if edit != INSERT:
+            self.illegal += self.before is not None and self.before + role[:1] not in ("su", "ua", "au")
+            self.before = role[:1]
+            if not no_turn:
+                self.first = turn if self.first is None else self.first
+                self.turns += turn != self.last
+                self.last = turn
+            if fault:
+                self.faults[fault] += 1
+                self.cost += TRUNCATED_COST if fault == "truncated" and edit != DELETE else 0
+        if edit != DELETE:
+            self.digest.update(f"{self.separator}{new_role}:{text or ''}".encode("utf-8", "surrogatepass"))
+            self.separator = "\n"
+
+    def row(self) -> tuple:
+        gaps = 0 if self.first is None else self.last - self.first + 1 - self.turns
+        counts = (gaps, *self.faults.values(), self.illegal, self.cost)
+        return (*self.key, *counts, self.audit.getvalue(), self.digest.hexdigest())
 
 
 def _report(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for (no_id, conv_id), parts in sorted_groups(batches, ["no_id", "conv_id"]):
-        faults = {"blank": 0, "duplicate": 0, "truncated": 0}
-        first = last = before = None
-        turns = illegal = cost = 0
-        audit, digest, separator = [], hashlib.sha256(), b""
-        for part in parts:
-            edits = part["edit"]
-            audit.append("".join(edits))
-            rows = zip(
-                edits, part["no_turn"], part["turn"], part["role"], part["text"], part["new_role"], part["fault"], strict=True
-            )
-            for edit, no_turn, turn, role, text, new_role, fault in rows:
-                cost += EDIT_COST[edit]
-                if edit != INSERT:
-                    illegal += before is not None and before + role[:1] not in ("su", "ua", "au")
-                    before = role[:1]
-                    if not no_turn:
-                        first = turn if first is None else first
-                        turns += turn != last
-                        last = turn
-                    if fault:
-                        faults[fault] += 1
-                        cost += TRUNCATED_COST if fault == "truncated" and edit != DELETE else 0
-                if edit != DELETE:
-                    digest.update(separator + f"{new_role}:{text or ''}".encode("utf-8", "surrogatepass"))
-                    separator = b"\n"
-        gaps = 0 if first is None else int(last) - int(first) + 1 - turns
-        row = (no_id, conv_id, gaps, *faults.values(), illegal, cost, "".join(audit), digest.hexdigest())
-        yield pd.DataFrame([row], columns=[field.split()[0] for field in REPORT_SCHEMA.split(", ")])
+    report = None
+    for batch in batches:
+        rows = []
+        for no_id, conv_id, *edit in _tuples(batch):
+            if report is None or report.key != (no_id, conv_id):
+                rows += [report.row()] if report else []
+                report = _Report((no_id, conv_id))
+            report.add(*edit)
+        yield pd.DataFrame(rows, columns=REPORT_COLUMNS)
+    if report:
+        yield pd.DataFrame([report.row()], columns=REPORT_COLUMNS)
 
 
 def _with_faults(conversations: DataFrame) -> DataFrame:
