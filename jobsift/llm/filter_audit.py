@@ -7,6 +7,7 @@ documents that fail the same filters, a small table whatever the size of the cor
 from __future__ import annotations
 
 from itertools import permutations
+from string import ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ FILTERS = "ABCDE"
 MIN_WORDS = 100
 MIN_DISTINCT_PERCENT = 80
 MAX_CAPITALS_PERCENT = 10
-SYMBOLS = "[#$%&*|]"
+SYMBOLS = "#$%&*|"
 
 # The same audit as DuckDB SQL over the tables documents and labels.
 AUDIT_SQL = r"""
@@ -84,17 +85,18 @@ def failed_filters(documents: DataFrame, labels: DataFrame) -> DataFrame:
         F.col("doc_id").cast("long").alias("doc_id"),
         F.coalesce("lang", F.lit("")).alias("part"),
         F.sha2(text.cast("binary"), 256).alias("digest"),
-        (100 * F.regexp_count(text, F.lit("[A-Z]")) > MAX_CAPITALS_PERCENT * F.length(text)).alias("capitals"),
-        text.rlike(SYMBOLS).alias("symbols"),
+        F.length(text).alias("length"),
     )
-    matrix, _ = term_matrix(documents.select("text", facts.alias("facts")))
+    matrix, _ = term_matrix(documents.select("text", facts.alias("facts")), [ascii_uppercase, SYMBOLS])
     short = F.col("n_words") < MIN_WORDS
     repetitive = 100 * F.col("n_distinct") < MIN_DISTINCT_PERCENT * F.col("n_words")
+    capitals = 100 * F.get("characters", F.lit(0)) > MAX_CAPITALS_PERCENT * F.col("facts.length")
+    symbols = F.get("characters", F.lit(1)) > 0
     judged = row_sizes(matrix).select(
         "facts.doc_id",
         "facts.part",
         "facts.digest",
-        _failing(A=short, B=repetitive, C=F.col("facts.capitals"), D=F.col("facts.symbols")).alias("failed"),
+        _failing(A=short, B=repetitive, C=capitals, D=symbols).alias("failed"),
     )
     marks = labels.groupBy("doc_id").agg(
         F.coalesce(F.max(F.col("quality") == 1), F.lit(False)).alias("good"),

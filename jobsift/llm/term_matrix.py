@@ -1,9 +1,10 @@
 """A sparse matrix of documents and words in compressed rows, cut into shards.
 
-A shard holds the rows of some neighbouring documents: ``starts`` says where each document's entries begin,
-``columns`` names the words by their number in a dictionary that all shards share, and ``counts`` says how
-often they occur. A word is a longest run of characters other than space, tab, line feed, vertical tab,
-form feed and carriage return, compared exactly.
+A shard holds the rows of some neighbouring documents as little-endian 32-bit integers: ``starts`` says where
+each document's entries begin, ``counts`` how often their words occur, and ``columns`` where in the shard's
+list ``words`` they stand. ``numbers`` gives the same words' places in a dictionary that all shards share. A
+word is a longest run of characters other than space, tab, line feed, vertical tab, form feed and carriage
+return, compared exactly.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.llm.columns import stored
@@ -23,72 +25,87 @@ from jobsift.llm.columns import stored
 SHARD_BYTES = 8 << 20
 
 
-def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = batch.column("text")
-        ends = np.cumsum([len(text) for text in texts.to_pylist()])
-        start = 0
-        while start < len(texts):
-            limit = SHARD_BYTES + (ends[start - 1] if start else 0)
-            size = max(1, int(np.searchsorted(ends, limit, "right")) - start)
-            yield _shard(batch.slice(start, size))
-            start += size
-
-
-def _shard(documents: pa.RecordBatch) -> pa.RecordBatch:
-    """One row: the documents' facts and their matrix, whose columns are numbered within the shard."""
-    codes = defaultdict(count().__next__)
-    starts, columns, counts = [0], [], []
-    for text in documents.column("text").to_pylist():
+def _shards(character_sets: list[bytes]):
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False), dtype=np.int64)
+            start = 0
+            while start < len(ends):
+                limit = SHARD_BYTES + (ends[start - 1] if start else 0)
+                size = max(1, int(np.searchsorted(ends, limit, "right")) - start)
+                yield _shard(batch.slice(start, size), character_sets)
+                start += size
+
+    return cut
+
+
+def _shard(documents: pa.RecordBatch, character_sets: list[bytes]) -> pa.RecordBatch:
+    places = defaultdict(count().__next__)
+    starts, columns, counts, characters = [0], [], [], []
+    for text in documents.column("text"):
+        text = text.as_py()
         found = Counter(text.split())  # bytes are split at just the six characters named above
-        columns.append(np.fromiter(map(codes.__getitem__, found), np.int32, len(found)))
-        counts.append(np.fromiter(found.values(), np.int32, len(found)))
+        columns.append(np.fromiter(map(places.__getitem__, found), "<i4", len(found)))
+        counts.append(np.fromiter(found.values(), "<i4", len(found)))
         starts.append(starts[-1] + len(found))
+        characters.append([len(text) - len(text.translate(None, members)) for members in character_sets])
     facts = documents.column("facts")
     arrays = {
-        "facts": pa.ListArray.from_arrays(pa.array([0, len(facts)], pa.int32()), facts),
-        "starts": _one_list(np.array(starts, np.int32)),
-        "columns": _one_list(np.concatenate(columns)),
-        "counts": _one_list(np.concatenate(counts)),
-        "words": _one_list(pa.array(list(codes), pa.binary())),
+        "facts": _one_list(facts),
+        "characters": _one_list(pa.array(characters, pa.list_(pa.int64()))),
+        "starts": pa.array([np.array(starts, "<i4").tobytes()]),
+        "columns": pa.array([np.concatenate(columns).tobytes()]),
+        "counts": pa.array([np.concatenate(counts).tobytes()]),
+        "words": _one_list(pa.array(list(places), pa.binary())),
     }
     return pa.RecordBatch.from_arrays(list(arrays.values()), list(arrays))
 
 
-def _one_list(values) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values))
+def _one_list(values: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
-def term_matrix(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+def term_matrix(documents: DataFrame, character_sets: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """The matrix of ``documents`` and its dictionary, both written to the shared work folder.
 
     ``documents`` has ``text`` (null: no words) and ``facts``, a struct carried along. The matrix has a row a
-    shard: ``shard``, ``facts`` (one for each document), ``starts``, ``columns`` and ``counts``. The dictionary
-    has ``word`` (its UTF-8 bytes) and ``column``. An empty table gives no shards and no words.
+    shard: ``facts`` and ``characters``, with an element for each document, and the arrays named above.
+    ``characters`` counts a document's characters of each of ``character_sets`` (ASCII). The dictionary has
+    ``number`` and ``word`` (in UTF-8). Numbers are 64-bit hashes, so that shards need not wait for each other;
+    should two words share one, the dictionary lists both, and documents still count them apart. An empty
+    table gives no shards and no words.
     """
     texts = documents.select(F.coalesce("text", F.lit("")).cast("binary").alias("text"), "facts")
     facts = texts.schema["facts"].dataType.simpleString()
-    lists = "starts array<int>, columns array<int>, counts array<int>, words array<binary>"
-    shards = texts.mapInArrow(_shards, f"facts array<{facts}>, {lists}")
-    shards = stored(shards.withColumn("shard", F.monotonically_increasing_id()), "term-shards")
-    # A shard names each of its words once, so a frequent word has one row for each shard at most.
-    words = shards.select("shard", F.posexplode("words").alias("local", "word"))
-    dictionary = words.select("word").distinct().withColumn("column", F.monotonically_increasing_id())
-    dictionary = stored(dictionary, "term-dictionary")
-    numbers = words.join(dictionary, "word").groupBy("shard").agg(
-        F.sort_array(F.collect_list(F.struct("local", "column")))["column"].alias("numbers")
+    schema = (
+        f"facts array<{facts}>, characters array<array<long>>, starts binary, columns binary, counts binary, "
+        "words array<binary>"
     )
-    columns = F.transform("columns", lambda local: F.get("numbers", local))
-    matrix = shards.join(numbers, "shard", "left").select("shard", "facts", "starts", columns.alias("columns"), "counts")
-    return stored(matrix, "term-matrix"), dictionary
+    cut = _shards([members.encode("ascii") for members in character_sets or []])
+    matrix = stored(texts.mapInArrow(cut, schema), "term-matrix")
+    matrix = matrix.withColumn("numbers", F.transform("words", lambda word: F.xxhash64(word)))
+    # A shard names each of its words once, so a frequent word has one row for each shard at most.
+    words = matrix.select(F.explode("words").alias("word")).distinct()
+    return matrix, stored(words.select(F.xxhash64("word").alias("number"), "word"), "term-dictionary")
 
 
-def row_sizes(matrix: DataFrame) -> DataFrame:
-    """``facts``, ``n_words`` (the row's sum) and ``n_distinct`` (its non-zero entries) of each document."""
+def _row_sizes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for shard in range(len(batch)):
+            facts, characters, starts, counts = (column[shard] for column in batch.columns)
+            starts = np.frombuffer(starts.as_py(), "<i4")
+            sums = np.append(0, np.cumsum(np.frombuffer(counts.as_py(), "<i4"), dtype=np.int64))
+            arrays = {
+                "facts": facts.values,
+                "characters": characters.values,
+                "n_words": pa.array(sums[starts[1:]] - sums[starts[:-1]]),
+                "n_distinct": pa.array(np.diff(starts).astype(np.int64)),
+            }
+            yield pa.RecordBatch.from_arrays(list(arrays.values()), list(arrays))
 
-    def sizes(facts: Column, row: Column) -> Column:
-        start, end = F.get("starts", row), F.get("starts", row + 1)
-        total = F.aggregate(F.slice("counts", start + 1, end - start), F.lit(0).cast("long"), lambda total, n: total + n)
-        return F.struct(facts.alias("facts"), total.alias("n_words"), (end - start).cast("long").alias("n_distinct"))
 
-    return matrix.select(F.inline(F.transform("facts", sizes)))
+def row_sizes(matrix: DataFrame) -> DataFrame:
+    """``facts``, ``characters``, ``n_words`` (the row's sum) and ``n_distinct`` (its entries) of each document."""
+    facts = matrix.schema["facts"].dataType.elementType.simpleString()
+    schema = f"facts {facts}, characters array<long>, n_words long, n_distinct long"
+    return matrix.select("facts", "characters", "starts", "counts").mapInArrow(_row_sizes, schema)

@@ -1,9 +1,10 @@
 """The audit of filters against its SQL statement and on odd rows."""
 
+import numpy as np
 import pytest
 
 from jobsift.llm.filter_audit import AUDIT_SQL, audit_filters, document_filter_audit, failed_filters
-from jobsift.llm.term_matrix import term_matrix
+from jobsift.llm.term_matrix import row_sizes, term_matrix
 from tests.frames import assert_same_rows, duck_rows
 
 DOCUMENTS = "doc_id long, text string, lang string, part string, n string"
@@ -47,11 +48,15 @@ def test_failed_filters_of_odd_documents(spark):
 def test_matrix_holds_every_word_of_every_document(spark):
     rows = [(1, "b a b\tc"), (2, None), (3, "a é é\x0bd")]
     documents = spark.createDataFrame(rows, "facts long, text string").selectExpr("struct(facts as id) as facts", "text")
-    matrix, dictionary = term_matrix(documents.repartition(2))
-    words = {row.column: row.word.decode() for row in dictionary.collect()}
+    matrix, dictionary = term_matrix(documents.repartition(2), ["ab"])
+    words = {row.number: row.word.decode() for row in dictionary.collect()}
     assert sorted(words.values()) == ["a", "b", "c", "d", "é"]
     found = {}
     for shard in matrix.collect():
-        for fact, start, end in zip(shard.facts, shard.starts, shard.starts[1:]):
-            found[fact.id] = {words[c]: n for c, n in zip(shard.columns[start:end], shard.counts[start:end])}
+        starts, columns, counts = (np.frombuffer(shard[name], "<i4") for name in ("starts", "columns", "counts"))
+        for fact, start, end in zip(shard.facts, starts, starts[1:]):
+            entries = zip(columns[start:end], counts[start:end])
+            found[fact.id] = {words[shard.numbers[column]]: n for column, n in entries}
     assert found == {1: {"a": 1, "b": 2, "c": 1}, 2: {}, 3: {"a": 1, "é": 2, "d": 1}}
+    sizes = {row.facts.id: (row.characters, row.n_words, row.n_distinct) for row in row_sizes(matrix).collect()}
+    assert sizes == {1: ([3], 4, 3), 2: ([0], 0, 0), 3: ([1], 4, 3)}
