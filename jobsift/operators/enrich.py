@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.functions.degrees import classify_nodes, evidence
-from jobsift.functions.html import with_text_nodes
+from jobsift.functions.html import text_nodes
 from jobsift.schemas import JOBS_COLUMNS
 
 
@@ -29,8 +29,8 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
 def page_nodes(pages: DataFrame) -> DataFrame:
     """(url, pos, node): the decoded text nodes of each distinct page, 0-based position."""
     return (
-        with_text_nodes(distinct_pages(pages.select("url", "html")), "html")
-        .select("url", F.posexplode("nodes").alias("pos", "node"))
+        distinct_pages(pages.select("url", "html"))
+        .select("url", F.posexplode(text_nodes("html")).alias("pos", "node"))
         .select("url", F.col("pos").cast("int").alias("pos"), "node")
     )
 
@@ -38,7 +38,8 @@ def page_nodes(pages: DataFrame) -> DataFrame:
 def page_evidence(pages: DataFrame) -> DataFrame:
     """(url, undergrad, ms, phd): the nodes of each distinct page that are evidence per level."""
     return (
-        with_text_nodes(distinct_pages(pages.select("url", "html")), "html")
+        distinct_pages(pages.select("url", "html"))
+        .withColumn("nodes", text_nodes("html"))
         .select("url", evidence(F.col("nodes")).alias("_e"))
         .select("url", "_e.undergrad", "_e.ms", "_e.phd")
     )
@@ -46,7 +47,7 @@ def page_evidence(pages: DataFrame) -> DataFrame:
 
 def label_pages(pages: DataFrame) -> DataFrame:
     """Distinct pages with their degree label (http_status is not looked at)."""
-    labelled = with_text_nodes(distinct_pages(pages), "html", "_nodes")
+    labelled = distinct_pages(pages).withColumn("_nodes", text_nodes("html"))
     return labelled.withColumn("label", classify_nodes(F.col("_nodes"))).drop("_nodes")
 
 
@@ -94,7 +95,7 @@ def apply_labels(jobs: DataFrame, pages: DataFrame) -> DataFrame:
 
 def stale_labels(jobs: DataFrame) -> DataFrame:
     """Finished postings whose stored label differs from today's rules (nulls compared as values)."""
-    finished = with_text_nodes(jobs.where(F.col("finished_processing")), "html_posting", "_nodes")
+    finished = jobs.where(F.col("finished_processing")).withColumn("_nodes", text_nodes("html_posting"))
     return (
         finished.select(
             "jobkey",

@@ -1,11 +1,15 @@
 """Degree rules: hand cases and a brute-force comparison with the standard HTML parser."""
 
+import random
+import re
+import time
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from jobsift.functions.degrees import classify_nodes, evidence
-from jobsift.functions.html import text_nodes
+from jobsift.functions.html import raw_nodes, text_nodes
 from jobsift.plans import enrich
 from tests import htmlref
 
@@ -76,26 +80,46 @@ def test_nodes_and_labels_match_stdlib_parser(spark, data_root, folder):
     assert labels == want_labels
 
 
-def test_partial_decoding_equals_whole_decoding(spark):
-    from jobsift.functions.html import with_text_nodes
+# The same rules as one pattern, which is slow on pages with many unclosed tags.
+MARKUP = re.compile(
+    r"<!--(.*?)-->|<(script|style)(?=[\s/>]).*?(?:</\2\s*>|\Z)"
+    r"""|<[/!?]?[a-z][^'">]*(?:(?:"[^"]*"|'[^']*')[^'">]*)*>""",
+    re.ASCII | re.IGNORECASE | re.DOTALL,
+)
 
-    df = spark.createDataFrame([(h,) for h, _ in HAND_CASES] + [("<p>a &amp; b</p><p>c</p><p>&#x4D;S</p>",)], "html string")
-    whole = df.select("html", text_nodes(F.col("html")).alias("nodes")).collect()
-    part = with_text_nodes(df, "html").select("html", "nodes").collect()
-    assert sorted(map(str, whole)) == sorted(map(str, part))
 
+def test_nodes_of_broken_pages_equal_those_of_one_pattern():
+    draw = random.Random(2)
+    parts = ["<!--", "-->", "<a ", "<b", ">", "'", '"', "</a>", "<script>", "</SCRIPT >", "<style/", "</style>", "x", " ", "<", "<!d"]
+    for _ in range(20_000):
+        page = "".join(draw.choices(parts, k=draw.randint(1, 14)))
+        expected, start = [], 0
+        for markup in MARKUP.finditer(page):
+            expected += [page[start : markup.start()], markup[1] or ""]
+            start = markup.end()
+        assert raw_nodes(page) == [node for node in [*expected, page[start:]] if node], page
 
-def test_odd_markup_keeps_its_text(spark):
-    from jobsift.functions.html import with_text_nodes
 
+@pytest.mark.parametrize("part, end", [("<!--", ""), ("<a ", ""), ("<a ", "\">"), ("<a 'x' ", "\">"), ("<a '\" ", ">'"), ("<script", "")])
+def test_time_grows_with_the_length_of_a_broken_page(part, end):
+    times = []
+    for count in (40_000, 80_000):
+        start = time.perf_counter()
+        assert raw_nodes(part * count + end)
+        times.append(time.perf_counter() - start)
+    assert times[0] < 1 and times[1] < 4 * times[0] + 0.1
+
+
+def test_odd_markup_keeps_its_text(spark):
     pages = [
         ("<a " + " ".join(f'x{i}="v"' for i in range(30_000)) + ">BS</a>", ["BS"]),
         ("<style-guide>BS degree</style-guide><p>PhD</p>", ["BS degree", "PhD"]),
         ("<p>a\u001fb\u001ec&amp;d</p>", ["a\u001fb\u001ec&d"]),
         ("<i>&amp;</i>" * 8_000, ["&"] * 8_000),
+        (f"a&#{'0' * 5_000}65;<i>&#{'9' * 5_000};</i>", ["aA", "\ufffd"]),
         ("<style>x</style >y<script src='a'>z", ["y"]),
     ]
-    rows = with_text_nodes(spark.createDataFrame(pages, "html string, want array<string>"), "html").collect()
+    rows = spark.createDataFrame(pages, "html string, want array<string>").withColumn("nodes", text_nodes("html")).collect()
     assert all(row["nodes"] == row["want"] for row in rows)
 
 
