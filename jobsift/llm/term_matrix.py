@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from jobsift.llm.columns import stored
 
 # A shard takes documents until their texts reach this size; a longer text has a shard of its own.
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 16 << 20
 
 
 def _shards(character_sets: list[bytes]):
