@@ -21,6 +21,7 @@ rows take their payload from their first admitting run, and provenance arrays gr
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -28,23 +29,31 @@ from pyspark.sql import functions as F
 
 from jobsift.operators import ingest as I
 from jobsift.schemas import HIT_PAYLOAD, JOBS_COLUMNS
-from jobsift.sources.snapshots import attempt_path, committed_versions, is_complete, write_once, write_table
+from jobsift.sources.snapshots import attempt_path, committed_versions, folder_bytes, is_complete, write_once, write_table
 
 log = logging.getLogger(__name__)
 
 STATE_COLUMNS = ["jobkey", "search_title", "search_location", "posted_at"]
 PAIR = ["search_title", "search_location"]
+PAYLOAD = ["jobtitle", "company", "formatted_location", "url", "latitude", "longitude", "snippet", "sponsored", "expired"]
 
+# Provenance changes up to this size on disk are sent to every task, so that page bodies stay where they are.
+MAX_BROADCAST_BYTES = 32 << 20
 
 
 @dataclass
 class OrderedMerge:
-    """Staged inputs of one ordered merge (see ``stage``) and its passes."""
+    """Staged inputs of one ordered merge (see ``stage``) and its passes.
+
+    ``known`` gives the state (STATE_COLUMNS) of those of some posting keys that are stored, ``marks`` the
+    newest stored date of some searches' (title, location) pairs.
+    """
 
     spark: SparkSession
-    jobs: DataFrame
     work_dir: str
     order: list[int]
+    known: Callable[[DataFrame], DataFrame]
+    marks: Callable[[DataFrame], DataFrame]
 
     def __post_init__(self):
         self._schemas: dict[str, object] = {}
@@ -65,7 +74,8 @@ class OrderedMerge:
         write_once(spark, f"{wd}/quarantine", lambda: I.search_problems(I.page_facts(pages)))
         ok_pages = pages.join(self._read("quarantine").select(*I.SEARCH_KEY), I.SEARCH_KEY, "left_anti")
         seqs = self._read("seq")
-        write_once(spark, f"{wd}/prefixes", lambda: I.admission_prefixes(I.page_facts(ok_pages)).join(seqs, "run_id"))
+        # Pages of skipped searches are admitted like others, for the record; their hits are left out below.
+        write_once(spark, f"{wd}/prefixes", lambda: I.admission_prefixes(I.page_facts(pages)).join(seqs, "run_id"))
         hit_rows = (
             I.with_posted_at(I.hits(ok_pages))
             .where(F.col("jobkey").isNotNull())
@@ -74,19 +84,11 @@ class OrderedMerge:
         )
         write_once(spark, f"{wd}/hits", lambda: hit_rows)
         keys = self._read("hits").select("jobkey").distinct()
-        write_once(spark, f"{wd}/touchable", lambda: self.jobs.select(*STATE_COLUMNS).join(keys, "jobkey", "left_semi"))
-        write_once(spark, f"{wd}/base_marks", lambda: I.marks(self.jobs.select(*STATE_COLUMNS), pages))
+        write_once(spark, f"{wd}/touchable", lambda: self.known(keys).select(*STATE_COLUMNS))
+        write_once(spark, f"{wd}/base_marks", lambda: self.marks(pages))
 
     # -- one pass -------------------------------------------------------------------------
 
-    def settled(self) -> DataFrame | None:
-        """The admitted page keys of the last settled pass, if the passes have settled."""
-        root = f"{self.work_dir}/passes"
-        done = committed_versions(self.spark, root)
-        if not done or not is_complete(self.spark, f"{root}/fixpoint-{max(done):06d}"):
-            return None
-        return self.spark.read.parquet(done[max(done)])
-
     def admitted_hits(self, admitted_pages: DataFrame) -> DataFrame:
         return self._read("hits").join(admitted_pages, I.PAGE_KEY)
 
@@ -157,12 +159,10 @@ class OrderedMerge:
             .select(*I.PAGE_KEY)
         )
 
-    def passes(self, start: DataFrame | None = None) -> DataFrame:
+    def passes(self) -> DataFrame:
         """Iterate to the fixpoint; returns the exact admitted page keys (also written).
 
-        ``start`` (page keys) is where the first pass begins, for instance the settled pages of
-        an earlier merge of fewer runs; any start reaches the same fixpoint. By default the
-        first pass admits every run under the stored marks.
+        The first pass admits every run under the stored marks.
         """
         spark, root = self.spark, f"{self.work_dir}/passes"
         done = committed_versions(spark, root)
@@ -171,7 +171,7 @@ class OrderedMerge:
             current = spark.read.parquet(done[i])
         else:
             i = 0
-            current = start.select(*I.PAGE_KEY) if start is not None else self.admit(self._read("base_marks"), by_run=False)
+            current = self.admit(self._read("base_marks"), by_run=False)
             path = attempt_path(root, 0)
             write_table(current, path)
             current = spark.read.parquet(path)
@@ -202,58 +202,37 @@ class OrderedMerge:
     # -- the result ---------------------------------------------------------------------
 
     def touched(self, admitted: DataFrame) -> DataFrame:
-        """Per jobkey with admitted hits: first run, winning payload there, stored flag and provenance."""
+        """Per jobkey with admitted hits: first run, winning payload there, and its stored state, if any."""
         order = F.struct(-F.col("seq"), -F.col("request_ord"), F.col("result_start"), F.col("pos"))
         payload = F.struct("run_id", "request_ord", "posted_at", *HIT_PAYLOAD)
         per_key = admitted.groupBy("jobkey").agg(
             F.min("seq").alias("first_seq"),
             F.max_by(payload, order).alias("_w"),
         )
-        stored = self._read("touchable").select(
-            "jobkey", F.col("search_title").alias("_st"), F.col("search_location").alias("_sl"), F.lit(True).alias("_stored")
-        )
-        return per_key.join(stored, "jobkey", "left").select(
-            "jobkey",
-            "first_seq",
-            "_w",
-            F.coalesce(F.col("_stored"), F.lit(False)).alias("stored"),
-            "_st",
-            "_sl",
-        )
+        stored = self._read("touchable").select("jobkey", F.struct(*STATE_COLUMNS[1:]).alias("_s"))
+        return per_key.join(stored, "jobkey", "left").withColumn("stored", F.col("_s").isNotNull())
+
+    def changes(self, admitted_pages: DataFrame) -> DataFrame:
+        """The postings with admitted hits after all runs, without page bodies.
 
-    def table(self, admitted_pages: DataFrame) -> DataFrame:
-        """The postings table after all runs."""
+        A ``stored`` one has new provenance and no payload, as its other columns stay as they are.
+        """
         admitted = self.admitted_hits(admitted_pages)
         t = self.touched(admitted).join(I.first_seen(admitted, ["jobkey"], ["seq", "request_ord"]), "jobkey")
-        updates = t.where("stored").select(
+        return t.select(
             "jobkey",
-            I.extend("_st", "new_titles").alias("_new_st"),
-            I.extend("_sl", "new_locations").alias("_new_sl"),
-            F.lit(True).alias("_upd"),
-        )
-        base = self.jobs.select(*JOBS_COLUMNS).join(updates, "jobkey", "left")
-        upd = F.coalesce(F.col("_upd"), F.lit(False))
-        base = base.select(
+            "stored",
+            F.when(F.col("stored"), F.col("_s.posted_at")).otherwise(F.col("_w.posted_at")).alias("posted_at"),
+            *[F.when(~F.col("stored"), F.col(f"_w.{c}")).alias(c) for c in PAYLOAD],
             *[
-                F.when(upd, F.col("_new_st")).otherwise(F.col(c)).alias(c)
-                if c == "search_title"
-                else F.when(upd, F.col("_new_sl")).otherwise(F.col(c)).alias(c)
-                if c == "search_location"
-                else F.col(c)
-                for c in JOBS_COLUMNS
-            ]
+                F.when(F.col("stored"), I.extend(f"_s.{c}", new)).otherwise(F.col(new)).alias(c)
+                for c, new in zip(PAIR, ["new_titles", "new_locations"], strict=True)
+            ],
         )
-        fresh = t.where(~F.col("stored")).select(
-            "jobkey",
-            *[F.col(f"_w.{c}").alias(c) for c in ["jobtitle", "company", "formatted_location", "url", "posted_at",
-                                                   "latitude", "longitude", "snippet", "sponsored", "expired"]],
-            F.col("new_titles").alias("search_title"),
-            F.col("new_locations").alias("search_location"),
-            F.lit(False).alias("finished_processing"),
-            F.lit(None).cast("string").alias("html_posting"),
-            F.lit(None).cast("string").alias("degree_classification"),
-        )
-        return base.unionByName(fresh)
+
+    def entered_marks(self, admitted_pages: DataFrame) -> DataFrame:
+        """The newest date that entered each (search_title, search_location) pair in this merge."""
+        return self.pair_entries(self.admitted_hits(admitted_pages)).groupBy(*PAIR).agg(F.max("mark").alias("mark"))
 
     def run_counts(self, admitted_pages: DataFrame) -> DataFrame:
         """Per run: new postings (first admitted there, not stored) and known postings (the others)."""
@@ -264,3 +243,26 @@ class OrderedMerge:
         return per_run.groupBy("run_id").agg(
             F.count(F.when(is_new, 1)).alias("new_postings"), F.count(F.when(~is_new, 1)).alias("known_postings")
         )
+
+
+def with_changes(jobs: DataFrame, changes: DataFrame) -> DataFrame:
+    """The postings table after the ``changes`` of one or more merges; ``changes`` must be read from files."""
+    grown = changes.where("stored").select("jobkey", F.struct(*PAIR).alias("_grown"))
+    if folder_bytes(jobs.sparkSession, changes.inputFiles()) <= MAX_BROADCAST_BYTES:
+        grown = F.broadcast(grown)
+    base = jobs.select(*JOBS_COLUMNS).join(grown, "jobkey", "left")
+    has_grown = F.col("_grown").isNotNull()
+    base = base.select(
+        *[F.when(has_grown, F.col(f"_grown.{c}")).otherwise(F.col(c)).alias(c) if c in PAIR else F.col(c) for c in JOBS_COLUMNS]
+    )
+    return base.unionByName(new_rows(changes))
+
+
+def new_rows(changes: DataFrame) -> DataFrame:
+    """The postings that merges added, as they enter the table: not finished, without a page or a label."""
+    made = {
+        "finished_processing": F.lit(False),
+        "html_posting": F.lit(None).cast("string"),
+        "degree_classification": F.lit(None).cast("string"),
+    }
+    return changes.where(~F.col("stored")).select(*[made.get(c, F.col(c)).alias(c) for c in JOBS_COLUMNS])

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.operators import ingest as I
-from jobsift.plans.ordered_merge import OrderedMerge
+from jobsift.plans.ordered_merge import STATE_COLUMNS, OrderedMerge, with_changes
+from jobsift.plans.posting_store import LandedRun, PostingStore
 from jobsift.session import new_work_dir
 from jobsift.sources.snapshots import attempt_path, committed_versions, write_once
 from jobsift.sources.tables import read_jobs, read_jobs_at, read_pages, read_responses, read_runs
@@ -22,16 +23,20 @@ from jobsift.sources.tables import read_jobs, read_jobs_at, read_pages, read_res
 log = logging.getLogger(__name__)
 
 
-def run_order(responses: DataFrame, runs: DataFrame, order_by: str = "requested_at") -> list[int]:
-    """run_ids present in ``responses``, by ``runs.<order_by>`` then run_id (unknown runs last).
+def landed_runs(responses: DataFrame, runs: DataFrame, order_by: str = "requested_at") -> list[LandedRun]:
+    """The runs present in ``responses``, by ``runs.<order_by>`` then run_id (unknown runs last).
 
-    One id per run: the order of the merge, never data rows.
+    One small row per run: the order of the merge, never data rows.
     """
-    landed = responses.select("run_id").distinct()
-    ordered = landed.join(runs.select("run_id", order_by), "run_id", "left").orderBy(
-        F.col(order_by).asc_nulls_last(), F.col("run_id")
-    )
-    return [int(r.run_id) for r in ordered.select("run_id").collect()]
+    landed = responses.groupBy("run_id").agg(F.countDistinct("request_ord", "result_start").alias("pages"))
+    at = F.unix_micros(order_by).alias("ordered_at")
+    ordered = landed.join(runs.select("run_id", at), "run_id", "left").orderBy(F.col("ordered_at").asc_nulls_last(), "run_id")
+    return [LandedRun(*row) for row in ordered.select(*LandedRun._fields).collect()]
+
+
+def run_order(responses: DataFrame, runs: DataFrame) -> list[int]:
+    """The run_ids present in ``responses``, in the order of their requests."""
+    return [run.run_id for run in landed_runs(responses, runs)]
 
 
 def landed_searches(
@@ -45,26 +50,37 @@ def landed_searches(
 
 
 def ingest_in_order(
-    spark: SparkSession,
-    jobs: DataFrame,
-    responses: DataFrame,
-    order: list[int],
-    work_dir: str,
-    start: DataFrame | None = None,
+    spark: SparkSession, jobs: DataFrame, responses: DataFrame, order: list[int], work_dir: str
 ) -> tuple[DataFrame, OrderedMerge, DataFrame]:
     """Merge the runs of ``order`` as if applied one after another.
 
     Returns the next postings table (written to ``work_dir/jobs``), the merge and its admitted
-    page keys. Running again with the same ``work_dir`` resumes where it stopped. ``start``
-    optionally seeds the passes (see ``OrderedMerge.passes``).
+    page keys. Running again with the same ``work_dir`` resumes where it stopped.
     """
-    merge = OrderedMerge(spark, jobs, work_dir, order)
+    state = jobs.select(*STATE_COLUMNS)
+    known = lambda keys: state.join(keys, "jobkey", "left_semi")
+    merge = OrderedMerge(spark, work_dir, order, known, lambda searches: I.marks(state, searches))
     merge.stage(responses)
-    admitted = merge.passes(start)
-    out = write_once(spark, f"{work_dir}/jobs", lambda: merge.table(admitted))
+    admitted = merge.passes()
+    changes = write_once(spark, f"{work_dir}/changes", lambda: merge.changes(admitted))
+    out = write_once(spark, f"{work_dir}/jobs", lambda: with_changes(jobs, spark.read.parquet(changes)))
     return read_jobs_at(spark, out), merge, admitted
 
 
+def merged_store(
+    spark: SparkSession,
+    base_dir: str,
+    work_dir: str | None = None,
+    title: str | None = None,
+    locations: list[str] | None = None,
+) -> PostingStore:
+    """The stored postings with every landed scrape run merged, in request order (see ``incremental_ingest``)."""
+    store = PostingStore(spark, read_jobs(spark, base_dir), work_dir or new_work_dir(spark, "postings"))
+    responses = landed_searches(spark, base_dir, title, locations)
+    store.merge(landed_runs(responses, read_runs(spark, base_dir)), lambda ids: responses.where(F.col("run_id").isin(ids)))
+    return store
+
+
 def incremental_ingest(
     spark: SparkSession,
     base_dir: str,
@@ -74,15 +90,11 @@ def incremental_ingest(
 ) -> DataFrame:
     """Merge every landed scrape run, in request order, into the stored postings table.
 
-    ``title`` and ``locations`` restrict the merge to their searches. ``work_dir`` holds the staged
-    inputs, the quarantine, the passes and the result under ``jobs/``; running again with the same
-    ``work_dir`` resumes, under the restriction it was begun with.
+    ``title`` and ``locations`` restrict the merge to their searches. ``work_dir`` keeps what was merged, the
+    skipped searches and every version of the table. A later call with the same ``work_dir`` reads and merges
+    only runs that landed since, and those that come after them in the order.
     """
-    work_dir = work_dir or new_work_dir(spark, "incremental_ingest")
-    responses = landed_searches(spark, base_dir, title, locations)
-    order = run_order(responses, read_runs(spark, base_dir))
-    table, _, _ = ingest_in_order(spark, read_jobs(spark, base_dir), responses, order, work_dir)
-    return table
+    return merged_store(spark, base_dir, work_dir, title, locations).table()
 
 
 def run_summary(merge: OrderedMerge, admitted_pages: DataFrame) -> DataFrame:
@@ -93,10 +105,12 @@ def run_summary(merge: OrderedMerge, admitted_pages: DataFrame) -> DataFrame:
         F.countDistinct("request_ord").alias("searches"), F.count(F.lit(1)).alias("pages_landed")
     )
     skipped = problems.groupBy("run_id").agg(F.count(F.lit(1)).alias("skipped"))
-    admitted = pages.join(admitted_pages, I.PAGE_KEY)
+    skipped_searches = problems.select(*I.SEARCH_KEY, F.lit(True).alias("left_out"))
+    admitted = pages.join(admitted_pages, I.PAGE_KEY).join(skipped_searches, I.SEARCH_KEY, "left")
+    # A page without results has the size -1 or null, depending on the session.
+    hits = F.when(F.col("left_out") | (F.size("results") < 0), 0).otherwise(F.coalesce(F.size("results"), F.lit(0)))
     n_admitted = admitted.groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("pages_admitted"),
-        F.sum(F.coalesce(F.size("results"), F.lit(0))).cast("bigint").alias("hits_admitted"),
+        F.count(F.lit(1)).alias("pages_admitted"), F.sum(hits).cast("bigint").alias("hits_admitted")
     )
     zero = F.lit(0).cast("bigint")
     return (

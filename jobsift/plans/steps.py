@@ -16,7 +16,8 @@ from jobsift.operators import analysis as A
 from jobsift.operators import enrich as E
 from jobsift.operators import locations as L
 from jobsift.operators import metros as M
-from jobsift.plans.scrape import incremental_ingest
+from jobsift.plans.ordered_merge import new_rows
+from jobsift.plans.scrape import merged_store
 from jobsift.schemas import JOBS_COLUMNS
 from jobsift.session import new_work_dir
 from jobsift.sources.snapshots import write_table
@@ -122,8 +123,7 @@ def degree_style(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def posting_init(spark: SparkSession, base_dir: str) -> DataFrame:
     """New postings of all landed runs as they enter the table: provenance, not finished."""
-    stored = read_jobs(spark, base_dir).select("jobkey")
-    return incremental_ingest(spark, base_dir).join(stored, "jobkey", "left_anti").select(*JOBS_COLUMNS)
+    return new_rows(merged_store(spark, base_dir).changes())
 
 
 def jobs_append(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -38,6 +38,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def folder_bytes(spark: SparkSession, files: list[str]) -> int:
+    """Size on disk of ``files``, looked up folder by folder."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    folders = {file.rsplit("/", 1)[0] for file in files}
+    paths = [jvm.org.apache.hadoop.fs.Path(folder) for folder in folders]
+    return sum(path.getFileSystem(conf).getContentSummary(path).getLength() for path in paths)
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it does not exist)."""
     jvm = spark.sparkContext._jvm

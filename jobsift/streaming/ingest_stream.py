@@ -1,12 +1,10 @@
 """Ingest of landed search pages as they arrive, applying runs in order of their last landing.
 
-Each micro-batch first stores its rows under its batch id. The runs seen so far are then
-ordered by the latest landed_at among their page rows, then run_id, and merged in that order
-over the stored table (a late page thus moves its run to its new place); the passes of that
-merge start from the pages the previous batch settled on, which usually leaves one pass. The batch's state
-(staged inputs, quarantine, passes, postings table) lives in a folder of its own, and a
-manifest written last commits it: a retried or restarted batch finds its manifest and does
-nothing, so no run is merged twice into one version of the table.
+Each micro-batch stores its pages under its batch id, with one row for each run in it. The runs seen so far
+are ordered by the latest landed_at among their pages, then run_id, and given to a posting store, which merges
+only from the first changed run on: usually the batch's own runs, at the end of the order. A late page moves
+its run to the end and has the runs after its old place merged again, from the batches that hold their pages.
+A retried or restarted batch finds its pages stored and its runs merged, and changes nothing.
 """
 
 from __future__ import annotations
@@ -14,27 +12,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.plans.ordered_merge import OrderedMerge
-from jobsift.plans.scrape import ingest_in_order
+from jobsift.plans.posting_store import LandedRun, PostingStore
 from jobsift.schemas import SEARCH_RESPONSES
 from jobsift.session import new_work_dir
-from jobsift.sources.snapshots import attempt_path, committed_versions, write_table
-from jobsift.sources.tables import read_jobs, read_jobs_at
+from jobsift.sources.snapshots import committed_versions, write_once
+from jobsift.sources.tables import read_jobs
 from jobsift.streaming.common import arriving, run_batches
 
-MANIFEST = "seq int, run_id bigint, pages bigint, last_landed timestamp, jobs string"
+LANDINGS = "batch_id long, run_id long, last_landed long, pages long"
 
 
-def landing_order(landed: DataFrame) -> list[tuple[int, int, object]]:
-    """(run_id, distinct pages, latest landed_at) per run, by latest landed_at then run_id.
+def landings(pages: DataFrame, batch_id: int) -> DataFrame:
+    """What a batch brought of each run: its latest landing and its number of pages."""
+    return pages.groupBy(F.lit(batch_id).cast("long").alias("batch_id"), "run_id").agg(
+        F.max(F.unix_micros("landed_at")).alias("last_landed"), F.count("*").alias("pages")
+    )
+
+
+def landing_order(batches: DataFrame) -> tuple[list[LandedRun], dict[int, list[int]]]:
+    """The runs by latest landed_at then run_id, and the batches that hold the pages of each.
 
     One small row per run: this is the control flow of the merge, not data.
     """
-    per_run = landed.groupBy("run_id").agg(
-        F.countDistinct("request_ord", "result_start").alias("pages"), F.max("landed_at").alias("last_landed")
+    per_run = batches.groupBy("run_id").agg(
+        F.max("last_landed").alias("ordered_at"), F.sum("pages").alias("pages"), F.collect_set("batch_id").alias("batches")
     )
-    rows = per_run.orderBy(F.col("last_landed").asc_nulls_last(), "run_id").collect()
-    return [(int(r.run_id), int(r.pages), r.last_landed) for r in rows]
+    rows = per_run.orderBy(F.col("ordered_at").asc_nulls_last(), "run_id").collect()
+    return [LandedRun(r.run_id, r.ordered_at, r.pages) for r in rows], {r.run_id: r.batches for r in rows}
 
 
 def ingest_stream(
@@ -42,34 +46,22 @@ def ingest_stream(
 ) -> DataFrame:
     """Merge search pages arriving in ``base_dir`` into its stored postings; returns the current table."""
     work_dir = work_dir or new_work_dir(spark, "ingest_stream")
-    landed_root, states_root, manifests = f"{work_dir}/landed", f"{work_dir}/states", f"{work_dir}/manifests"
-    jobs = read_jobs(spark, base_dir)
+    store = PostingStore(spark, read_jobs(spark, base_dir), f"{work_dir}/postings")
+
+    def stored_batches(name: str, batch_ids) -> list[str]:
+        return [committed_versions(spark, f"{work_dir}/{name}/{batch_id}")[0] for batch_id in sorted(batch_ids)]
 
     def each_batch(pages: DataFrame, batch_id: int) -> None:
-        done = committed_versions(spark, manifests)
-        if batch_id in done:
-            return
-        if batch_id not in committed_versions(spark, landed_root):
-            write_table(pages, attempt_path(landed_root, batch_id))
-        landed_paths = [p for k, p in sorted(committed_versions(spark, landed_root).items()) if k <= batch_id]
-        landed = spark.read.schema(SEARCH_RESPONSES).parquet(*landed_paths)
-        order = landing_order(landed)
-        state_dir = attempt_path(states_root, batch_id)
-        earlier = [k for k in done if k < batch_id]
-        start = None
-        if earlier:
-            previous = spark.read.parquet(done[max(earlier)]).select("jobs").first()
-            if previous is not None:
-                previous_state = previous.jobs.rsplit("/", 2)[0]
-                start = OrderedMerge(spark, jobs, previous_state, []).settled()
-        ingest_in_order(spark, jobs, landed, [r for r, _, _ in order], state_dir, start)
-        merged = committed_versions(spark, f"{state_dir}/jobs")[0]
-        rows = [(i, r, n, last, merged) for i, (r, n, last) in enumerate(order)]
-        write_table(spark.createDataFrame(rows, MANIFEST).coalesce(1), attempt_path(manifests, batch_id))
+        landed = spark.read.schema(SEARCH_RESPONSES).parquet(write_once(spark, f"{work_dir}/landed/{batch_id}", lambda: pages))
+        write_once(spark, f"{work_dir}/landings/{batch_id}", lambda: landings(landed, batch_id))
+        seen = spark.read.schema(LANDINGS).parquet(*stored_batches("landings", range(batch_id + 1)))
+        runs, batches = landing_order(seen)
+
+        def pages_of(run_ids: list[int]) -> DataFrame:
+            folders = stored_batches("landed", {batch for run_id in run_ids for batch in batches[run_id]})
+            return spark.read.schema(SEARCH_RESPONSES).parquet(*folders).where(F.col("run_id").isin(run_ids))
+
+        store.merge(runs, pages_of)
 
     run_batches(arriving(spark, base_dir, "search_responses", max_files_per_trigger), f"{work_dir}/checkpoint", each_batch)
-    done = committed_versions(spark, manifests)
-    if not done:
-        return jobs
-    latest = spark.read.parquet(done[max(done)]).select("jobs").first()
-    return read_jobs_at(spark, latest.jobs) if latest else jobs
+    return store.table()

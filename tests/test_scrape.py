@@ -1,5 +1,9 @@
 """Ordered multi-run ingest against a brute-force, row-by-row merge."""
 
+import os
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from jobsift.plans import scrape
@@ -70,18 +74,66 @@ def test_ingest_changes_match_row_by_row_merge(spark, sf001, scratch_dir):
 
 
 def test_half_written_folders_do_not_block_a_restart(spark, sf001, scratch_dir):
-    import os
     import shutil
 
     whole = scrape.incremental_ingest(spark, sf001, f"{scratch_dir}/whole")
     shutil.copytree(f"{scratch_dir}/whole", f"{scratch_dir}/cut")
-    for name in ("pages", "hits", "touchable", "base_marks", "jobs"):
+    (merge,) = os.listdir(f"{scratch_dir}/cut/merges")
+    for name in ("pages", "hits", "touchable", "base_marks", "changes"):
+        (attempt,) = os.listdir(f"{scratch_dir}/cut/merges/{merge}/{name}")
+        os.remove(f"{scratch_dir}/cut/merges/{merge}/{name}/{attempt}/_SUCCESS")
+    for name in ("ledger", "jobs/000001"):
         (attempt,) = os.listdir(f"{scratch_dir}/cut/{name}")
         os.remove(f"{scratch_dir}/cut/{name}/{attempt}/_SUCCESS")
-    again = scrape.incremental_ingest(spark, sf001, f"{scratch_dir}/cut")
+    again = scrape.incremental_ingest(spark, f"{sf001}", f"{scratch_dir}/cut")
     assert whole.exceptAll(again).count() == 0 and again.exceptAll(whole).count() == 0
 
 
+def test_a_later_call_merges_only_the_runs_from_the_first_new_one_on(spark, sf001, scratch_dir):
+    import shutil
+
+    from jobsift.operators.ingest import marks
+    from jobsift.sources.tables import read_jobs, read_responses, read_runs
+
+    order = scrape.run_order(read_responses(spark, sf001), read_runs(spark, sf001))
+    base, work = f"{scratch_dir}/tables", f"{scratch_dir}/work"
+    os.mkdir(base)
+    for name in ("jobs", "search_runs"):
+        shutil.copy(f"{sf001}/{name}.parquet", f"{base}/{name}.parquet")
+
+    def land(runs):
+        rows = pq.read_table(f"{sf001}/search_responses.parquet").to_pandas()
+        keep = pa.array(rows["run_id"].isin(runs))
+        pq.write_table(pq.read_table(f"{sf001}/search_responses.parquet").filter(keep), f"{base}/search_responses.parquet")
+
+    late = order[len(order) // 2]
+    merged = []
+    for runs in ([run for run in order[:-1] if run != late], [run for run in order if run != late], order):
+        land(runs)
+        store = scrape.merged_store(spark, base, work)
+        merged.append([[run.run_id for run in applied] for _, applied in store.merges()])
+    first = [run for run in order[:-1] if run != late]
+    assert merged == [[first], [first, order[-1:]], [order]]
+    cols, want = _as_rows(ingestref.incremental(sf001)[0])
+    assert normalise(store.table().select(*cols).collect()) == normalise(want)
+    recounted = marks(store.table())
+    assert recounted.exceptAll(store.marks()).count() == 0 and store.marks().exceptAll(recounted).count() == 0
+    land([run for run in order[:-1] if run != late])
+    scrape.merged_store(spark, base, f"{scratch_dir}/second")
+    land([run for run in order if run != late])
+    two_steps = scrape.merged_store(spark, base, f"{scratch_dir}/second")
+    at_once = scrape.merged_store(spark, base, f"{scratch_dir}/third")
+    assert [len(store.merges()) for store in (two_steps, at_once)] == [2, 1]
+    assert normalise(two_steps.table().collect()) == normalise(at_once.table().collect())
+    assert normalise(two_steps.marks().collect()) == normalise(marks(at_once.table()).collect())
+    # Provenance is sent to the bodies, not the other way round.
+    from jobsift.plans.ordered_merge import with_changes
+
+    changes = spark.read.parquet(f"{scratch_dir}/second/changes/*/*")
+    plan = with_changes(read_jobs(spark, base), changes)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_merge_of_one_title_and_some_locations(spark, sf001, scratch_dir):
     from pyspark.sql import functions as F
 
