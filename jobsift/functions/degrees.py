@@ -29,6 +29,16 @@ EVIDENCE_PATTERNS = {
 }
 
 
+# Common spellings that are no evidence under the rules above: level and word pattern of each.
+IGNORED_FORMS = {
+    "master's": ("ms", "master['’]s"),
+    "msc": ("ms", "msc"),
+    "phds": ("phd", "phds"),
+    "ph. d": ("phd", r"ph\. d"),
+    "bachelor's": ("undergrad", "bachelor['’]s"),
+}
+
+
 def _matches(pattern: str):
     return lambda node: node.rlike(pattern)
 
@@ -41,6 +51,29 @@ def evidence(nodes: Column, patterns: dict[str, str] | None = None) -> Column:
     )
 
 
+def labels_with_forms(nodes: Column, forms: dict[str, tuple[str, str]] | None = None) -> Column:
+    """Array of struct(form, label, new_label): the ``forms`` in a page's nodes, its label, and what each would make of it."""
+    forms = IGNORED_FORMS if forms is None else forms
+    flags = F.struct(*[F.exists(nodes, _matches(p)).alias(level) for level, p in EVIDENCE_PATTERNS.items()])
+
+    def judged(found: Column) -> Column:
+        known = {level: found[level] for level in EVIDENCE_PATTERNS}
+        judged_forms = [
+            F.when(
+                F.exists(nodes, _matches(whole_word(pattern))),
+                F.struct(
+                    F.lit(form).alias("form"),
+                    label_from_flags(**known).alias("label"),
+                    label_from_flags(**{**known, level: F.lit(True)}).alias("new_label"),
+                ),
+            )
+            for form, (level, pattern) in forms.items()
+        ]
+        return F.array_compact(F.array(*judged_forms))
+
+    return F.flatten(F.transform(F.array(flags), judged))
+
+
 def label_from_flags(undergrad: Column, ms: Column, phd: Column) -> Column:
     """ms and phd -> 'ms/phd'; else ms -> 'ms'; else phd -> 'phd'; else undergrad; else unknown."""
     return (

@@ -8,13 +8,15 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobsift.functions.geo import DEFAULT_RADIUS
+from jobsift.functions.styles import degree_color
 from jobsift.functions.titles import ML_SEARCH_TITLE, ML_TITLE_PATTERN
 from jobsift.operators import analysis as A
 from jobsift.operators import metros as M
+from jobsift.operators.coverage import best_towns
 from jobsift.session import checkpoint_root, new_work_dir
 from jobsift.sources.tables import read_jobs, read_metros, read_runs
 
@@ -61,6 +63,17 @@ def outside_metros(spark: SparkSession, base_dir: str, radius: float = DEFAULT_R
     )
 
 
+def suggested_metros(
+    spark: SparkSession, base_dir: str, count: int = 10, radius: float = DEFAULT_RADIUS
+) -> DataFrame:
+    """Towns to add to the metros, so that the most postings now outside all of them get one; best first."""
+    jobs = read_jobs(spark, base_dir).select("formatted_location", "latitude", "longitude")
+    outside = M.assign_nearest_metro(jobs, read_metros(spark, base_dir), radius).where(F.col("metro_ord").isNull())
+    finite = [F.abs(F.col(axis)) < float("inf") for axis in ("latitude", "longitude")]
+    somewhere = (F.col("latitude") != 0) | (F.col("longitude") != 0)
+    return best_towns(outside.where(finite[0] & finite[1] & somewhere), count, radius)
+
+
 def metros_in_range(spark: SparkSession, base_dir: str, radius: float = DEFAULT_RADIUS) -> DataFrame:
     """Postings within ``radius`` of two or more metros, metros listed nearest first."""
     jobs = read_jobs(spark, base_dir).select("jobkey", "latitude", "longitude")
@@ -106,7 +119,7 @@ def map_series(
     out_dir = out_dir or new_work_dir(spark, "map_series")
     points.write.partitionBy("degree_classification").parquet(out_dir)
     log.info("map dataset for %r written to %s", title, out_dir)
-    return points
+    return spark.read.schema(points.schema).parquet(out_dir).select(*points.columns)
 
 
 def outside_map_series(
@@ -183,11 +196,13 @@ def requested_reports(
     by_request = assigned.join(requests, "search_title")
     (
         A.map_points(by_request, ["run_id"])
+        .repartition("run_id", "degree_classification")
         .write.partitionBy("run_id", "degree_classification")
         .parquet(f"{out_dir}/map")
     )
     (
         A.outside_points(by_request, ["run_id"])
+        .repartition("run_id", "degree_classification")
         .write.partitionBy("run_id", "degree_classification")
         .parquet(f"{out_dir}/outside_map")
     )
@@ -210,3 +225,59 @@ def metro_degree_share(
     return counts.select(
         "degree_classification", "metro", "n", "total", (F.col("n") / F.col("total")).alias("share")
     )
+
+
+def _labelled_by_title(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """The postings that the reports of all search titles count, once under each title, with some columns."""
+    jobs = read_jobs(spark, base_dir).select("jobtitle", "search_title", "finished_processing", "degree_classification", *columns)
+    return A.postings_by_title(jobs).where(F.col("degree_classification").isNotNull())
+
+
+def degree_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Month by month, each label's postings and share under each search title, and the share's change.
+
+    Every month in which a title has postings lists all the title's labels, with 0 where a label is missing.
+    """
+    month = F.trunc(F.to_date("posted_at"), "month").alias("month")
+    counts = _labelled_by_title(spark, base_dir, "posted_at").groupBy("search_title", month, "degree_classification").count()
+    months = counts.select("search_title", "month").distinct()
+    labels = counts.select("search_title", "degree_classification").distinct()
+    key = ["search_title", "month", "degree_classification"]
+    filled = months.join(labels, "search_title").join(counts, key, "left")
+    n = F.coalesce("count", F.lit(0)).alias("n")
+    shares = filled.select(*key, n).withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("search_title", "month")))
+    before = F.lag("share").over(Window.partitionBy("search_title", "degree_classification").orderBy("month"))
+    return shares.withColumn("change", F.col("share") - before)
+
+
+# Tiles at level 0 are this many degrees wide; each level halves them.
+TILE_DEGREES = 16
+TILE_LEVELS = 10
+
+
+def map_tiles(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Postings per search title, zoom level, grid cell and label: map data whose size a chart can draw.
+
+    Written under ``out_dir`` by title and level, so that a chart reads only its own tiles. Postings are counted
+    on the finest level; the others add up its cells.
+    """
+    finest = TILE_LEVELS - 1
+    side = TILE_DEGREES / 2**finest
+    on_map = (F.abs("latitude") <= 90) & (F.abs("longitude") <= 180)
+    postings = _labelled_by_title(spark, base_dir, "latitude", "longitude").where(on_map)
+    x, y = F.floor(F.col("longitude") / side).alias("x"), F.floor(F.col("latitude") / side).alias("y")
+    cells = postings.groupBy("search_title", "degree_classification", x, y).count()
+    levels = cells.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(finest))))
+    tiles = levels.groupBy(
+        "search_title",
+        "level",
+        F.expr(f"shiftright(x, {finest} - level)").alias("cell_x"),
+        F.expr(f"shiftright(y, {finest} - level)").alias("cell_y"),
+        "degree_classification",
+    ).agg(F.sum("count").alias("n"))
+    tiles = tiles.withColumn("color", degree_color(F.col("degree_classification")))
+    out_dir = out_dir or new_work_dir(spark, "map_tiles")
+    shown = tiles.withColumns({"title": F.col("search_title"), "zoom": F.col("level")})
+    shown.repartition("title", "zoom").write.partitionBy("title", "zoom").parquet(out_dir)
+    log.info("map tiles written to %s", out_dir)
+    return spark.read.schema(tiles.schema).parquet(out_dir).select(*tiles.columns)

@@ -7,6 +7,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobsift.functions.degrees import labels_with_forms
+from jobsift.functions.html import text_nodes
 from jobsift.operators import enrich as E
 from jobsift.session import new_work_dir
 from jobsift.sources.tables import read_jobs, read_jobs_at, read_pages
@@ -38,6 +40,16 @@ def reclassify_finished(spark: SparkSession, base_dir: str) -> DataFrame:
     return E.stale_labels(jobs)
 
 
+def ignored_degree_forms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How labels would change if common spellings that the rules overlook, such as "Master's", were evidence.
+
+    Per spelling, today's label and the label with that spelling alone, the finished postings whose page has it.
+    """
+    jobs = read_jobs(spark, base_dir).where(F.col("finished_processing") & F.col("html_posting").isNotNull())
+    found = jobs.select(text_nodes("html_posting").alias("nodes")).select(F.inline(labels_with_forms(F.col("nodes"))))
+    return found.groupBy("form", "label", "new_label").agg(F.count("*").alias("postings"))
+
+
 def pending_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row: the number of stored postings not yet finished."""
     return E.pending(read_jobs(spark, base_dir).select("finished_processing")).agg(

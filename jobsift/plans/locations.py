@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from jobsift.operators import locations as L
 from jobsift.session import checkpoint_root
-from jobsift.sources.snapshots import is_complete, write_table
+from jobsift.sources.snapshots import attempt_path, committed_versions, write_table
 from jobsift.sources.tables import read_gazetteer, read_responses, read_runs
 
 log = logging.getLogger(__name__)
@@ -41,22 +41,27 @@ def locations_materialize(
 
     Without a ``target``, calls for the same tables folder, country and format share one copy under
     the shared folder. When ``target`` already holds a committed list it is read and returned as stored, never
-    rebuilt or refreshed. ``fmt`` is 'parquet' or 'csv' (quoted so labels keep their commas,
+    rebuilt or refreshed; what a stopped call left there is passed over. ``fmt`` is 'parquet' or 'csv' (quoted so labels keep their commas,
     quotes and padding).
     """
     if target is None:
         source = hashlib.sha256(f"{base_dir.rstrip('/')}\n{country}\n{fmt}".encode()).hexdigest()[:16]
         target = f"{checkpoint_root(spark)}/jobsift/locations-{source}"
-    if not is_complete(spark, target):
+    def write(path: str) -> None:
         labels = L.country_locations(read_gazetteer(spark, base_dir), country)
         if fmt == "csv":
-            labels.write.mode("errorifexists").options(**CSV_OPTIONS).csv(target)
+            labels.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
         else:
-            write_table(labels, target)
-        log.info("location list written to %s", target)
+            write_table(labels, path)
+
+    done = committed_versions(spark, target)
+    path = done[0] if done else attempt_path(target, 0)
+    if not done:
+        write(path)
+        log.info("location list written to %s", path)
     if fmt == "csv":
-        return spark.read.schema(LOCATION_LIST).options(**CSV_OPTIONS).csv(target)
-    return spark.read.schema(LOCATION_LIST).parquet(target)
+        return spark.read.schema(LOCATION_LIST).options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(LOCATION_LIST).parquet(path)
 
 
 def request_grid(spark: SparkSession, base_dir: str, country: str = L.DEFAULT_COUNTRY) -> DataFrame:

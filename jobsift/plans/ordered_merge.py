@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -46,14 +46,15 @@ class OrderedMerge:
     """Staged inputs of one ordered merge (see ``stage``) and its passes.
 
     ``known`` gives the state (STATE_COLUMNS) of those of some posting keys that are stored, ``marks`` the
-    newest stored date of some searches' (title, location) pairs.
+    newest stored date of some searches' (title, location) pairs. A merge that has settled is read again
+    without them and without its order.
     """
 
     spark: SparkSession
     work_dir: str
-    order: list[int]
-    known: Callable[[DataFrame], DataFrame]
-    marks: Callable[[DataFrame], DataFrame]
+    order: list[int] = field(default_factory=list)
+    known: Callable[[DataFrame], DataFrame] | None = None
+    marks: Callable[[DataFrame], DataFrame] | None = None
 
     def __post_init__(self):
         self._schemas: dict[str, object] = {}
@@ -169,6 +170,8 @@ class OrderedMerge:
         if done:
             i = max(done)
             current = spark.read.parquet(done[i])
+            if is_complete(spark, f"{root}/fixpoint-{i:06d}"):
+                return current
         else:
             i = 0
             current = self.admit(self._read("base_marks"), by_run=False)
@@ -178,8 +181,6 @@ class OrderedMerge:
         # Pass i is exact for the first i runs, so len(order) + 1 passes always settle.
         limit = len(self.order) + 1
         while i <= limit:
-            if is_complete(spark, f"{root}/fixpoint-{i:06d}"):
-                return current
             nxt = self.admit(self.as_of_marks(self.admitted_hits(current)), by_run=True)
             path = attempt_path(root, i + 1)
             write_table(nxt, path)

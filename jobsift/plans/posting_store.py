@@ -1,7 +1,8 @@
 """A postings table kept as a stored table and the changes that merged runs made to it.
 
-Every merge applies some runs, in order, on top of those applied before, and writes only what it changed: the
-postings it touched and the newest date of every (title, location) pair they entered. A ledger lists the
+Every merge applies some runs, in order, on top of those applied before, and writes only the postings it
+touched. The newest date of every (title, location) pair they entered follows when it is asked for, by a later
+merge or by a user. A ledger lists the
 merges that make up the current table, with their runs. When runs are merged again, the merges that still
 stand at the start of the order are kept, and only the runs after them are read and merged. A run whose pages
 changed, or that now belongs earlier, thus takes the later runs with it; a run at the end is merged alone.
@@ -77,17 +78,15 @@ class PostingStore:
             write_table(ledger, attempt_path(f"{self.folder}/ledger", max(versions, default=-1) + 1))
 
     def _apply(self, folder: str, run_ids: list[int], pages: DataFrame, earlier: list[str]) -> None:
-        merge = OrderedMerge(
-            self.spark,
-            f"{self.folder}/{folder}",
-            run_ids,
-            lambda keys: self._known(keys, earlier),
-            lambda searches: self._marks(earlier).join(searches.select(*PAIR).distinct(), PAIR, "left_semi"),
-        )
+        def marks(searches: DataFrame) -> DataFrame:
+            if not earlier:
+                return I.marks(self.jobs.select(*STATE_COLUMNS), searches)
+            return self._marks(earlier).join(searches.select(*PAIR).distinct(), PAIR, "left_semi")
+
+        merge = OrderedMerge(self.spark, f"{self.folder}/{folder}", run_ids, lambda keys: self._known(keys, earlier), marks)
         merge.stage(pages)
         admitted = merge.passes()
         write_once(self.spark, f"{self.folder}/{folder}/changes", lambda: merge.changes(admitted))
-        write_once(self.spark, f"{self.folder}/{folder}/marks", lambda: merge.entered_marks(admitted))
 
     def _parts(self, name: str, folders: list[str]) -> list[DataFrame]:
         """The tables ``name`` of some merges, with the merge's ``place``."""
@@ -103,7 +102,11 @@ class PostingStore:
         return rows.groupBy("jobkey").agg(F.max_by(state, "place").alias("state")).select("jobkey", "state.*")
 
     def _marks(self, folders: list[str]) -> DataFrame:
+        """The newest date of every pair after some merges, from those each one entered."""
         stored = write_once(self.spark, f"{self.folder}/stored_marks", lambda: I.marks(self.jobs.select(*STATE_COLUMNS)))
+        for folder in folders:
+            merge = OrderedMerge(self.spark, f"{self.folder}/{folder}")
+            write_once(self.spark, f"{merge.work_dir}/marks", lambda merge=merge: merge.entered_marks(merge.passes()))
         parts = [part.select(*PAIR, "mark") for part in self._parts("marks", folders)]
         marks = reduce(DataFrame.unionByName, parts, self.spark.read.parquet(stored))
         return marks.groupBy(*PAIR).agg(F.max("mark").alias("mark"))
@@ -118,6 +121,8 @@ class PostingStore:
         if not folders:
             return self.jobs.limit(0).drop("html_posting").withColumn("stored", F.lit(True))
         rows = reduce(DataFrame.unionByName, self._parts("changes", folders))
+        if len(folders) == 1:
+            return rows.drop("place")
         grown = ["search_title", "search_location"]
         given = [column for column in rows.columns if column not in ("jobkey", "stored", "place", *grown)]
         # Later merges find the posting stored, so its other columns are those of the first one.
@@ -134,7 +139,12 @@ class PostingStore:
     def table(self) -> DataFrame:
         """The current postings table, written whole to a new folder once for each version."""
         version = max(committed_versions(self.spark, f"{self.folder}/ledger"), default=-1) + 1
-        changes = f"{self.folder}/changes/{version:06d}"
-        changed = lambda: self.spark.read.parquet(write_once(self.spark, changes, self.changes))
-        path = write_once(self.spark, f"{self.folder}/jobs/{version:06d}", lambda: with_changes(self.jobs, changed()))
-        return read_jobs_at(self.spark, path)
+
+        def whole() -> DataFrame:
+            changes = self.changes()
+            if len(self.merges()) != 1:
+                path = write_once(self.spark, f"{self.folder}/changes/{version:06d}", lambda: changes)
+                changes = self.spark.read.parquet(path)
+            return with_changes(self.jobs, changes)
+
+        return read_jobs_at(self.spark, write_once(self.spark, f"{self.folder}/jobs/{version:06d}", whole))

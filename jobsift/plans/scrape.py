@@ -13,12 +13,26 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobsift.functions.geo import DEFAULT_RADIUS
+from jobsift.functions.titles import ML_SEARCH_TITLE
 from jobsift.operators import ingest as I
+from jobsift.operators.analysis import analysis_input, degree_metro_counts, metro_or_others
+from jobsift.operators.locations import DEFAULT_COUNTRY, country_locations
+from jobsift.operators.metros import assign_nearest_metro
+from jobsift.plans.enrich import enrich_table
 from jobsift.plans.ordered_merge import STATE_COLUMNS, OrderedMerge, with_changes
 from jobsift.plans.posting_store import LandedRun, PostingStore
 from jobsift.session import new_work_dir
 from jobsift.sources.snapshots import attempt_path, committed_versions, write_once
-from jobsift.sources.tables import read_jobs, read_jobs_at, read_pages, read_responses, read_runs
+from jobsift.sources.tables import (
+    read_gazetteer,
+    read_jobs,
+    read_jobs_at,
+    read_metros,
+    read_pages,
+    read_responses,
+    read_runs,
+)
 
 log = logging.getLogger(__name__)
 
@@ -210,10 +224,11 @@ def scrape_task(
     under ``work_dir``; the backlog size is logged before labelling. A restart with the same
     ``work_dir`` resumes, and finishes only what is still pending.
     """
-    from jobsift.plans.enrich import enrich_table
-
     work_dir = work_dir or new_work_dir(spark, "scrape_task")
-    responses = landed_searches(spark, base_dir, title, locations)
+    return _merge_and_label(spark, base_dir, work_dir, landed_searches(spark, base_dir, title, locations))
+
+
+def _merge_and_label(spark: SparkSession, base_dir: str, work_dir: str, responses: DataFrame) -> DataFrame:
     order = run_order(responses, read_runs(spark, base_dir))
     merged, merge, admitted = ingest_in_order(spark, read_jobs(spark, base_dir), responses, order, f"{work_dir}/ingest")
     log.info("quarantined searches are under %s/ingest/quarantine", work_dir)
@@ -223,3 +238,52 @@ def scrape_task(
     if done:
         return read_jobs_at(spark, done[0])
     return enrich_table(spark, merged, read_pages(spark, base_dir), attempt_path(f"{work_dir}/jobs", 0))
+
+
+def scrape_command(
+    spark: SparkSession,
+    base_dir: str,
+    work_dir: str | None = None,
+    title: str = ML_SEARCH_TITLE,
+    locations: list[str] | None = None,
+) -> DataFrame:
+    """The scrape command for one title: merge what its searches found, then label all pending postings.
+
+    Without ``locations``, the searches of every United States location count. Works like ``scrape_task``.
+    """
+    responses = landed_searches(spark, base_dir, title, locations or None)
+    if not locations:
+        country = country_locations(read_gazetteer(spark, base_dir), DEFAULT_COUNTRY)
+        responses = responses.join(country.select(F.col("location").alias("search_location")), "search_location", "left_semi")
+    return _merge_and_label(spark, base_dir, work_dir or new_work_dir(spark, "scrape_command"), responses)
+
+
+def missed_postings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Postings that searches returned but no merge took in, and whether a skipped search or the paging rule lost them."""
+    pages = I.distinct_pages(read_responses(spark, base_dir))
+    hits = I.with_posted_at(I.hits(pages)).where(F.col("jobkey").isNotNull())
+    skipped = I.search_problems(I.page_facts(pages)).select(*I.SEARCH_KEY, F.lit(True).alias("skipped"))
+    lost = hits.select(*I.SEARCH_KEY, "jobkey", "posted_at").join(skipped, I.SEARCH_KEY, "left").groupBy("jobkey").agg(
+        F.count("*").alias("hits"),
+        F.max("posted_at").alias("newest_posted_at"),
+        F.when(F.count("skipped") == F.count("*"), "skipped").otherwise("not_admitted").alias("reason"),
+    )
+    kept = read_jobs(spark, base_dir).select("jobkey").unionByName(merged_store(spark, base_dir).changes().select("jobkey"))
+    return lost.join(kept, "jobkey", "left_anti")
+
+
+def report_changes(
+    spark: SparkSession, base_dir: str, title: str = ML_SEARCH_TITLE, radius: float = DEFAULT_RADIUS
+) -> DataFrame:
+    """The analyse report of one title before and after a scrape: postings per label and metro, 0 where there are none."""
+    columns = ["jobkey", "jobtitle", "latitude", "longitude", "degree_classification", "search_title", "finished_processing"]
+    tables = {"n_before": read_jobs(spark, base_dir), "n_after": scrape_task(spark, base_dir)}
+    tables = {name: jobs.select(*columns) for name, jobs in tables.items()}
+    # Finished postings stay finished, so the later table lacks the title only if both do.
+    analysis_input(tables["n_after"], title)
+    reports = []
+    for name, jobs in tables.items():
+        postings = assign_nearest_metro(analysis_input(jobs, title, check=False), read_metros(spark, base_dir), radius)
+        reports.append(degree_metro_counts(metro_or_others(postings)).withColumnRenamed("n", name))
+    both = reports[0].join(reports[1], ["degree_classification", "metro"], "full")
+    return both.select("degree_classification", "metro", *[F.coalesce(name, F.lit(0)).alias(name) for name in tables])

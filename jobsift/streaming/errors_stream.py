@@ -1,9 +1,9 @@
 """Quarantine of refused searches and unreadable hit dates while landed pages arrive.
 
-Pages are de-duplicated by (run_id, request_ord, result_start) in streaming state, so a page
-landing twice counts once; per search, the state keeps the first error page and the number of
-hits with unreadable dates. Each micro-batch writes the searches whose state changed and that
-must be skipped; the quarantine is the newest row of each search.
+Only pages with an error or an unreadable date reach the streaming state. It holds one entry for each search
+that has such pages, with the unreadable dates of each, so a page landing twice counts once and sound searches
+leave nothing behind. Each micro-batch writes the searches whose entry changed; the quarantine is the newest row
+of each search.
 """
 
 from __future__ import annotations
@@ -11,37 +11,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobsift.operators.ingest import PAGE_KEY, SEARCH_KEY, bad_dates
+from jobsift.operators.ingest import SEARCH_KEY, page_facts
 from jobsift.session import new_work_dir
 from jobsift.sources.snapshots import attempt_path, committed_versions, write_table
 from jobsift.streaming.common import arriving, run_batches
 
 
 def search_state(pages: DataFrame) -> DataFrame:
-    """Per search, from de-duplicated pages: first error page and unreadable-date hit count."""
-    facts = pages.select(
-        *SEARCH_KEY,
-        "search_title",
-        "search_location",
-        F.when(F.col("error").isNotNull(), F.struct("result_start", "error")).alias("_err"),
-        bad_dates(F.col("results.date")).alias("_bad"),
-    )
+    """Per search with problems: its first error page and the unreadable dates of each of its pages."""
+    facts = page_facts(pages).where(F.col("error").isNotNull() | (F.col("bad_hits") > 0))
     return facts.groupBy(*SEARCH_KEY).agg(
         F.min("search_title").alias("search_title"),
         F.min("search_location").alias("search_location"),
-        F.min("_err").alias("_first_error"),
-        F.sum("_bad").cast("bigint").alias("bad_hits"),
+        F.min(F.when(F.col("error").isNotNull(), F.struct("result_start", "error"))).alias("first_error"),
+        F.collect_set(F.struct("result_start", "bad_hits")).alias("bad_pages"),
     )
 
 
 def as_quarantine(state: DataFrame) -> DataFrame:
-    return state.where(F.col("_first_error").isNotNull() | (F.col("bad_hits") > 0)).select(
+    return state.select(
         *SEARCH_KEY,
         "search_title",
         "search_location",
-        F.when(F.col("_first_error").isNotNull(), F.lit("error")).otherwise(F.lit("bad_date")).alias("reason"),
-        F.col("_first_error.error").alias("error"),
-        "bad_hits",
+        F.when(F.col("first_error").isNotNull(), F.lit("error")).otherwise(F.lit("bad_date")).alias("reason"),
+        F.col("first_error.error").alias("error"),
+        F.aggregate("bad_pages", F.lit(0).cast("long"), lambda total, page: total + page["bad_hits"]).alias("bad_hits"),
     )
 
 
@@ -61,7 +55,7 @@ def response_errors_stream(
     """Quarantine searches as their pages arrive in ``base_dir``; returns the final quarantine."""
     work_dir = work_dir or new_work_dir(spark, "response_errors_stream")
     root = f"{work_dir}/quarantine"
-    pages = arriving(spark, base_dir, "search_responses", max_files_per_trigger).dropDuplicates(PAGE_KEY)
+    pages = arriving(spark, base_dir, "search_responses", max_files_per_trigger)
 
     def each_batch(updated: DataFrame, batch_id: int) -> None:
         if batch_id in committed_versions(spark, root):

@@ -15,6 +15,8 @@ JOBS = {
     "counts_with_totals": analyse.counts_with_totals,
     "degree_report": analyse.degree_report,
     "bar_series": analyse.bar_series,
+    "degree_trend": analyse.degree_trend,
+    "map_tiles": analyse.map_tiles,
     "map_series": analyse.map_series,
     "outside_map_series": analyse.outside_map_series,
     "all_titles_degree_report": analyse.all_titles_degree_report,

@@ -71,6 +71,21 @@ def test_worked_example(spark, scratch_dir):
     assert again.exceptAll(first).count() == 0 and first.exceptAll(again).count() == 0
 
 
+def test_summary_counts_admitted_pages_of_skipped_searches(spark, scratch_dir):
+    # Made-up pages for the test: the second search has an unreadable date on an admitted page.
+    broken = hit("k7", 500)[:5] + ("no date",) + hit("k7", 500)[6:]
+    pages = [
+        (1, 0, "ml", "A", 0, 2, None, at(1000), [hit("k5", 150), hit("k4", 120)]),
+        (1, 1, "ml", "B", 0, 2, None, at(1001), [hit("k6", 140), broken]),
+        (1, 2, "ml", "C", 0, None, "refused", at(1002), None),
+    ]
+    spark.createDataFrame([stored("k1", 100, ["ml"], ["A"])], schemas.JOBS).write.parquet(f"{scratch_dir}/jobs.parquet")
+    spark.createDataFrame(pages, schemas.SEARCH_RESPONSES).write.parquet(f"{scratch_dir}/search_responses.parquet")
+    runs = spark.createDataFrame([(1, "scrape", "ml", ["A", "B", "C"], at(999), False)], schemas.SEARCH_RUNS)
+    runs.write.parquet(f"{scratch_dir}/search_runs.parquet")
+    assert [tuple(row) for row in scrape.ingest_run_summary(spark, scratch_dir).collect()] == [(1, 3, 2, 3, 2, 2, 2, 0)]
+
+
 def test_keys_stay_unique_and_provenance_only_grows(spark, sf001, scratch_dir):
     before = read_jobs(spark, sf001)
     after = scrape.incremental_ingest(spark, sf001, work_dir=f"{scratch_dir}/w")

@@ -112,24 +112,22 @@ def test_a_later_call_merges_only_the_runs_from_the_first_new_one_on(spark, sf00
         land(runs)
         store = scrape.merged_store(spark, base, work)
         merged.append([[run.run_id for run in applied] for _, applied in store.merges()])
+        if len(merged) == 2:
+            two_steps, marks_after_two = store.table(), store.marks()
     first = [run for run in order[:-1] if run != late]
     assert merged == [[first], [first, order[-1:]], [order]]
     cols, want = _as_rows(ingestref.incremental(sf001)[0])
     assert normalise(store.table().select(*cols).collect()) == normalise(want)
     recounted = marks(store.table())
     assert recounted.exceptAll(store.marks()).count() == 0 and store.marks().exceptAll(recounted).count() == 0
-    land([run for run in order[:-1] if run != late])
-    scrape.merged_store(spark, base, f"{scratch_dir}/second")
     land([run for run in order if run != late])
-    two_steps = scrape.merged_store(spark, base, f"{scratch_dir}/second")
-    at_once = scrape.merged_store(spark, base, f"{scratch_dir}/third")
-    assert [len(store.merges()) for store in (two_steps, at_once)] == [2, 1]
-    assert normalise(two_steps.table().collect()) == normalise(at_once.table().collect())
-    assert normalise(two_steps.marks().collect()) == normalise(marks(at_once.table()).collect())
+    at_once = scrape.merged_store(spark, base, f"{scratch_dir}/second").table()
+    assert normalise(two_steps.collect()) == normalise(at_once.collect())
+    assert normalise(marks_after_two.collect()) == normalise(marks(at_once).collect())
     # Provenance is sent to the bodies, not the other way round.
     from jobsift.plans.ordered_merge import with_changes
 
-    changes = spark.read.parquet(f"{scratch_dir}/second/changes/*/*")
+    changes = spark.read.parquet(f"{work}/changes/*/*")
     plan = with_changes(read_jobs(spark, base), changes)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
