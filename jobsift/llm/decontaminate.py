@@ -1,15 +1,16 @@
 """Benchmark decontamination: find test items inside training documents.
 
 The test items form a small BM25 index. Every training document is read in overlapping passages,
-long enough that any item lies whole in one of them, and each passage is a query. Scores are given
-as a part of the item's own best score, so one threshold suits short and long items. Block-max WAND
-retrieves every item above it: items stand in blocks, and the most that each term can add within a
-block tells which blocks, and which items of the others, need no look. Items found are then
+long enough that any item lies whole in one of them, and each passage is a query. Block-max WAND
+retrieves every item above a threshold: items stand in blocks, and the most that each term can add
+within a block tells which blocks, and which items of the others, need no look. Items found are then
 verified: most of the question's five-word shingles must stand in the passage, and most of the
-answer's.
+answer's. An item's threshold is the least score that a passage can have and still pass that test, so
+the scores save work and decide nothing.
 
 The index goes to the documents, which are never shuffled. It holds a bounded number of items; a
-larger benchmark is searched in several blocks.
+larger benchmark is searched one part after another. Word frequencies and lengths are those of the
+whole benchmark, so its parts give the same answers as one index would.
 """
 
 from __future__ import annotations
@@ -17,49 +18,82 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
-from jobsift.llm.columns import table
+from jobsift.llm.columns import free_name, stored, table
 from jobsift.llm.words import distinct, shingles, word_hashes
 
 K1, B = 1.2, 0.75
-MIN_SCORE = 0.7
 MIN_OVERLAP = 0.75
 SHINGLE_WORDS = 5
 ITEMS_PER_BLOCK, MOST_BLOCKS = 8, 128
 ITEMS_AT_ONCE = 5000
 ROUNDING = 1e-5
+MAX_HASH = (1 << 64) - 1
 
 FOUND = "array<struct<item_id: bigint, score: double, question_overlap: double, answer_overlap: double>>"
 
 
+@dataclass
+class Benchmark:
+    """What scores need to know of all items: their number, lengths, and how many ``holders`` each word has."""
+
+    items: int
+    mean_words: float
+    longest: int
+    holders: dict[int, int] | None
+
+
+def least_score(adds: np.ndarray, parts: tuple[np.ndarray, np.ndarray]) -> float:
+    """A bound below the score of every passage that has MIN_OVERLAP of both parts' shingles.
+
+    ``adds`` is what each distinct word adds to the item's score of 1. A passage that lacks some words of a part
+    lacks as many of its shingles at least: those that begin with one before a shingle that is there, and those
+    that end with one after it. Where shingles repeat, one may stand for two words.
+    """
+    missing = 0
+    for part in parts:
+        found = shingles(part, SHINGLE_WORDS)
+        different = len(distinct(found))
+        missing += math.floor((1 - MIN_OVERLAP) * different) * (1 if different == len(found) else 2)
+    kept = np.sort(adds)[: max(1, len(adds) - missing)]
+    return float(kept.sum())
+
+
 class ItemIndex:
     """Postings of (item, part of the item's best score), in blocks of items."""
 
-    def __init__(self, items: list[tuple[int, str, str | None]]):
+    def __init__(self, items: list[tuple[int, str, str | None]], whole: Benchmark | None = None):
         texts = [(item, word_hashes(question), word_hashes(answer)) for item, question, answer in items]
         texts = [x for x in texts if len(x[1])]
         self.ids = [item for item, _, _ in texts]
         self.parts = [(question, answer) for _, question, answer in texts]
         words = [np.concatenate([question, answer]) for _, question, answer in texts]
-        self.longest = max(map(len, words), default=0)
-        mean = sum(map(len, words)) / max(1, len(words))
         counted = [np.unique(x, return_counts=True) for x in words]
         self.terms, df = np.unique(np.concatenate([x[0] for x in counted] or [np.zeros(0, np.uint64)]), return_counts=True)
-        idf = np.log(1 + (len(words) - df + 0.5) / (df + 0.5))
+        whole = whole or Benchmark(len(words), sum(map(len, words)) / max(1, len(words)), max(map(len, words), default=0), None)
+        if whole.holders is not None:
+            df = np.array([whole.holders[term] for term in self.terms.tolist()])
+        self.longest = whole.longest
+        idf = np.log(1 + (whole.items - df + 0.5) / (df + 0.5))
         # Items stand in blocks; for each term and block, its postings there and the most one of them adds.
         blocks = max(1, math.ceil(len(words) / self.block_items(len(words))))
         self.best = np.zeros((len(self.terms), blocks), dtype=np.float32)
         self.postings: dict[tuple[int, int], list] = defaultdict(list)
+        self.least = []
         for item, (terms, n) in enumerate(counted):
             at = np.searchsorted(self.terms, terms)
-            adds = idf[at] * n * (K1 + 1) / (n + K1 * (1 - B + B * len(words[item]) / mean))
+            adds = idf[at] * n * (K1 + 1) / (n + K1 * (1 - B + B * len(words[item]) / whole.mean_words))
+            adds /= adds.sum()
+            self.least.append(least_score(adds, self.parts[item]))
             block = item // self.block_items(len(words))
-            for term, part in zip(at.tolist(), (adds / adds.sum()).tolist(), strict=True):
+            for term, part in zip(at.tolist(), (adds / self.least[item]).tolist(), strict=True):
                 self.postings[block, term].append((item, part))
                 self.best[term, block] = max(self.best[term, block], part)
 
@@ -74,13 +108,17 @@ class ItemIndex:
         at = np.minimum(np.searchsorted(self.terms, words), len(self.terms) - 1)
         return np.where(self.terms[at] == words, at, -1)
 
-    def search(self, terms: np.ndarray, least: float) -> list[tuple[int, float]]:
-        """Every item whose score for the distinct query ``terms`` is at least ``least``."""
+    def search(self, terms: np.ndarray) -> list[tuple[int, float]]:
+        """Every item that reaches its threshold for the distinct query ``terms``, with its score.
+
+        Postings are divided by the threshold, so all items share the threshold 1. Scores are parts of the
+        item's best score.
+        """
         found = []
-        for block in np.flatnonzero(self.best[terms].sum(0) >= least - ROUNDING).tolist():
+        for block in np.flatnonzero(self.best[terms].sum(0) >= 1 - ROUNDING).tolist():
             inside = [(self.postings[block, t], float(self.best[t, block])) for t in terms.tolist() if self.best[t, block]]
-            found += self._search_block(inside, least - ROUNDING)
-        return found
+            found += self._search_block(inside, 1 - ROUNDING)
+        return [(item, score * self.least[item]) for item, score in found]
 
     @staticmethod
     def _search_block(lists: list[tuple[list, float]], least: float) -> list[tuple[int, float]]:
@@ -130,7 +168,7 @@ def leaks_in(text: str | None, index: ItemIndex) -> list[tuple[int, float, float
     for start in range(0, max(1, len(words) - step), step):
         inside = distinct(terms[start : start + 2 * step])
         passage = words[start : start + 2 * step]
-        for item, score in index.search(inside[inside >= 0], MIN_SCORE):
+        for item, score in index.search(inside[inside >= 0]):
             question, answer = (overlap(part, passage) for part in index.parts[item])
             if question >= MIN_OVERLAP and answer >= MIN_OVERLAP:
                 best = found.get(index.ids[item], (0, 0.0, 0.0, 0.0))
@@ -156,14 +194,31 @@ def with_leaks(documents: DataFrame, items: DataFrame, column: str = "leaks") ->
     for. Items without an id or without words are left out. Null and empty texts contain nothing;
     without items nothing is found. Repeated rows stay.
     """
-    items = items.select(F.col("item_id").cast("long"), "question", "answer").where("item_id is not null")
-    blocks = max(1, math.ceil(items.count() / ITEMS_AT_ONCE))
-    found = []
-    for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("item_id", "question"), F.lit(blocks)) == block).distinct().collect()
-        index = ItemIndex(sorted(((x[0], x[1] or "", x[2]) for x in part), key=lambda x: (x[0], x[1])))
-        found.append(leak_finder(index)(F.col("text")))
-    return documents.withColumn(column, F.concat(*found))
+    items = items.select(F.col("item_id").cast("long"), "question", "answer").where("item_id is not null").distinct()
+    items = stored(items.withColumn("words", F.concat(_hashes("question"), _hashes("answer"))), "benchmark-items")
+    items = items.where(_hashes("question") != F.array().cast("array<long>"))
+    size = F.size("words")
+    count, mean, longest = items.agg(F.count("*"), F.avg(size), F.max(size)).first()
+    holders = items.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
+    holders = stored(holders, "benchmark-words")
+    parts = max(1, math.ceil(count / ITEMS_AT_ONCE))
+    found = free_name(documents, "leaks_found")
+    documents = documents.withColumn(found, F.array().cast(FOUND))
+    for number in range(parts):
+        part = items.where(F.pmod(F.xxhash64("item_id", "question"), F.lit(parts)) == number)
+        words = part.select(F.explode("words").alias("word")).distinct().join(holders, "word").collect()
+        whole = Benchmark(count, mean or 0.0, longest or 0, {row["word"] & MAX_HASH: row["count"] for row in words})
+        texts = sorted((row.item_id, row.question or "", row.answer) for row in part.drop("words").collect())
+        leaks = leak_finder(ItemIndex(texts, whole))(F.col("text"))
+        documents = documents.withColumn(found, F.concat(found, leaks))
+        if parts > 1:  # so that one part's index is held at a time
+            documents = stored(documents, "searched-documents")
+    return documents.withColumn(column, F.array_sort(found)).drop(found)
+
+
+@F.pandas_udf(ArrayType(LongType()))
+def _hashes(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda text: word_hashes(text).view(np.int64))
 
 
 def benchmark_items(benchmark: DataFrame) -> DataFrame:

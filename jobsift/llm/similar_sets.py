@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobsift.llm.columns import stored, table
+from jobsift.llm.columns import free_name, stored, table
 from jobsift.llm.components import components
 from jobsift.llm.words import distinct, mix, shingles, word_hashes
 
@@ -255,13 +255,19 @@ def similar_documents(documents: DataFrame) -> DataFrame:
 
 
 def one_of_each(documents: DataFrame) -> DataFrame:
-    """``documents`` without those similar to another with a smaller doc_id, through any chain of links.
+    """``documents`` with one row of each group of similar texts, linked directly or through others.
 
-    Of rows that share a doc_id one is kept; rows without a doc_id all stay.
+    The row with the smallest ``doc_id`` stays. Rows are told apart by ``doc_id`` and ``text`` together, so
+    unrelated texts that share a doc_id both stay, and a repeated row stays once. Rows without a doc_id come
+    last, and texts without words are similar to none. An empty table stays empty.
     """
-    kept = similar_documents(documents).where("doc_id = component_id").select(F.col("doc_id").alias("kept_doc_id")).distinct()
-    kept = documents.join(kept, F.col("doc_id") == F.col("kept_doc_id"), "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(documents.where("doc_id is null"))
+    row = free_name(documents, "document_row")
+    documents = documents.withColumn(row, F.xxhash64("doc_id", "text"))
+    groups = similar_documents(documents.select(F.col(row).alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias(row), "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row))
+    kept = documents.select(row, "doc_id").join(groups, row).groupBy("component_id").agg(first[row].alias(row))
+    return documents.join(kept.select(row), row, "left_semi").dropDuplicates([row]).drop(row)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -181,4 +181,4 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How often each document goes into a mix of 150% of the corpus, its sources weighted 5, 2, 1."""
     mixed = mix_sources(table(spark, folder, "documents").select("doc_id", "source", "text"))
     taken = (F.col("size") * F.col("copies")).alias("taken")
-    return mixed.select("doc_id", "source", "size", "source_size", "target", taken, "copies")
+    return mixed.select("doc_id", "size", "source_size", "target", taken, "source", "copies")

@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from jobsift.llm import decontaminate
 from jobsift.llm.components import components
 from jobsift.llm.decontaminate import with_leaks
 from jobsift.llm.language import language_of, learn_prototypes
@@ -18,6 +19,7 @@ from jobsift.llm.shards import shard_documents
 from jobsift.llm.similar_sets import one_of_each, similar_documents
 from jobsift.llm.source_mix import mix_sources
 from jobsift.llm.url_rules import judge_urls
+from jobsift.llm.words import word_hashes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 COLUMNS = "doc_id long, text string, source string, size string, shard string, cleaning_note string"
@@ -194,6 +196,40 @@ def test_leaks_need_question_and_answer(spark):
     assert all(r.leaks == [] for r in with_leaks(table, items.limit(0)).collect())
 
 
+def cut_items():
+    """Items of many lengths, some with repeated words, and texts that quote a part of each."""
+    draw = random.Random(12)
+    common = prose(70, 40).split()
+    items, texts = [], []
+    for k in range(150):
+        words = [draw.choice(common) if draw.random() < 0.5 else f"r{draw.randrange(10**6)}" for _ in range(draw.randint(3, 60))]
+        words = words[:4] * draw.randint(2, 4) + words if k % 10 == 0 else words
+        items.append((k, " ".join(words), None if k % 3 else prose(k + 300, draw.randint(1, 9))))
+        kept = words[round(len(words) * draw.choice([0, 0, 0.1, 0.2])) :][: round(len(words) * draw.choice([0.7, 0.8, 0.85, 1]))]
+        texts.append(f"{prose(k + 600, 50)} {' '.join(kept)} {items[-1][2] or ''} {prose(k + 900, 50)}")
+    return items, texts
+
+
+def test_leaks_equal_the_overlap_check_of_every_item(spark, monkeypatch):
+    items, texts = cut_items()
+    index = decontaminate.ItemIndex(items)
+    expected = {}
+    for doc_id, text in enumerate(texts):
+        words, step = word_hashes(text), index.longest
+        passages = [words[start : start + 2 * step] for start in range(0, max(1, len(words) - step), step)]
+        passes = lambda parts: any(all(decontaminate.overlap(part, x) >= 0.75 for part in parts) for x in passages)
+        expected[doc_id] = [item for item, parts in zip(index.ids, index.parts) if passes(parts)]
+    assert 50 < sum(map(len, expected.values())) < 150
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    asked = spark.createDataFrame(items, "item_id long, question string, answer string")
+    at_once = {r.doc_id: r.leaks for r in with_leaks(table, asked).collect()}
+    assert {doc_id: [x.item_id for x in leaks] for doc_id, leaks in at_once.items()} == expected
+    monkeypatch.setattr(decontaminate, "ITEMS_AT_ONCE", 60)
+    in_parts = {r.doc_id: r.leaks for r in with_leaks(table, asked).collect()}
+    rounded = lambda found: {d: [(x.item_id, round(x.score, 6), x.question_overlap) for x in leaks] for d, leaks in found.items()}
+    assert rounded(in_parts) == rounded(at_once)
+
+
 def test_language_of_held_out_texts(spark):
     letters = {"aa": "abcde", "bb": "vwxyzé"}
     make = lambda lang, k: " ".join("".join(random.Random(k * 99 + i).choices(letters[lang], k=5)) for i in range(12))
