@@ -7,6 +7,8 @@ or a restart costs one stage at most. All but the last return the columns of the
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,34 +20,65 @@ from jobsift.llm.similar_sets import one_of_each
 from jobsift.llm.source_mix import mix_sources
 
 
+READ = ("doc_id", "text", "source")
+
+
+def keep_columns(documents: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``step`` leaves of the ``documents``, with their own columns and no others.
+
+    The step sees only the columns of READ and one with all the others in it, so whatever it adds can't
+    replace a column that has the same name.
+    """
+    others = F.struct(F.lit(None).alias("none"), *[f"`{name}`" for name in documents.columns if name not in READ])
+    left = step(documents.select(*READ, others.alias("carried")))
+    return left.select(*[F.col(name) if name in READ else F.col("carried")[name].alias(name) for name in documents.columns])
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Remove failing lines, and documents that are junk or lose too much text."""
-    # Exploding a list of one or none keeps the verdict and the text from being worked out twice.
-    passing = F.filter(F.array("cleaning"), lambda cleaning: cleaning["kept"])
-    kept = clean_documents(docs).withColumn("cleaning", F.explode(passing))
-    kept = kept.withColumn("text", F.col("cleaning.clean_text")).drop("cleaning")
+    """Remove failing lines, and documents that are junk or lose too much text.
+
+    Each row is judged by itself; a null or empty text is removed. ``n_chars``, if present, follows the text.
+    """
+
+    def clean(documents: DataFrame) -> DataFrame:
+        # Exploding a list of one or none keeps the verdict and the text from being worked out twice.
+        passing = F.filter(F.array("cleaning"), lambda cleaning: cleaning["kept"])
+        kept = clean_documents(documents).withColumn("cleaning", F.explode(passing))
+        return kept.withColumn("text", F.col("cleaning.clean_text"))
+
+    kept = keep_columns(docs, clean)
     return kept.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else kept
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return one_of_each(docs)
+    """Keep one document of each group of near copies.
+
+    A repeated row stays once; unrelated texts that share a doc_id both stay, and so do texts without words.
+    """
+    return keep_columns(docs, one_of_each)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Remove documents that contain a benchmark item."""
-    searched = with_leaks(docs, benchmark_items(table(spark, folder, "benchmark")), "found_leaks")
-    return searched.where(F.size("found_leaks") == 0).drop("found_leaks")
+    """Remove documents that contain a benchmark item; null and empty texts contain none."""
+    items = benchmark_items(table(spark, folder, "benchmark"))
+    return keep_columns(docs, lambda documents: with_leaks(documents, items).where(F.size("leaks") == 0))
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take each document as often as its source's weight asks for: not at all, once or twice."""
-    mixed = mix_sources(docs).where("copies > 0")
-    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    """Take each document as often as its source's weight asks for: not at all, once or twice.
+
+    Rows equal in doc_id, source and text are taken equally often. A null source is one of its own.
+    """
+    copies = lambda mixed: mixed.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return keep_columns(docs, lambda documents: copies(mix_sources(documents)))
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place the documents in eight shards of nearly equal bytes."""
+    """Place the documents in eight shards of nearly equal bytes, equal texts together.
+
+    Adds ``size``, ``text_crc32``, ``shard`` and ``slot``, which replace columns of these names. Null and empty
+    texts are placed like others.
+    """
     return shard_documents(docs)
 
 
