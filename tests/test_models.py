@@ -44,6 +44,22 @@ def test_relevance_model_ranks_true_titles_above_chance_on_held_out_postings(spa
     assert mean > 1.0
 
 
+def test_relevance_model_names_the_search_of_held_out_postings(spark, sf001):
+    right, usual = relevance_model.held_out_accuracy(read_jobs(spark, sf001))
+    assert right > 0.9 and right > usual + 0.2
+
+
+def test_a_posting_does_not_speak_for_itself(spark):
+    # Made-up postings for the test.
+    known = [(f"k{i}", title, [title]) for i, title in enumerate(["data engineer", "nurse"] * 5)]
+    table = spark.createDataFrame([*known, ("alone", "nurse", ["data engineer"])], "jobkey string, jobtitle string, search_title array<string>")
+    pairs = relevance_model.posting_pairs(table)
+    counted = {r.jobkey: r.relevance for r in relevance_model.score_pairs(relevance_model.fit_relevance_model(table), pairs, counted=True).collect()}
+    others = relevance_model.fit_relevance_model(table.where("jobkey != 'alone'"))
+    apart = relevance_model.score_pairs(others, pairs.where("jobkey = 'alone'")).first().relevance
+    assert abs(counted["alone"] - apart) < 1e-9 and apart < 1 < counted["k0"]
+
+
 def test_relevance_model_scores_every_pair(spark):
     # Made-up postings for the test: one has no title, one was found by a search that training never saw.
     known = [(f"k{i}", title, [title]) for i, title in enumerate(["data engineer", "nurse"] * 10)]
