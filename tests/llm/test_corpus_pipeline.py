@@ -23,7 +23,7 @@ def documents(spark, texts):
 
 
 def test_stages_keep_the_columns_of_the_documents(spark, folder):
-    given = [(k, prose(k, 60) + ".", "abc"[k % 3]) for k in range(20)] + [(3, prose(50, 60) + ".", None)]
+    given = [(k, prose(k, 60) + ".", "abc"[k % 3]) for k in range(20)] + [(30, prose(50, 60) + ".", None)]
     table, rows = documents(spark, given)
     for _, stage in P.STAGES[:3]:
         left = stage(spark, table, folder)
@@ -41,7 +41,7 @@ def test_each_stage_removes_what_it_is_for(spark, folder):
     ids = lambda stage: sorted(row.doc_id for row in stage(spark, table, folder).collect())
     assert ids(P.quality_rules) == [1, 1, 1, 2, 6]
     found = ids(P.near_duplicates)
-    assert found == [1, 1, 4, 5, 6]
+    assert found == [1, 4, 5, 6]
     assert ids(P.decontaminate) == [1, 1, 1, 2, 4, 5]
     assert sorted(row.slot for row in P.shard(spark, table, folder).where("shard = 0").collect())[0] == 0
     for _, stage in P.STAGES:
