@@ -26,12 +26,12 @@ READ = ("doc_id", "text", "source")
 def keep_columns(documents: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """What ``step`` leaves of the ``documents``, with their own columns and no others.
 
-    The step sees only the columns of READ and one with all the others in it, so whatever it adds can't
+    The step sees the columns of READ by name and the others under numbered names, so whatever it adds can't
     replace a column that has the same name.
     """
-    others = F.struct(F.lit(None).alias("none"), *[f"`{name}`" for name in documents.columns if name not in READ])
-    left = step(documents.select(*READ, others.alias("carried")))
-    return left.select(*[F.col(name) if name in READ else F.col("carried")[name].alias(name) for name in documents.columns])
+    carried = {name: name if name in READ else f"carried_{i}" for i, name in enumerate(documents.columns)}
+    left = step(documents.select(*[F.col(f"`{name}`").alias(number) for name, number in carried.items()]))
+    return left.select(*[F.col(number).alias(name) for name, number in carried.items()])
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -53,7 +53,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near copies.
 
-    A repeated row stays once; unrelated texts that share a doc_id both stay, and so do texts without words.
+    Of rows that share a doc_id one stays; rows without a doc_id and texts without words are similar to none.
     """
     return keep_columns(docs, one_of_each)
 
