@@ -1,13 +1,16 @@
-"""Repeated passages, found by anchors that depend on the text around them alone.
+"""Repeated passages, found by content-defined chunking.
 
-Every run of ``reach`` neighbouring pieces of ``size`` bytes has its piece with the smallest hash as
-an anchor. A text of size + reach - 1 bytes therefore holds an anchor wherever it stands, and two
-documents that share such a text share the anchor. Each repeated anchor is then extended byte by
-byte to the true ends of the text it shares with its first occurrence (the first occurrence itself:
-with the last one). Only what is too short after that is left out.
+A gear hash rolls over the bytes of every text, and a chunk ends wherever the hash is the smallest
+within ``reach`` neighbouring places. That depends on the text nearby alone, so an insertion moves no
+boundary further on, and a passage that two documents share is cut the same way in both. Chunks are
+deduplicated by digest; texts are then read again only around the repeated ones.
 
-Only a hash, a document number and an offset are shuffled per anchor. Texts are read once more, for
-the few bytes around the ends of each chain of anchors.
+There, every run of whole words that just reaches the shortest length is looked up in the same way.
+What such runs cover is the passage, from its first word to its last. No occurrence is compared with
+a chosen other one, so it doesn't matter which documents hold the whole passage and which a part.
+
+Only a digest, a document number and a place are shuffled for a chunk. Digests that stand in a large
+share of the documents are spread over many tasks.
 """
 
 from __future__ import annotations
@@ -17,145 +20,177 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-from jobsift.llm.columns import bind, stored, table
-from jobsift.llm.words import SPACES, mix, power_table, utf8
+from jobsift.llm.columns import stored, table
+from jobsift.llm.words import mix, power_table, utf8
 
 MIN_PASSAGE_BYTES = 80
 PIECE_BYTES = 1 << 20
-
+# The gear hash forgets a byte after GEAR_BYTES more: each one shifts it by 64 / GEAR_BYTES bits.
+GEAR_BYTES = 16
+# Text without a space for this many bytes on both sides may be cut between any two letters.
+UNSPACED = 20
+# One document in SAMPLED tells which digests are widespread: those of one row in WIDESPREAD or more.
+SAMPLED, WIDESPREAD, SPREAD = 64, 1000, 64
+
+GEAR = mix(np.arange(1000, 1256, dtype=np.uint64))
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 BYTE_VALUES = mix(np.arange(5000, 5256, dtype=np.uint64))
-# Equal hashes are ordered by their scattered places, so that a long run of one letter has few anchors.
-PLACE_BITS = 21
-PLACE_MASK = np.uint64((1 << PLACE_BITS) - 1)
-SCATTER = 0x9E3779B1
-GATHER = np.uint64(pow(SCATTER, -1, 1 << PLACE_BITS))
-PLACES = np.arange(1 << PLACE_BITS, dtype=np.uint64) * np.uint64(SCATTER) & PLACE_MASK
-
-
-def anchors(data: bytes, size: int, reach: int) -> tuple[np.ndarray, np.ndarray]:
-    """Offset and hash of every anchor of ``data``: in ``reach`` neighbouring pieces of ``size`` bytes, one at least."""
-    places, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for offset in range(0, len(data) - size - reach + 2, PIECE_BYTES):
-        raw = np.frombuffer(data[offset : offset + PIECE_BYTES + size + reach - 2], dtype=np.uint8)
-        sums = np.zeros(len(raw) + 1, dtype=np.uint64)
-        np.cumsum(BYTE_VALUES[raw] * power_table(BASE, len(raw))[: len(raw)], out=sums[1:])
-        found = mix((sums[size:] - sums[:-size]) * power_table(BASE_INVERSE, len(raw))[: len(sums) - size])
-        least, span = found & ~PLACE_MASK | PLACES[: len(found)], 1
-        while span < reach:
-            step = min(span, reach - span)
-            least = np.minimum(least[:-step], least[step:])
-            span += step
-        least = least[np.append(True, least[1:] != least[:-1])]
-        at = ((least & PLACE_MASK) * GATHER & PLACE_MASK).astype(np.int64)
-        places.append(at + offset)
-        hashes.append(found[at].view(np.int64))
-    at, kept = np.unique(np.concatenate(places), return_index=True)
-    return at, np.concatenate(hashes)[kept]
-
-
-def _anchor_rows(batches: Iterator[pd.DataFrame], size: int, reach: int) -> Iterator[pd.DataFrame]:
+# Equal gear hashes are ordered by their scattered places, so that a long run of one letter has few boundaries.
+PLACE_MASK = np.uint64((1 << 21) - 1)
+PLACES = np.arange(1 << 21, dtype=np.uint64) * np.uint64(0x9E3779B1) & PLACE_MASK
+
+SPANS = "doc_id long, start long, bytes int, digest long"
+
+
+def gear_hash(raw: np.ndarray) -> np.ndarray:
+    """For each byte from the GEAR_BYTES-th on, the rolling hash of the GEAR_BYTES bytes that end with it."""
+    total, reach = GEAR[raw], 1
+    while reach < GEAR_BYTES:
+        shifted = total[:-reach] << np.uint64(reach * 64 // GEAR_BYTES)
+        total = total.copy()
+        total[reach:] += shifted
+        reach *= 2
+    return total[GEAR_BYTES - 1 :]
+
+
+def digests(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit digest of each ``raw[start:end]``."""
+    sums = np.zeros(len(raw) + 1, dtype=np.uint64)
+    np.cumsum(BYTE_VALUES[raw] * power_table(BASE, len(raw))[: len(raw)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * power_table(BASE_INVERSE, len(raw) + 1)[starts]).view(np.int64)
+
+
+def _of_neighbours(choose: np.ufunc, values: np.ndarray, reach: int) -> np.ndarray:
+    """The smallest or greatest of every ``reach`` neighbouring ``values``."""
+    span = 1
+    while span < reach:
+        step = min(span, reach - span)
+        values = choose(values[:-step], values[step:])
+        span += step
+    return values
+
+
+def boundaries(raw: np.ndarray, reach: int) -> np.ndarray:
+    """Places whose gear hash is the smallest of some ``reach`` neighbouring ones: one in any ``reach`` at least."""
+    ranks = gear_hash(raw)
+    ranks = ranks & ~PLACE_MASK | PLACES[: len(ranks)]
+    least = _of_neighbours(np.minimum, ranks, reach)
+    # No neighbourhood's smallest hash is above that of a place within it, so the greatest one tells.
+    around = np.pad(least, reach - 1)
+    return np.flatnonzero(_of_neighbours(np.maximum, around, reach) == ranks) + GEAR_BYTES
+
+
+def chunks(data: bytes, reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, length and digest of every chunk of ``data``, each with the bytes that set its first boundary."""
+    found = []
+    for offset in range(0, max(1, len(data)), PIECE_BYTES):
+        # The pieces overlap by so much that no chunk is lost between them.
+        raw = np.frombuffer(data[offset : offset + PIECE_BYTES + GEAR_BYTES + 4 * reach], dtype=np.uint8)
+        if len(raw) >= GEAR_BYTES + 2 * reach:
+            ends = boundaries(raw, reach)
+            starts, ends = ends[:-1] - GEAR_BYTES, ends[1:]
+            found.append(np.stack([starts + offset, ends - starts, digests(raw, starts, ends)]))
+    if not found:
+        return (np.zeros(0, np.int64),) * 3
+    return tuple(found[0] if len(found) == 1 else np.unique(np.concatenate(found, axis=1), axis=1))
+
+
+def word_runs(data: bytes, first: int, last: int, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, length and digest of the shortest runs of whole words of ``size`` bytes or more in ``data[first:last]``.
+
+    One begins with each word, and one ends with each word.
+    """
+    found = []
+    for at in range(first, last, PIECE_BYTES):
+        begin = max(0, at - size - 3 * UNSPACED)
+        raw = np.frombuffer(data[begin : min(last, at + PIECE_BYTES + size) + 3 * UNSPACED], dtype=np.uint8)
+        space = np.ones(len(raw) + 2 * UNSPACED, dtype=bool)
+        space[UNSPACED:-UNSPACED] = (raw == 32) | ((raw >= 9) & (raw <= 13))
+        spaces = np.append(0, np.cumsum(space))
+        unspaced = spaces[2 * UNSPACED :] == spaces[: len(raw) + 1]
+        unspaced[:-1] &= (raw & 0xC0) != 0x80
+        before, after = space[UNSPACED - 1 : len(raw) + UNSPACED], space[UNSPACED : len(raw) + UNSPACED + 1]
+        starts = np.flatnonzero(before & ~after | unspaced)
+        ends = np.flatnonzero(~before & after | unspaced)
+        starts, ends = starts[starts >= first - begin], ends[ends <= last - begin]
+        own = starts[(starts >= at - begin) & (starts < at - begin + PIECE_BYTES)]
+        nearest = np.searchsorted(ends, own + size)
+        own, nearest = own[nearest < len(ends)], nearest[nearest < len(ends)]
+        late = ends[(ends > at - begin) & (ends <= at - begin + PIECE_BYTES + size)]
+        latest = np.searchsorted(starts, late - size, side="right") - 1
+        late, latest = late[latest >= 0], latest[latest >= 0]
+        begins, stops = np.append(own, starts[latest]), np.append(ends[nearest], late)
+        found.append(np.stack([begins + begin, stops - begins, digests(raw, begins, stops)]))
+    return tuple(np.concatenate(found, axis=1)) if found else (np.zeros(0, np.int64),) * 3
+
+
+def _span_rows(doc_ids: pd.Series, found: list) -> pd.DataFrame:
+    columns = {name: np.concatenate([spans[k] for spans in found]) for k, name in enumerate(("start", "bytes", "digest"))}
+    return pd.DataFrame({"doc_id": doc_ids.repeat([len(spans[0]) for spans in found]).array} | columns)
+
+
+def _chunk_rows(batches: Iterator[pd.DataFrame], reach: int) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for first in range(0, len(batch), 500):
             part = batch.iloc[first : first + 500]
-            found = [anchors(utf8(text), size, reach) for text in part["text"]]
-            yield pd.DataFrame(
-                {
-                    "doc_id": part["doc_id"].repeat([len(at) for at, _ in found]).array,
-                    "at": np.concatenate([at for at, _ in found]),
-                    "hash": np.concatenate([hashes for _, hashes in found]),
-                }
-            )
-
-
-def _chains(rows: DataFrame, size: int, reach: int) -> DataFrame:
-    """Repeated anchors, those joined that overlap and lie equally far from the same other occurrence."""
-    found = rows.mapInPandas(partial(_anchor_rows, size=size, reach=reach), "doc_id long, at long, hash long")
-    place, same = F.struct("doc_id", "at"), Window.partitionBy("hash")
-    repeated = (
-        found.select("doc_id", "at", F.min(place).over(same).alias("first"), F.max(place).over(same).alias("last"))
-        .where("first != last")
-        .withColumn("is_first", F.col("first") == place)
-        .withColumn("other", F.when(F.col("is_first"), F.col("last")).otherwise(F.col("first")))
-        .select("doc_id", "at", "is_first", F.col("first.doc_id").alias("first_doc_id"), F.col("other.doc_id").alias("other_id"), (F.col("other.at") - F.col("at")).alias("shift"))
-    )
-    in_text = Window.partitionBy("doc_id").orderBy("at")
-    link = F.struct("other_id", "shift")
-    follows = (F.lag(link).over(in_text) == link) & (F.col("at") - F.lag("at").over(in_text) <= size)
-    return (
-        repeated.withColumn("breaks", F.when(follows, 0).otherwise(1))
-        .withColumn("chain", F.sum("breaks").over(in_text))
-        .groupBy("doc_id", "chain")
-        .agg(
-            F.min("at").alias("start"),
-            (F.max("at") + size).alias("end"),
-            *[F.first(name).alias(name) for name in ("is_first", "first_doc_id", "other_id", "shift")],
-        )
-        .drop("chain")
-    )
+            yield _span_rows(part["doc_id"], [chunks(utf8(text), reach) for text in part["text"]])
 
 
-def _edges(rows: DataFrame, chains: DataFrame, inside: int, outside: int) -> DataFrame:
-    """The bytes around both ends of each chain, and of the text it repeats."""
-    spots = chains.select("doc_id", "start", "end").union(
-        chains.select("other_id", F.col("start") + F.col("shift"), F.col("end") + F.col("shift"))
-    )
+def _word_run_rows(batches: Iterator[pd.DataFrame], reach: int, size: int) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for first in range(0, len(batch), 500):
+            part, found = batch.iloc[first : first + 500], []
+            for text, stretches in zip(part["text"], part["stretches"], strict=True):
+                data = utf8(text)
+                near = [word_runs(data, max(0, x["start"] - reach), min(len(data), x["end"] + reach), size) for x in stretches]
+                found.append(np.unique(np.concatenate(near, axis=1), axis=1))
+            yield _span_rows(part["doc_id"], found)
 
-    def around(data, at, before, after):
-        begin = F.greatest(at - before, F.lit(0))
-        return F.substring(data, (begin + 1).cast("int"), (at + after - begin).cast("int"))
-
-    def cut(data):
-        return F.transform(
-            "spots",
-            lambda x: F.struct(
-                x["start"].alias("start"),
-                x["end"].alias("end"),
-                around(data, x["start"], outside, inside).alias("head"),
-                around(data, x["end"], inside, outside).alias("tail"),
-            ),
-        )
 
-    by_text = spots.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spots"))
-    return rows.join(by_text, "doc_id").select("doc_id", F.inline(bind(F.col("text").cast("binary"), cut)))
-
-
-def _shared(a: bytes, b: bytes) -> int:
-    """Length of the longest common beginning."""
-    size = min(len(a), len(b))
-    differs = int.from_bytes(a[:size], "little") ^ int.from_bytes(b[:size], "little")
-    return ((differs & -differs).bit_length() - 1) // 8 if differs else size
-
-
-def _growth(own: bytes, other: bytes, inside: int, backward: bool) -> int:
-    """How far the common text goes on past ``inside`` bytes, less a word or letter cut in two."""
-    if backward:
-        own, other = own[::-1], other[::-1]
-    end = inside + _shared(own[inside:], other[inside:])
-    whole = end
-    while whole and (own[whole - 1] in SPACES or (whole < len(own) and own[whole] not in SPACES)):
-        whole -= 1
-    if whole:
-        return whole - inside
-    # The first byte after the cut (read backward: before it) has to begin a letter.
-    while end - backward < len(own) and own[end - backward] & 0xC0 == 0x80:
-        end -= 1
-    return end - inside
-
-
-@F.pandas_udf(StructType([StructField("before", LongType()), StructField("after", LongType())]))
-def _grown(head: pd.Series, other_head: pd.Series, tail: pd.Series, other_tail: pd.Series, inside: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame(
-        {
-            "before": [_growth(*x, True) for x in zip(head, other_head, inside, strict=True)],
-            "after": [_growth(*x, False) for x in zip(tail, other_tail, inside, strict=True)],
-        },
-        dtype="int64",
+def _widespread(sample: DataFrame) -> list[int]:
+    """Digests of one row in WIDESPREAD or more of the ``sample``, so WIDESPREAD digests at most."""
+    place = F.struct("doc_id", "start")
+    counts = sample.groupBy("digest").agg(F.count("*").alias("rows"), (F.min(place) != F.max(place)).alias("repeats"))
+    often = F.col("rows") > max(SAMPLED, sample.count() / WIDESPREAD)
+    return [row["digest"] for row in counts.where(often & F.col("repeats")).collect()]
+
+
+def _in_sample() -> Column:
+    return F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(SAMPLED)) == 0
+
+
+def _same_digest(widespread: list[int]) -> Window:
+    """Rows of one digest; those of a ``widespread`` one in SPREAD parts."""
+    part = F.when(F.col("digest").isin(widespread), F.pmod(F.xxhash64("doc_id", "start"), F.lit(SPREAD))).otherwise(0)
+    return Window.partitionBy("digest", part)
+
+
+def _stretches(rows: DataFrame, reach: int, size: int) -> DataFrame:
+    """Stretches of neighbouring repeated chunks, long enough to lie in a repeated passage of ``size`` bytes."""
+    cut = lambda documents: documents.mapInPandas(partial(_chunk_rows, reach=reach), SPANS)
+    widespread = _widespread(cut(rows.where(_in_sample())))
+    place = F.struct("doc_id", "start")
+    same = _same_digest(widespread)
+    repeated = (
+        cut(rows)
+        .select("doc_id", "start", (F.col("start") + F.col("bytes")).alias("end"), "digest", F.min(place).over(same).alias("first"), F.max(place).over(same).alias("last"))
+        .where((F.col("first") != F.col("last")) | F.col("digest").isin(widespread))
+    )
+    in_text = Window.partitionBy("doc_id").orderBy("start", "end")
+    # A chunk begins GEAR_BYTES before the end of the last one.
+    follows = F.lag("end").over(in_text) >= F.col("start") + GEAR_BYTES
+    return (
+        repeated.withColumn("breaks", F.when(follows, 0).otherwise(1))
+        .withColumn("stretch", F.sum("breaks").over(in_text))
+        .groupBy("doc_id", "stretch")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .where(F.col("end") - F.col("start") > size - 2 * reach)
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("start", "end")).alias("stretches"))
     )
 
 
@@ -163,39 +198,49 @@ def find_repeats(documents: DataFrame, min_bytes: int = MIN_PASSAGE_BYTES) -> Da
     """Every occurrence of a passage that the ``documents`` hold more than once.
 
     Needs ``doc_id`` (a whole number) and ``text``. Returns ``doc_id``, ``start`` and ``bytes`` (place and
-    length in the text's UTF-8 form), ``first_doc_id`` (the smallest doc_id that has it) and ``is_first``
-    (this is the occurrence to keep). A passage begins and ends with whole words, or with whole letters
-    where no space is near. Repeated texts that overlap count as one passage, and passages shorter than
-    ``min_bytes`` are left out.
-
-    Rows without a doc_id or text are left out, and a row that is repeated whole counts once.
+    length in the text's UTF-8 form), ``first_doc_id`` (the smallest doc_id that has some of it) and
+    ``is_first`` (this is the occurrence to keep). A passage has ``min_bytes`` (64 at least) or more and
+    begins and ends with whole words, or with whole letters where no space is near. Repeated texts that
+    overlap count as one passage. Of a passage that an earlier document holds in part, that part is not
+    first; the two rows may then overlap.
+
+    Rows without a doc_id or text are left out, and a row that is repeated whole counts once. Of different
+    texts with one doc_id, passages at the same place count as one occurrence.
     """
-    size = min_bytes // 2 + 1
-    reach = min_bytes - size + 1
-    inside = size // 2
+    if min_bytes < 4 * GEAR_BYTES:
+        raise ValueError(f"min_bytes must be {4 * GEAR_BYTES} or more")
+    # Any min_bytes bytes hold two boundaries that do not depend on the text around them.
+    reach = min_bytes * 3 // 10
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").dropna()
-    chains = stored(_chains(rows, size, reach), "repeated-anchors")
-    # One byte more than the reach tells whether a word ends there.
-    edges = stored(_edges(rows, chains, inside, reach + 1), "passage-edges")
-    others = edges.select(
-        F.col("doc_id").alias("other_id"), F.col("start").alias("other_start"), F.col("end").alias("other_end"), F.col("head").alias("other_head"), F.col("tail").alias("other_tail")
+    stretches = stored(_stretches(rows, reach, min_bytes), "repeated-chunks")
+    runs = stored(
+        rows.join(stretches, "doc_id").mapInPandas(partial(_word_run_rows, reach=reach, size=min_bytes), SPANS), "runs-of-words"
     )
-    grown = (
-        chains.withColumn("other_start", F.col("start") + F.col("shift"))
-        .withColumn("other_end", F.col("end") + F.col("shift"))
-        .join(edges, ["doc_id", "start", "end"])
-        .join(others, ["other_id", "other_start", "other_end"])
-        .withColumn("grown", _grown("head", "other_head", "tail", "other_tail", F.lit(inside)))
-        .select("doc_id", "is_first", "first_doc_id", (F.col("start") - F.col("grown.before")).alias("start"), (F.col("end") + F.col("grown.after")).alias("end"))
+    widespread = _widespread(runs.where(_in_sample()))
+    place = F.struct("doc_id", "start")
+    firsts = runs.where(F.col("digest").isin(widespread)).groupBy("digest").agg(F.min(place).alias("first_of_all"))
+    same = _same_digest(widespread)
+    repeated = (
+        runs.select("*", F.min(place).over(same).alias("first"), F.max(place).over(same).alias("last"))
+        .join(F.broadcast(firsts), "digest", "left")
+        .where((F.col("first") != F.col("last")) | F.col("first_of_all").isNotNull())
+        .withColumn("first", F.coalesce("first_of_all", "first"))
+        .select(
+            "doc_id",
+            "start",
+            (F.col("start") + F.col("bytes")).alias("end"),
+            F.col("first.doc_id").alias("first_doc_id"),
+            # In a text that repeats itself at once, what overlaps the first occurrence belongs to it.
+            ((F.col("first.doc_id") == F.col("doc_id")) & (F.col("start") < F.col("first.start") + F.col("bytes"))).alias("is_first"),
+        )
     )
     in_text = Window.partitionBy("doc_id", "is_first").orderBy("start", "end")
     reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        grown.withColumn("breaks", F.when(F.col("start") <= reached, 0).otherwise(1))
+        repeated.withColumn("breaks", F.when(F.col("start") <= reached, 0).otherwise(1))
         .withColumn("run", F.sum("breaks").over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("doc_id", "is_first", "run")
         .agg(F.min("start").alias("start"), (F.max("end") - F.min("start")).alias("bytes"), F.min("first_doc_id").alias("first_doc_id"))
-        .where(F.col("bytes") >= min_bytes)
         .select("doc_id", "start", "bytes", "first_doc_id", "is_first")
     )
 

@@ -174,6 +174,32 @@ def test_every_passage_of_51_to_60_words_is_found_to_its_ends(spark):
         assert r.first_doc_id == r.doc_id % 5000 and r.is_first == (r.doc_id < 5000)
 
 
+def test_passages_equal_a_search_for_every_run_of_words(spark):
+    """Earlier documents hold parts of the passages, and texts draw on few words, so that chance repeats abound."""
+    draw = random.Random(8)
+    known = prose(5, 60).split()
+    passages = [draw.choices(known, k=draw.randint(16, 60)) for _ in range(30)]
+    texts = [draw.choices(known, k=20) + p[: len(p) // 2] + draw.choices(known, k=20) for p in passages]
+    texts += [draw.choices(known, k=30) + p + draw.choices(passages)[0] + draw.choices(known, k=9) for p in passages * 3]
+    texts = [" ".join(words) for words in texts] + ["  ".join(passages[0]), " ".join(known), ""]
+    places = {}
+    for k, text in enumerate(texts):
+        spans = [m.span() for m in WORD.finditer(text)]
+        for start, _ in spans:
+            for _, end in spans:
+                if 80 <= end - start < 100:
+                    places.setdefault(text[start:end], []).append((k, start))
+    want = {k: set() for k in range(len(texts))}
+    for run, found in places.items():
+        for k, start in found if len(found) > 1 else []:
+            want[k].update(range(start, start + len(run)))
+    got = {k: set() for k in range(len(texts))}
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in find_repeats(table).collect():
+        got[r.doc_id].update(range(r.start, r.start + r.bytes))
+    assert got == want and any(want.values())
+
+
 def test_repeats_without_spaces_and_of_one_letter(spark):
     draw = random.Random(4)
     letters = ["".join(chr(draw.randrange(0x4E00, 0x9000)) for _ in range(60)) for _ in range(5)]
