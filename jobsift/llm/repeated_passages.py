@@ -123,7 +123,9 @@ def word_runs(data: bytes, first: int, last: int, size: int) -> tuple[np.ndarray
         late = ends[(ends > at - begin) & (ends <= at - begin + PIECE_BYTES + size)]
         latest = np.searchsorted(starts, late - size, side="right") - 1
         late, latest = late[latest >= 0], latest[latest >= 0]
-        begins, stops = np.append(own, starts[latest]), np.append(ends[nearest], late)
+        # Where the first end past the shortest length is this one, the run is known from its beginning.
+        new = ends[np.searchsorted(ends, starts[latest] + size)] != late
+        begins, stops = np.append(own, starts[latest[new]]), np.append(ends[nearest], late[new])
         found.append(np.stack([begins + begin, stops - begins, digests(raw, begins, stops)]))
     return tuple(np.concatenate(found, axis=1)) if found else (np.zeros(0, np.int64),) * 3
 
@@ -146,9 +148,8 @@ def _word_run_rows(batches: Iterator[pd.DataFrame], reach: int, size: int) -> It
             part, found = batch.iloc[first : first + 500], []
             for text, stretches in zip(part["text"], part["stretches"], strict=True):
                 data = utf8(text)
-                near = [word_runs(data, max(0, x["start"] - reach), min(len(data), x["end"] + reach), size) for x in stretches]
-                found.append(np.unique(np.concatenate(near, axis=1), axis=1))
-            yield _span_rows(part["doc_id"], found)
+                found += [word_runs(data, max(0, x["start"] - reach), min(len(data), x["end"] + reach), size) for x in stretches]
+            yield _span_rows(part["doc_id"].repeat(part["stretches"].map(len)), found)
 
 
 def _widespread(sample: DataFrame) -> list[int]:

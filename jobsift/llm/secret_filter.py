@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsift.llm.columns import stored
@@ -31,6 +31,7 @@ KEY_NAME = re.compile(r"""(?:passw|pass|pwd|phrase|secret|token|key|auth|cred)[\
 AROUND = 60
 WORD_PLACES = 24
 DICTIONARY_WORDS = 20_000
+WORD_PARTS = 32
 TREES, DEPTH = 40, 8
 ACCEPT = 0.5
 
@@ -73,7 +74,10 @@ def frequent_words(documents: DataFrame, words: int = DICTIONARY_WORDS) -> list[
     """The words of 4 to 12 letters a-z that occur most often in all texts, equally frequent ones by name."""
     found = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\b[a-z]{4,12}\b"), F.lit(0)))
     counts = documents.select(found.alias("word")).groupBy("word").count().where("count > 1")
-    return [row["word"] for row in counts.orderBy(F.desc("count"), "word").limit(words).collect()]
+    # Each of a fixed number of parts puts its first words forward; one task chooses among those, not the driver.
+    ranked = Window.partitionBy(F.pmod(F.hash("word"), F.lit(WORD_PARTS))).orderBy(F.desc("count"), "word")
+    first = counts.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= words).repartition(1)
+    return [row["word"] for row in first.orderBy(F.desc("count"), "word").limit(words).collect()]
 
 
 def word_coverage(candidate: str, dictionary: frozenset[str]) -> float:
@@ -136,6 +140,13 @@ def judge_candidates(candidates: DataFrame, forest: RandomForestClassificationMo
 
 
 def scan_documents(documents: DataFrame, findings: DataFrame) -> DataFrame:
-    """Candidates in the ``documents``, judged by a forest trained on the labelled ``findings``."""
+    """Candidates in the ``documents``, judged by a forest trained on the labelled ``findings``.
+
+    Without any labelled finding there is nothing to learn from: ``score`` and ``is_secret`` are then null.
+    Texts that are null or hold no candidate give no rows, and repeated rows are judged one by one.
+    """
+    if findings.where("is_secret is not null and candidate is not null").isEmpty():
+        unknown = {"score": F.lit(None).cast("double"), "is_secret": F.lit(None).cast("boolean")}
+        return find_candidates(documents).withColumns(unknown)
     dictionary = frequent_words(documents)
     return judge_candidates(find_candidates(documents), learn_filter(findings, dictionary), dictionary)

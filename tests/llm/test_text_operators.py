@@ -14,7 +14,7 @@ from jobsift.llm.language import language_of, learn_prototypes
 from jobsift.llm.line_rules import clean_documents
 from jobsift.llm.passage_quality import learn_quality, quality_score
 from jobsift.llm.repeated_passages import cut_repeats, find_repeats
-from jobsift.llm.secret_filter import find_candidates, judge_candidates, learn_filter
+from jobsift.llm.secret_filter import find_candidates, frequent_words, judge_candidates, learn_filter, scan_documents
 from jobsift.llm.shards import shard_documents
 from jobsift.llm.similar_sets import one_of_each, similar_documents
 from jobsift.llm.source_mix import mix_sources
@@ -304,3 +304,18 @@ def test_short_and_digit_free_values_of_credentials_are_candidates(spark):
     rows = spark.createDataFrame([(i, "p", text) for i, text in enumerate(texts)], "doc_id long, path string, text string")
     found = [(r.doc_id, r.candidate) for r in find_candidates(rows).orderBy("doc_id", "start").collect()]
     assert found == [(i, value) for i, values in enumerate(texts.values()) for value in values]
+
+
+def test_secret_scan_without_findings_and_of_an_empty_table(spark):
+    # The credential is made up for this test.
+    rows = spark.createDataFrame([(1, "p", 'password = "hu!ter"'), (2, None, None)], "doc_id long, path string, text string")
+    none = spark.createDataFrame([], "candidate string, path string, before string, after string, is_secret boolean")
+    assert [(r.doc_id, r.score, r.is_secret) for r in scan_documents(rows, none).collect()] == [(1, None, None)]
+    assert scan_documents(rows.limit(0), none).count() == 0
+
+
+def test_frequent_words_are_the_first_of_all_parts(spark):
+    counts = Counter({"".join(random.Random(k).choices("abcdefgh", k=6)): 1 + k % 40 for k in range(400)})
+    texts = [(" ".join(word for word, n in counts.items() if n > k),) for k in range(40)]
+    want = sorted((word for word, n in counts.items() if n > 1), key=lambda word: (-counts[word], word))
+    assert frequent_words(spark.createDataFrame(texts, "text string"), 50) == want[:50]
