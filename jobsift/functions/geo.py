@@ -16,6 +16,12 @@ def usable(lat: Column, lon: Column) -> Column:
     return lat.isNotNull() & lon.isNotNull() & ~F.isnan(lat) & ~F.isnan(lon)
 
 
+def on_map(lat: Column, lon: Column) -> Column:
+    """Both coordinates finite and not the (0, 0) that stands for an unknown place; never null."""
+    finite = (F.abs(lat) < float("inf")) & (F.abs(lon) < float("inf"))
+    return F.coalesce(finite & ((lat != 0) | (lon != 0)), F.lit(False))
+
+
 def planar_distance(lat: Column, lon: Column, lat2: Column, lon2: Column) -> Column:
     """sqrt(dlat^2 + dlon^2), in degrees."""
     dlat = lat - lat2

@@ -11,7 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobsift.functions.geo import DEFAULT_RADIUS
+from jobsift.functions.geo import DEFAULT_RADIUS, on_map
 from jobsift.functions.styles import degree_color
 from jobsift.functions.titles import ML_SEARCH_TITLE, ML_TITLE_PATTERN
 from jobsift.operators import analysis as A
@@ -69,9 +69,29 @@ def suggested_metros(
     """Towns to add to the metros, so that the most postings now outside all of them get one; best first."""
     jobs = read_jobs(spark, base_dir).select("formatted_location", "latitude", "longitude")
     outside = M.assign_nearest_metro(jobs, read_metros(spark, base_dir), radius).where(F.col("metro_ord").isNull())
-    finite = [F.abs(F.col(axis)) < float("inf") for axis in ("latitude", "longitude")]
-    somewhere = (F.col("latitude") != 0) | (F.col("longitude") != 0)
-    return best_towns(outside.where(finite[0] & finite[1] & somewhere), count, radius)
+    return best_towns(outside.where(on_map(F.col("latitude"), F.col("longitude"))), count, radius)
+
+
+def located_postings(spark: SparkSession, base_dir: str, radius: float = DEFAULT_RADIUS) -> DataFrame:
+    """Postings without usable coordinates, placed at the median position of their town's other postings.
+
+    ``neighbours`` counts the postings the position comes from. Where a town is null or has no located posting,
+    it is 0 and position and metro are null. Towns are placed and given a metro before postings are joined to them.
+    """
+    jobs = read_jobs(spark, base_dir).select("jobkey", "formatted_location", "latitude", "longitude")
+    located = on_map(F.col("latitude"), F.col("longitude"))
+    towns = (
+        jobs.where(located & F.col("formatted_location").isNotNull())
+        .groupBy("formatted_location")
+        .agg(F.count("*").alias("neighbours"), *[F.median(axis).alias(axis) for axis in ("latitude", "longitude")])
+    )
+    placed = M.assign_nearest_metro(towns, read_metros(spark, base_dir), radius)
+    return (
+        jobs.where(~located)
+        .select("jobkey", "formatted_location")
+        .join(placed, "formatted_location", "left")
+        .select("jobkey", F.coalesce("neighbours", F.lit(0)).alias("neighbours"), "latitude", "longitude", "metro")
+    )
 
 
 def metros_in_range(spark: SparkSession, base_dir: str, radius: float = DEFAULT_RADIUS) -> DataFrame:

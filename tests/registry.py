@@ -8,6 +8,7 @@ JOBS = {
     "planar_distance": analyse.planar_distance,
     "nearest_metro": analyse.nearest_metro,
     "outside_metros": analyse.outside_metros,
+    "located_postings": analyse.located_postings,
     "metros_in_range": analyse.metros_in_range,
     "metro_degree_share": analyse.metro_degree_share,
     "label_refresh": enrich.label_refresh,
