@@ -9,13 +9,14 @@ There, every run of whole words that just reaches the shortest length is looked
 What such runs cover is the passage, from its first word to its last. No occurrence is compared with
 a chosen other one, so it doesn't matter which documents hold the whole passage and which a part.
 
-Only a digest, a document number and a place are shuffled for a chunk. Digests that stand in a large
-share of the documents are spread over many tasks.
+Only a digest, a document number and a place are shuffled for a chunk or a run of words; start and
+length share one number, as these rows are the bulk of what is written to disk. Digests that stand in a
+large share of the documents are spread over many tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -28,6 +29,8 @@ from jobsift.llm.words import mix, power_table, utf8
 
 MIN_PASSAGE_BYTES = 80
 PIECE_BYTES = 1 << 20
+# Short texts are hashed together, in stretches of about this many bytes.
+JOINED_BYTES = 1 << 17
 # The gear hash forgets a byte after GEAR_BYTES more: each one shifts it by 64 / GEAR_BYTES bits.
 GEAR_BYTES = 16
 # Text without a space for this many bytes on both sides may be cut between any two letters.
@@ -39,11 +42,26 @@ GEAR = mix(np.arange(1000, 1256, dtype=np.uint64))
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 BYTE_VALUES = mix(np.arange(5000, 5256, dtype=np.uint64))
-# Equal gear hashes are ordered by their scattered places, so that a long run of one letter has few boundaries.
-PLACE_MASK = np.uint64((1 << 21) - 1)
-PLACES = np.arange(1 << 21, dtype=np.uint64) * np.uint64(0x9E3779B1) & PLACE_MASK
 
-SPANS = "doc_id long, start long, bytes int, digest long"
+SPANS = "digest long, doc_id long, span long"
+
+
+def span_bits(size: int) -> int:
+    """Low bits of a span that hold its length, where runs of words have ``size`` bytes or a little more."""
+    return (2 * size).bit_length()
+
+
+def _start(span: Column, bits: int) -> Column:
+    return F.shiftright(span, bits)
+
+
+def _end(span: Column, bits: int) -> Column:
+    return F.shiftright(span, bits) + span.bitwiseAND(F.lit((1 << bits) - 1))
+
+
+def longest_reach(size: int) -> int:
+    """The greatest reach with which any ``size`` bytes hold two boundaries that do not depend on the text around them."""
+    return (size - GEAR_BYTES + 1) // 2
 
 
 def gear_hash(raw: np.ndarray) -> np.ndarray:
@@ -74,87 +92,148 @@ def _of_neighbours(choose: np.ufunc, values: np.ndarray, reach: int) -> np.ndarr
     return values
 
 
-def boundaries(raw: np.ndarray, reach: int) -> np.ndarray:
-    """Places whose gear hash is the smallest of some ``reach`` neighbouring ones: one in any ``reach`` at least."""
-    ranks = gear_hash(raw)
-    ranks = ranks & ~PLACE_MASK | PLACES[: len(ranks)]
-    least = _of_neighbours(np.minimum, ranks, reach)
+def boundaries(raw: np.ndarray, text_ends: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places whose gear hash is the smallest of some ``reach`` neighbouring ones of one text, and these hashes.
+
+    ``raw`` holds texts of GEAR_BYTES + reach bytes or more, one after another. A place is where the hashed
+    bytes begin. There is one in any ``reach`` places of a text at least.
+    """
+    hashes = gear_hash(raw)
+    least = _of_neighbours(np.minimum, hashes, reach)
+    across = (text_ends[:-1, None] - np.arange(1, reach + GEAR_BYTES - 1)).ravel()
+    least[across[across < len(least)]] = 0
     # No neighbourhood's smallest hash is above that of a place within it, so the greatest one tells.
     around = np.pad(least, reach - 1)
-    return np.flatnonzero(_of_neighbours(np.maximum, around, reach) == ranks) + GEAR_BYTES
+    chosen = np.flatnonzero(_of_neighbours(np.maximum, around, reach) == hashes)
+    # A long run of one letter has a boundary everywhere; within such runs, few are kept.
+    same, block = hashes[chosen[1:]] == hashes[chosen[:-1]], chosen // (reach // 2)
+    same &= np.diff(chosen) < GEAR_BYTES
+    kept = np.ones(len(chosen), dtype=bool)
+    kept[1:-1] = ~(same[:-1] & same[1:] & (block[1:-1] == block[:-2]))
+    chosen = chosen[kept]
+    return chosen, hashes[chosen]
 
 
-def chunks(data: bytes, reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, length and digest of every chunk of ``data``, each with the bytes that set its first boundary."""
-    found = []
-    for offset in range(0, max(1, len(data)), PIECE_BYTES):
-        # The pieces overlap by so much that no chunk is lost between them.
-        raw = np.frombuffer(data[offset : offset + PIECE_BYTES + GEAR_BYTES + 4 * reach], dtype=np.uint8)
-        if len(raw) >= GEAR_BYTES + 2 * reach:
-            ends = boundaries(raw, reach)
-            starts, ends = ends[:-1] - GEAR_BYTES, ends[1:]
-            found.append(np.stack([starts + offset, ends - starts, digests(raw, starts, ends)]))
-    if not found:
-        return (np.zeros(0, np.int64),) * 3
-    return tuple(found[0] if len(found) == 1 else np.unique(np.concatenate(found, axis=1), axis=1))
+def _joined(parts: Iterable[tuple], gap: bytes = b"") -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Parts of texts put together, with ``gap`` around each: the bytes, where each part begins, and the parts' other values.
 
+    A part is its bytes and some whole numbers.
+    """
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        size += len(part[0])
+        if size >= JOINED_BYTES:
+            yield _put_together(held, gap)
+            held, size = [], 0
+    if held:
+        yield _put_together(held, gap)
+
+
+def _put_together(parts: list[tuple], gap: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    raw = np.frombuffer(gap + gap.join(part[0] for part in parts) + gap, dtype=np.uint8)
+    sizes = np.array([len(part[0]) + len(gap) for part in parts])
+    return raw, np.cumsum(sizes) - sizes + len(gap), np.array([part[1:] for part in parts], dtype=np.int64).T
+
+
+def chunks(texts: Iterable[bytes], reach: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Number of the text, start, length and digest of every chunk, each with the bytes that set its first boundary."""
+    # The pieces of a long text overlap by so much that no chunk is lost between them.
+    pieces = (
+        (data[offset : offset + PIECE_BYTES + GEAR_BYTES + 4 * reach], k, offset)
+        for k, data in enumerate(texts)
+        for offset in range(0, len(data), PIECE_BYTES)
+        if len(data) - offset >= GEAR_BYTES + 2 * reach - 1
+    )
+    for raw, begins, (numbers, offsets) in _joined(pieces):
+        places, hashes = boundaries(raw, np.append(begins[1:], len(raw)), reach)
+        piece = np.searchsorted(begins, places, side="right") - 1
+        whole = np.flatnonzero(piece[1:] == piece[:-1])
+        starts, ends, piece = places[whole], places[whole + 1] + GEAR_BYTES, piece[whole]
+        # Where a few letters repeat at once, chunks may have any length, so they count as equal.
+        same = hashes[whole] == hashes[whole + 1]
+        values = np.where(same, mix(hashes[whole]).view(np.int64), digests(raw, starts, ends))
+        yield numbers[piece], starts - begins[piece] + offsets[piece], ends - starts, values
 
-def word_runs(data: bytes, first: int, last: int, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, length and digest of the shortest runs of whole words of ``size`` bytes or more in ``data[first:last]``.
 
-    One begins with each word, and one ends with each word.
+def _around(k: int, data: bytes, first: int, last: int, size: int) -> Iterator[tuple]:
+    """``data[first:last]`` in pieces with the text around them.
+
+    With each: ``k``, where its bytes begin in ``data``, and, counted from there, ``first``, ``last`` and where the piece begins.
     """
-    found = []
     for at in range(first, last, PIECE_BYTES):
         begin = max(0, at - size - 3 * UNSPACED)
-        raw = np.frombuffer(data[begin : min(last, at + PIECE_BYTES + size) + 3 * UNSPACED], dtype=np.uint8)
-        space = np.ones(len(raw) + 2 * UNSPACED, dtype=bool)
-        space[UNSPACED:-UNSPACED] = (raw == 32) | ((raw >= 9) & (raw <= 13))
+        yield data[begin : min(last, at + PIECE_BYTES + size) + 3 * UNSPACED], k, begin, first - begin, last - begin, at - begin
+
+
+def word_runs(stretches: Iterable[tuple], size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Number, start, length and digest of the shortest runs of whole words of ``size`` bytes or more.
+
+    A stretch is a number, a text, and the first byte and the end of what to search. One run begins with each word
+    there, and one ends with each word.
+    """
+    pieces = (piece for stretch in stretches for piece in _around(*stretch, size))
+    for raw, begins, (numbers, offsets, firsts, lasts, own) in _joined(pieces, b" " * UNSPACED):
+        firsts, lasts, own = firsts + begins, lasts + begins, own + begins
+        piece_of = lambda places: np.searchsorted(begins, places, side="right") - 1
+        space = (raw == 32) | ((raw >= 9) & (raw <= 13))
         spaces = np.append(0, np.cumsum(space))
-        unspaced = spaces[2 * UNSPACED :] == spaces[: len(raw) + 1]
-        unspaced[:-1] &= (raw & 0xC0) != 0x80
-        before, after = space[UNSPACED - 1 : len(raw) + UNSPACED], space[UNSPACED : len(raw) + UNSPACED + 1]
-        starts = np.flatnonzero(before & ~after | unspaced)
-        ends = np.flatnonzero(~before & after | unspaced)
-        starts, ends = starts[starts >= first - begin], ends[ends <= last - begin]
-        own = starts[(starts >= at - begin) & (starts < at - begin + PIECE_BYTES)]
-        nearest = np.searchsorted(ends, own + size)
-        own, nearest = own[nearest < len(ends)], nearest[nearest < len(ends)]
-        late = ends[(ends > at - begin) & (ends <= at - begin + PIECE_BYTES + size)]
-        latest = np.searchsorted(starts, late - size, side="right") - 1
-        late, latest = late[latest >= 0], latest[latest >= 0]
-        # Where the first end past the shortest length is this one, the run is known from its beginning.
-        new = ends[np.searchsorted(ends, starts[latest] + size)] != late
-        begins, stops = np.append(own, starts[latest[new]]), np.append(ends[nearest], late[new])
-        found.append(np.stack([begins + begin, stops - begins, digests(raw, begins, stops)]))
-    return tuple(np.concatenate(found, axis=1)) if found else (np.zeros(0, np.int64),) * 3
-
-
-def _span_rows(doc_ids: pd.Series, found: list) -> pd.DataFrame:
-    columns = {name: np.concatenate([spans[k] for spans in found]) for k, name in enumerate(("start", "bytes", "digest"))}
-    return pd.DataFrame({"doc_id": doc_ids.repeat([len(spans[0]) for spans in found]).array} | columns)
-
-
-def _chunk_rows(batches: Iterator[pd.DataFrame], reach: int) -> Iterator[pd.DataFrame]:
+        unspaced = np.zeros(len(raw) + 1, dtype=bool)
+        unspaced[UNSPACED:-UNSPACED] = spaces[2 * UNSPACED :] == spaces[: -2 * UNSPACED]
+        unspaced = unspaced[:-1]
+        unspaced &= (raw & 0xC0) != 0x80
+        before = np.append(True, space[:-1])
+        starts = np.flatnonzero(before & ~space | unspaced)
+        ends = np.flatnonzero(~before & space | unspaced)
+        start_piece, end_piece = piece_of(starts), piece_of(ends)
+        kept = starts >= firsts[start_piece]
+        starts, start_piece = starts[kept], start_piece[kept]
+        kept = ends <= lasts[end_piece]
+        ends, end_piece = ends[kept], end_piece[kept]
+        if not len(starts) or not len(ends):
+            continue
+        # The first end past the shortest length, for every start.
+        nearest = np.searchsorted(ends, starts + size)
+        found = nearest < len(ends)
+        nearest[~found] = 0
+        found &= end_piece[nearest] == start_piece
+        mine = found & (starts >= own[start_piece]) & (starts < own[start_piece] + PIECE_BYTES)
+        # The last start before the shortest length, for every end. Where that start's run has this end, it is known already.
+        latest = np.searchsorted(starts, ends - size, side="right") - 1
+        late = (latest >= 0) & (start_piece[latest] == end_piece) & (ends[nearest[latest]] != ends)
+        late &= (ends > own[end_piece]) & (ends <= own[end_piece] + PIECE_BYTES + size)
+        run_starts, run_ends = np.append(starts[mine], starts[latest[late]]), np.append(ends[nearest[mine]], ends[late])
+        piece = np.append(start_piece[mine], end_piece[late])
+        yield numbers[piece], run_starts - begins[piece] + offsets[piece], run_ends - run_starts, digests(raw, run_starts, run_ends)
+
+
+def _span_rows(doc_ids: np.ndarray, found: tuple, bits: int) -> pd.DataFrame:
+    numbers, starts, sizes, values = found
+    return pd.DataFrame({"digest": values, "doc_id": doc_ids[numbers], "span": starts << bits | sizes})
+
+
+def _chunk_rows(batches: Iterator[pd.DataFrame], reach: int, bits: int) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for first in range(0, len(batch), 500):
-            part = batch.iloc[first : first + 500]
-            yield _span_rows(part["doc_id"], [chunks(utf8(text), reach) for text in part["text"]])
+        for found in chunks(map(utf8, batch["text"]), reach):
+            yield _span_rows(batch["doc_id"].to_numpy(), found, bits)
 
 
 def _word_run_rows(batches: Iterator[pd.DataFrame], reach: int, size: int) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for first in range(0, len(batch), 500):
-            part, found = batch.iloc[first : first + 500], []
-            for text, stretches in zip(part["text"], part["stretches"], strict=True):
-                data = utf8(text)
-                found += [word_runs(data, max(0, x["start"] - reach), min(len(data), x["end"] + reach), size) for x in stretches]
-            yield _span_rows(part["doc_id"].repeat(part["stretches"].map(len)), found)
+        for found in word_runs(_stretches_of(batch, reach), size):
+            yield _span_rows(batch["doc_id"].to_numpy(), found, span_bits(size))
+
+
+def _stretches_of(batch: pd.DataFrame, reach: int) -> Iterator[tuple[int, bytes, int, int]]:
+    for k, (text, stretches) in enumerate(zip(batch["text"], batch["stretches"], strict=True)):
+        data = utf8(text)
+        for x in stretches:
+            yield k, data, max(0, x["start"] - reach), min(len(data), x["end"] + reach)
 
 
 def _widespread(sample: DataFrame) -> list[int]:
     """Digests of one row in WIDESPREAD or more of the ``sample``, so WIDESPREAD digests at most."""
-    place = F.struct("doc_id", "start")
+    place = F.struct("doc_id", "span")
     counts = sample.groupBy("digest").agg(F.count("*").alias("rows"), (F.min(place) != F.max(place)).alias("repeats"))
     often = F.col("rows") > max(SAMPLED, sample.count() / WIDESPREAD)
     return [row["digest"] for row in counts.where(often & F.col("repeats")).collect()]
@@ -166,26 +245,32 @@ def _in_sample() -> Column:
 
 def _same_digest(widespread: list[int]) -> Window:
     """Rows of one digest; those of a ``widespread`` one in SPREAD parts."""
-    part = F.when(F.col("digest").isin(widespread), F.pmod(F.xxhash64("doc_id", "start"), F.lit(SPREAD))).otherwise(0)
+    if not widespread:
+        return Window.partitionBy("digest")
+    part = F.when(F.col("digest").isin(widespread), F.pmod(F.xxhash64("doc_id", "span"), F.lit(SPREAD))).otherwise(0)
     return Window.partitionBy("digest", part)
 
 
 def _stretches(rows: DataFrame, reach: int, size: int) -> DataFrame:
     """Stretches of neighbouring repeated chunks, long enough to lie in a repeated passage of ``size`` bytes."""
-    cut = lambda documents: documents.mapInPandas(partial(_chunk_rows, reach=reach), SPANS)
+    bits = span_bits(size)
+    cut = lambda documents: documents.mapInPandas(partial(_chunk_rows, reach=reach, bits=bits), SPANS)
     widespread = _widespread(cut(rows.where(_in_sample())))
-    place = F.struct("doc_id", "start")
+    place = F.struct("doc_id", "span")
     same = _same_digest(widespread)
     repeated = (
         cut(rows)
-        .select("doc_id", "start", (F.col("start") + F.col("bytes")).alias("end"), "digest", F.min(place).over(same).alias("first"), F.max(place).over(same).alias("last"))
+        .select("*", F.min(place).over(same).alias("first"), F.max(place).over(same).alias("last"))
         .where((F.col("first") != F.col("last")) | F.col("digest").isin(widespread))
+        .select("doc_id", "span")
     )
-    in_text = Window.partitionBy("doc_id").orderBy("start", "end")
-    # A chunk begins GEAR_BYTES before the end of the last one.
-    follows = F.lag("end").over(in_text) >= F.col("start") + GEAR_BYTES
+    in_text = Window.partitionBy("doc_id").orderBy("span")
     return (
-        repeated.withColumn("breaks", F.when(follows, 0).otherwise(1))
+        repeated.withColumn("previous", F.lag("span").over(in_text))
+        .withColumn("start", _start(F.col("span"), bits))
+        .withColumn("end", _end(F.col("span"), bits))
+        # A chunk begins GEAR_BYTES before the end of the last one.
+        .withColumn("breaks", F.when(_end(F.col("previous"), bits) >= F.col("start") + GEAR_BYTES, 0).otherwise(1))
         .withColumn("stretch", F.sum("breaks").over(in_text))
         .groupBy("doc_id", "stretch")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
@@ -210,30 +295,45 @@ def find_repeats(documents: DataFrame, min_bytes: int = MIN_PASSAGE_BYTES) -> Da
     """
     if min_bytes < 4 * GEAR_BYTES:
         raise ValueError(f"min_bytes must be {4 * GEAR_BYTES} or more")
-    # Any min_bytes bytes hold two boundaries that do not depend on the text around them.
-    reach = min_bytes * 3 // 10
+    reach = longest_reach(min_bytes)
+    bits = span_bits(min_bytes)
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").dropna()
     stretches = stored(_stretches(rows, reach, min_bytes), "repeated-chunks")
-    runs = stored(
-        rows.join(stretches, "doc_id").mapInPandas(partial(_word_run_rows, reach=reach, size=min_bytes), SPANS), "runs-of-words"
-    )
-    widespread = _widespread(runs.where(_in_sample()))
-    place = F.struct("doc_id", "start")
-    firsts = runs.where(F.col("digest").isin(widespread)).groupBy("digest").agg(F.min(place).alias("first_of_all"))
+    runs = lambda texts: texts.join(stretches, "doc_id").mapInPandas(partial(_word_run_rows, reach=reach, size=min_bytes), SPANS)
+    widespread = _widespread(runs(rows.where(_in_sample())))
+    place = F.struct("doc_id", "span")
     same = _same_digest(widespread)
-    repeated = (
-        runs.select("*", F.min(place).over(same).alias("first"), F.max(place).over(same).alias("last"))
-        .join(F.broadcast(firsts), "digest", "left")
-        .where((F.col("first") != F.col("last")) | F.col("first_of_all").isNotNull())
-        .withColumn("first", F.coalesce("first_of_all", "first"))
+    is_widespread = F.col("digest").isin(widespread)
+    # In a text that repeats itself at once, what overlaps the first occurrence belongs to it.
+    is_first = (F.col("first.doc_id") == F.col("doc_id")) & (_start(F.col("span"), bits) < _end(F.col("first.span"), bits))
+    found = stored(
+        runs(rows)
+        .select("*", F.min(place).over(same).alias("first"), F.max(place).over(same).alias("last"))
+        .where((F.col("first") != F.col("last")) | is_widespread)
         .select(
             "doc_id",
-            "start",
-            (F.col("start") + F.col("bytes")).alias("end"),
+            "span",
             F.col("first.doc_id").alias("first_doc_id"),
-            # In a text that repeats itself at once, what overlaps the first occurrence belongs to it.
-            ((F.col("first.doc_id") == F.col("doc_id")) & (F.col("start") < F.col("first.start") + F.col("bytes"))).alias("is_first"),
-        )
+            is_first.alias("is_first"),
+            # The first of a part only; the first of all parts is known when all are written.
+            F.when(is_widespread, F.struct("digest", "first")).alias("part"),
+        ),
+        "repeated-runs",
+    )
+    repeated = found.drop("part")
+    if widespread:
+        firsts = found.where("part IS NOT NULL").groupBy("part.digest").agg(F.min("part.first").alias("first"))
+        number = lambda value: F.lit(value).cast("long")
+        # One entry for each widespread digest, so WIDESPREAD at most.
+        entries = [x for digest, first in firsts.collect() for x in (number(digest), F.struct(number(first.doc_id).alias("doc_id"), number(first.span).alias("span")))]
+        if entries:
+            repeated = found.withColumn("first", F.create_map(*entries)[F.col("part.digest")]).select(
+                "doc_id", "span", F.coalesce("first.doc_id", "first_doc_id").alias("first_doc_id"), F.coalesce(is_first, "is_first").alias("is_first")
+            )
+    repeated = (
+        repeated.repartition("doc_id")
+        .withColumn("start", _start(F.col("span"), bits))
+        .withColumn("end", _end(F.col("span"), bits))
     )
     in_text = Window.partitionBy("doc_id", "is_first").orderBy("start", "end")
     reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))

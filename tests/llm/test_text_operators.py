@@ -13,7 +13,7 @@ from jobsift.llm.decontaminate import with_leaks
 from jobsift.llm.language import language_of, learn_prototypes
 from jobsift.llm.line_rules import clean_documents
 from jobsift.llm.passage_quality import learn_quality, quality_score
-from jobsift.llm.repeated_passages import cut_repeats, find_repeats
+from jobsift.llm.repeated_passages import chunks, cut_repeats, find_repeats, longest_reach
 from jobsift.llm.secret_filter import find_candidates, frequent_words, judge_candidates, learn_filter, scan_documents
 from jobsift.llm.shards import shard_documents
 from jobsift.llm.similar_sets import one_of_each, similar_documents
@@ -212,6 +212,27 @@ def test_repeats_without_spaces_and_of_one_letter(spark):
     assert len(cut_repeats(table).where("doc_id = 2").first().text) == 120
 
 
+def test_chunks_are_few_and_every_passage_holds_one():
+    text, reach = prose(12, 3000).encode(), longest_reach(80)
+    ((_, starts, sizes, digests),) = chunks([text], reach)
+    assert len(starts) < len(text) / 15
+    known = set(zip(starts.tolist(), sizes.tolist(), digests.tolist()))
+    found = set()
+    for numbers, starts, sizes, digests in chunks([text[at : at + 80] for at in range(5000)], reach):
+        for at, start, size, digest in zip(numbers.tolist(), starts.tolist(), sizes.tolist(), digests.tolist()):
+            assert start + size <= 80
+            found.update([at] if (at + start, size, digest) in known else [])
+    assert found == set(range(5000))
+
+
+def test_lines_of_one_or_two_letters_are_repeats(spark):
+    # Rules between sections, made up for this test; each length stands in two texts, at different places.
+    rules = [(mark * 100)[: 84 + k] for k, mark in enumerate(["-", "=", "*", "~", "_", "+", ".", "-=", "*-", "=+", "_-", "~."])]
+    rows = [(k + n * 100, f"{prose(500 + k + n * 100, 10 + 7 * n)} {rule} {prose(800 + k + n * 100, 9)}") for k, rule in enumerate(rules) for n in (0, 1)]
+    found = find_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {(r.doc_id, r.first_doc_id) for r in found.collect()} == {(doc_id, doc_id % 100) for doc_id, _ in rows}
+
+
 def test_leaks_need_question_and_answer(spark):
     question, answer = prose(5, 30), prose(6, 8)
     items = spark.createDataFrame([(1, question, None), (2, question, answer), (3, None, None), (None, "a b c", None)], "item_id long, question string, answer string")
